@@ -13,7 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinerank.operators import ingest, scoring, serving, staging
+from pyspark.sql import functions as F
+
+from dinerank.config import LISTING_COLUMNS
+from dinerank.operators import cdc, ingest, quality, reports, scoring, serving, staging
+from dinerank.plans import refresh
+from dinerank.plans.store import Head, Store
+from dinerank.session import new_run_folder
 from dinerank.sources.tables import read_table
 
 # Reporting instant of the published mart (after the last applied crawl).
@@ -173,3 +179,154 @@ def neighborhood_summary(spark: SparkSession, folder: str) -> DataFrame:
 def new_openings_by_week(spark: SparkSession, folder: str) -> DataFrame:
     first = scoring.first_seen(read_table(spark, folder, "change_log"))
     return serving.new_openings_by_week(first, read_table(spark, folder, "restaurant_current"))
+
+
+# ---------------------------------------------------------------- change capture and reports over the log
+
+
+def fingerprint_places(spark: SparkSession, folder: str) -> DataFrame:
+    return cdc.fingerprint_places(ingest.crawl_snapshots(read_table(spark, folder, "search_responses")))
+
+
+def _landed(spark: SparkSession, folder: str):
+    responses = read_table(spark, folder, "search_responses")
+    return responses, ingest.crawl_snapshots(responses), ingest.crawl_run_times(responses)
+
+
+def oldest_landed_crawl(responses: DataFrame) -> int:
+    """The smallest landed crawl id: the first crawl the store has not applied."""
+    return int(responses.agg(F.min("crawl_id")).first()[0])
+
+
+def newest_landed_crawl(responses: DataFrame) -> int:
+    return int(responses.agg(F.max("crawl_id")).first()[0])
+
+
+def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
+    responses, snapshots, run_times = _landed(spark, folder)
+    crawl = oldest_landed_crawl(responses)
+    snapshot = snapshots.filter(F.col("crawl_id") == crawl)
+    return cdc.detect_changes(snapshot, read_table(spark, folder, "change_state"), run_times).select(*cdc.EVENT_COLUMNS)
+
+
+def replay_changes(spark: SparkSession, folder: str) -> DataFrame:
+    _, snapshots, run_times = _landed(spark, folder)
+    return cdc.replay_changes(snapshots, read_table(spark, folder, "change_state"), run_times).select(*cdc.EVENT_COLUMNS)
+
+
+def upsert_change_state(spark: SparkSession, folder: str) -> DataFrame:
+    _, snapshots, run_times = _landed(spark, folder)
+    return cdc.upsert_change_state(read_table(spark, folder, "change_state"), snapshots, run_times)
+
+
+def change_field_diffs(spark: SparkSession, folder: str) -> DataFrame:
+    return cdc.change_field_diffs(read_table(spark, folder, "change_log"))
+
+
+def state_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return cdc.state_consistency_check(read_table(spark, folder, "change_state"), read_table(spark, folder, "restaurant_current"))
+
+
+def duplicate_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    return cdc.duplicate_change_events(read_table(spark, folder, "change_log"))
+
+
+def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    return cdc.rating_history(read_table(spark, folder, "change_log"))
+
+
+# ---------------------------------------------------------------- checks
+
+
+def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_counts(read_table(spark, folder, "restaurant_current"))
+
+
+def unique_check(spark: SparkSession, folder: str) -> DataFrame:
+    names = ["search_areas", "search_types", "search_responses", "restaurant_current", "change_state", "change_log", "place_photos"]
+    return quality.unique_check({n: read_table(spark, folder, n) for n in names})
+
+
+def accepted_values_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.accepted_values_check(read_table(spark, folder, "change_log"), read_table(spark, folder, "restaurant_current"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    current = read_table(spark, folder, "restaurant_current")
+    log = read_table(spark, folder, "change_log")
+    return quality.quality_report(
+        staging.stage_restaurants(current), staging.stage_change_events(log), published_mart(spark, folder)
+    )
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    responses, snapshots, run_times = _landed(spark, folder)
+    events = cdc.replay_changes(snapshots, read_table(spark, folder, "change_state"), run_times)
+    return reports.run_summary(responses, snapshots, events)
+
+
+# ---------------------------------------------------------------- store-writing runs
+
+# Reporting instants of the marts published by the weekly run of the oldest
+# landed crawl and by the catch-up over every landed crawl.
+REFRESH_AS_OF = dt.datetime(2026, 1, 5, 12, 0)
+CATCH_UP_AS_OF = dt.datetime(2026, 3, 25, 12, 0)
+
+
+def open_store(spark: SparkSession, folder: str, label: str) -> Store:
+    """A new store over the tables of ``folder``, written under the shared folder."""
+    return Store(spark, folder, new_run_folder(spark, label))
+
+
+def ingest_latest_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    responses = read_table(spark, folder, "search_responses")
+    store = open_store(spark, folder, "ingest")
+    return refresh.ingest_crawl(store, responses, newest_landed_crawl(responses)).select("crawl_id", *LISTING_COLUMNS)
+
+
+def upsert_current_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    responses = read_table(spark, folder, "search_responses")
+    store = open_store(spark, folder, "upsert-current")
+    crawl = oldest_landed_crawl(responses)
+    head = store.head()
+    refresh.upsert_listing(store, head, refresh.ingest_crawl(store, responses, crawl), crawl)
+    return store.table("restaurant_current", Head(head.gen, [crawl]))
+
+
+def upsert_place_photos(spark: SparkSession, folder: str) -> DataFrame:
+    responses = read_table(spark, folder, "search_responses")
+    store = open_store(spark, folder, "upsert-photos")
+    crawl = oldest_landed_crawl(responses)
+    head = store.head()
+    refresh.upsert_listing(store, head, refresh.ingest_crawl(store, responses, crawl), crawl)
+    return store.table("place_photos", Head(head.gen, [crawl]))
+
+
+def append_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    responses = read_table(spark, folder, "search_responses")
+    store = open_store(spark, folder, "append-events")
+    crawl = oldest_landed_crawl(responses)
+    head = store.head()
+    snapshot = refresh.ingest_crawl(store, responses, crawl)
+    run_times = ingest.crawl_run_times(responses.filter(F.col("crawl_id") == crawl))
+    refresh.capture_changes(store, head, snapshot, run_times, crawl)
+    return store.change_log(Head(head.gen, [crawl]))
+
+
+def apply_change_capture(spark: SparkSession, folder: str) -> DataFrame:
+    responses = read_table(spark, folder, "search_responses")
+    store = open_store(spark, folder, "apply-changes")
+    head = refresh.apply_crawl(store, responses, oldest_landed_crawl(responses))
+    return store.table("change_state", head)
+
+
+def refresh_crawl(spark: SparkSession, folder: str, as_of: dt.datetime = REFRESH_AS_OF) -> DataFrame:
+    responses = read_table(spark, folder, "search_responses")
+    store = open_store(spark, folder, "refresh")
+    return refresh.refresh_crawl(store, responses, oldest_landed_crawl(responses), as_of)
+
+
+def catch_up_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = CATCH_UP_AS_OF) -> DataFrame:
+    responses = read_table(spark, folder, "search_responses")
+    store = open_store(spark, folder, "catch-up")
+    return refresh.catch_up(store, responses, as_of)

@@ -143,18 +143,26 @@ def flatten_places(responses: DataFrame) -> DataFrame:
     return _listing(_exploded(responses)).dropDuplicates(["response_id", "result_rank"])
 
 
-def first_sightings(listing: DataFrame) -> DataFrame:
+def first_sightings(listing: DataFrame, keep_order: bool = False) -> DataFrame:
     """Reduce listing rows to the first sighting per (crawl_id, place_id).
 
     A min-by aggregate rather than a window: it combines map-side, so a chain
     place seen in most responses of a crawl never piles up in one task, and
-    exact copies of an attempt collapse for free.
+    exact copies of an attempt collapse for free. With ``keep_order`` the
+    sighting position is kept as ``sighting`` so partial results (for example
+    one per stream batch) can be reduced again with the same rule.
     """
     values = [c for c in LISTING_COLUMNS if c != "place_id"]
-    best = F.min_by(F.struct(*values), F.struct(*SIGHTING_ORDER)).alias("_v")
-    return listing.groupBy("crawl_id", "place_id").agg(best).select(
-        "crawl_id", "place_id", *[F.col(f"_v.{c}").alias(c) for c in values]
-    )
+    order = F.col("sighting") if "sighting" in listing.columns else F.struct(*SIGHTING_ORDER)
+    best = F.min_by(F.struct(order.alias("sighting"), *values), order).alias("_v")
+    out = listing.groupBy("crawl_id", "place_id").agg(best)
+    keep = ["sighting"] if keep_order else []
+    return out.select("crawl_id", "place_id", *[F.col(f"_v.{c}").alias(c) for c in [*values, *keep]])
+
+
+def listing_rows(responses: DataFrame) -> DataFrame:
+    """Listing rows of every usable returned place (exact copies not removed)."""
+    return _listing(_exploded(responses))
 
 
 def crawl_snapshots(responses: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerank.config import LISTING_COLUMNS
-from dinerank.operators import cdc, ingest, quality, reports, scoring, serving, staging
+from dinerank.operators import cdc, history, ingest, quality, reports, scoring, serving, staging
 from dinerank.plans import refresh
 from dinerank.plans.store import Head, Store
 from dinerank.session import new_run_folder
@@ -330,3 +330,90 @@ def catch_up_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = CATC
     responses = read_table(spark, folder, "search_responses")
     store = open_store(spark, folder, "catch-up")
     return refresh.catch_up(store, responses, as_of)
+
+
+# ---------------------------------------------------------------- history and exports
+
+
+def _weekly_mart(spark: SparkSession, folder: str) -> DataFrame:
+    responses, snapshots, run_times = _landed(spark, folder)
+    return history.weekly_scores(
+        read_table(spark, folder, "restaurant_current"),
+        read_table(spark, folder, "change_log"),
+        read_table(spark, folder, "change_state"),
+        snapshots,
+        run_times,
+    )
+
+
+def weekly_scores_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _weekly_mart(spark, folder).select("crawl_id", "place_id", *history.SCORE_COLUMNS)
+
+
+def weekly_board_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.weekly_board_history(_weekly_mart(spark, folder), BOARD_K)
+
+
+def caught_up_mart(spark: SparkSession, folder: str, as_of: dt.datetime = CATCH_UP_AS_OF) -> DataFrame:
+    """The mart after applying every landed crawl, computed in one pass without a store."""
+    _, snapshots, run_times = _landed(spark, folder)
+    current, log = history.caught_up_tables(
+        read_table(spark, folder, "restaurant_current"),
+        read_table(spark, folder, "change_log"),
+        read_table(spark, folder, "change_state"),
+        snapshots,
+        run_times,
+    )
+    return scoring.build_restaurant_scores(current, log, as_of)
+
+
+def badge_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.badge_changes(published_mart(spark, folder), caught_up_mart(spark, folder))
+
+
+def export_recommendations_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-overall list as JSON lines, written to a new folder and returned."""
+    records = serving.to_json_records(recommendations(spark, folder))
+    target = new_run_folder(spark, "export")
+    records.select("json").write.mode("overwrite").text(target)
+    return records
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the published-mart queries return, stated in SQL over the tables
+# registered as views under their names; the tests compare each job with it.
+
+_MART_SQL = "WITH" + scoring.scored_places_sql(PUBLISHED_AS_OF.strftime("%Y-%m-%d %H:%M:%S"))
+
+
+def _ranked_sql(where: str, score: str = "rating_score") -> str:
+    return _MART_SQL + serving.RANKED_LIST_SQL.format(score=score, where=where, limit=TOP_K)
+
+
+BUILD_RESTAURANT_SCORES_SQL = _MART_SQL + "SELECT * FROM mart"
+RATING_VELOCITY_SQL = scoring.rating_velocity_sql(PUBLISHED_AS_OF.strftime("%Y-%m-%d %H:%M:%S"))
+RECOMMENDATIONS_SQL = _ranked_sql("is_best_overall")
+RECOMMENDATIONS_HOT_RIGHT_NOW_SQL = _ranked_sql("is_hot_right_now", "velocity_score")
+RECOMMENDATIONS_HIDDEN_GEM_SQL = _ranked_sql("is_hidden_gem", "hidden_gem_score")
+RECOMMENDATIONS_NEW_SPOT_SQL = _ranked_sql("is_new_spot")
+RECOMMENDATIONS_BY_NEIGHBORHOOD_SQL = _ranked_sql(f"lower(neighborhood) = lower('{EXAMPLE_NEIGHBORHOOD}')")
+RECOMMENDATIONS_BY_CUISINE_SQL = _ranked_sql(
+    f"len(list_filter(all_types, lambda t: contains(lower(t), lower('{EXAMPLE_CUISINE}')))) > 0"
+)
+RECOMMENDATIONS_BY_PRICE_SQL = _ranked_sql(f"price_level = {EXAMPLE_PRICE_TIER}")
+CATEGORY_BOARDS_SQL = _MART_SQL + serving.CATEGORY_BOARDS_SQL.format(k=BOARD_K)
+NEIGHBORHOOD_TOP_PLACES_SQL = _MART_SQL + serving.NEIGHBORHOOD_TOP_PLACES_SQL.format(k=BOARD_K)
+CUISINE_TOP_PLACES_SQL = _MART_SQL + serving.CUISINE_TOP_PLACES_SQL.format(k=BOARD_K)
+LIST_NEIGHBORHOODS_SQL = _MART_SQL + serving.LIST_NEIGHBORHOODS_SQL
+LIST_CUISINES_SQL = _MART_SQL + serving.LIST_CUISINES_SQL
+NEIGHBORHOOD_SUMMARY_SQL = _MART_SQL + serving.NEIGHBORHOOD_SUMMARY_SQL
+RESTAURANT_CARDS_SQL = _MART_SQL + serving.RESTAURANT_CARDS_SQL.replace("{base}", MEDIA_BASE)
+OPENING_HOURS_SQL = _MART_SQL + serving.OPENING_HOURS_SQL
+QUALITY_REPORT_SQL = _MART_SQL + quality.QUALITY_REPORT_SELECT_SQL
+NEW_OPENINGS_BY_WEEK_SQL = """
+WITH first_seen AS (
+  SELECT place_id, min(detected_at) AS first_seen_at FROM change_log WHERE change_type = 'INSERT' GROUP BY place_id)
+SELECT CAST(date_trunc('week', f.first_seen_at) AS DATE) AS week_start, c.neighborhood, count(*) AS new_places
+FROM first_seen f LEFT JOIN restaurant_current c ON f.place_id = c.place_id
+GROUP BY ALL
+"""

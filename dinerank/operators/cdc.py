@@ -208,3 +208,63 @@ def rating_history(log: DataFrame) -> DataFrame:
         "review_count",
         ((thousandths(F.col("rating")) - prev_milli) / F.lit(1000.0)).alias("rating_change"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DUPLICATE_CHANGE_EVENTS_SQL = """
+SELECT min(event_id) AS first_event_id, place_id, change_type, detected_at, count(*) AS copies
+FROM change_log GROUP BY place_id, change_type, old_value, new_value, detected_at HAVING count(*) >= 2
+"""
+
+_FIELDS = ("name", "rating", "review_count", "price_level", "website", "address", "types", "hours", "photo_url")
+
+STATE_CONSISTENCY_CHECK_SQL = (
+    """
+SELECT coalesce(s.place_id, c.place_id) AS place_id,
+       CASE WHEN s.place_id IS NULL THEN 'missing_in_state' WHEN c.place_id IS NULL THEN 'missing_in_current'
+            ELSE 'values_differ' END AS issue,
+       CASE WHEN s.place_id IS NULL OR c.place_id IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE list_sort(list_filter(["""
+    + ", ".join(f"CASE WHEN s.{f} IS DISTINCT FROM c.{f} THEN '{f}' END" for f in _FIELDS)
+    + """], lambda x: x IS NOT NULL)) END AS fields
+FROM change_state s FULL OUTER JOIN restaurant_current c ON s.place_id = c.place_id
+WHERE s.place_id IS NULL OR c.place_id IS NULL OR """
+    + " OR ".join(f"s.{f} IS DISTINCT FROM c.{f}" for f in _FIELDS)
+)
+
+RATING_HISTORY_SQL = """
+WITH staged AS (
+  SELECT event_id, place_id, detected_at, TRY_CAST(new_value->>'$.rating' AS DOUBLE) AS rating,
+         TRY_CAST(new_value->>'$.review_count' AS BIGINT) AS review_count
+  FROM change_log WHERE change_type IN ('INSERT', 'UPDATE')),
+firsts AS (
+  SELECT place_id, detected_at, arg_min(rating, event_id) AS rating, arg_min(review_count, event_id) AS review_count
+  FROM staged GROUP BY place_id, detected_at)
+SELECT place_id, detected_at,
+       CAST(row_number() OVER (PARTITION BY place_id ORDER BY detected_at) AS INTEGER) AS event_seq,
+       rating, review_count,
+       CAST(CAST(round(rating * 1000) AS BIGINT)
+            - lag(CAST(round(rating * 1000) AS BIGINT)) OVER (PARTITION BY place_id ORDER BY detected_at) AS DOUBLE)
+         / 1000 AS rating_change
+FROM firsts
+"""
+
+
+def _decoded(image: str, field: str) -> str:
+    """One tracked field of a JSON image as a comparable DuckDB value."""
+    if field in ("rating", "review_count"):
+        return f"TRY_CAST({image}->>'$.{field}' AS DOUBLE)"
+    if field in ("types", "hours"):
+        return (
+            f"json_extract_string(CASE WHEN json_type({image}, '$.{field}') = 'VARCHAR' "
+            f"THEN CAST({image}->>'$.{field}' AS JSON) ELSE {image}->'$.{field}' END, '$[*]')"
+        )
+    return f"{image}->>'$.{field}'"
+
+
+CHANGE_FIELD_DIFFS_SQL = "\nUNION ALL\n".join(
+    f"SELECT event_id, place_id, detected_at, '{f}' AS field FROM change_log "
+    f"WHERE change_type = 'UPDATE' AND {_decoded('old_value', f)} IS DISTINCT FROM {_decoded('new_value', f)}"
+    for f in _FIELDS
+)

@@ -234,3 +234,142 @@ def stale_places(current: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Current-state places that no landed crawl returned."""
     seen = snapshots.select("place_id")
     return current.join(seen, "place_id", "left_anti").select("place_id", "name", "neighborhood", "ingested_at")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the ingest queries return, over the tables
+# registered as views under their own names; tests compare them with the
+# DataFrame results.
+
+RESPONSE_ELEMENTS_SQL = """
+attempts AS (SELECT DISTINCT * FROM search_responses),
+usable AS (
+  SELECT * FROM attempts
+  WHERE status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'),
+elements AS (
+  SELECT response_id, crawl_id, query_rank, neighborhood, crawled_at,
+         unnest(json_extract(body, '$.places[*]')) AS p,
+         unnest(range(len(json_extract(body, '$.places[*]')))) AS result_rank
+  FROM usable)
+"""
+
+FLATTENED_PLACES_SQL = """
+flat AS (
+  SELECT response_id, query_rank, CAST(result_rank AS INTEGER) AS result_rank, crawl_id,
+         p->>'$.id' AS place_id,
+         coalesce(p->>'$.displayName.text', '') AS name,
+         TRY_CAST(p->>'$.rating' AS DOUBLE) AS rating,
+         TRY_CAST(p->>'$.userRatingCount' AS BIGINT) AS review_count,
+         p->>'$.priceLevel' AS price_level,
+         coalesce(p->>'$.websiteUri', '') AS website,
+         coalesce(p->>'$.photos[0].name', '') AS photo_url,
+         coalesce(p->>'$.formattedAddress', '') AS address,
+         coalesce(json_extract_string(p, '$.types[*]'), CAST([] AS VARCHAR[])) AS types,
+         coalesce(json_extract_string(p, '$.regularOpeningHours.weekdayDescriptions[*]'), CAST([] AS VARCHAR[])) AS hours,
+         TRY_CAST(p->>'$.location.latitude' AS DOUBLE) AS lat,
+         TRY_CAST(p->>'$.location.longitude' AS DOUBLE) AS lng,
+         neighborhood, crawled_at AS ingested_at
+  FROM elements
+  WHERE p->>'$.id' IS NOT NULL AND p->>'$.id' <> '')
+"""
+
+SNAPSHOTS_SQL = """
+snap AS (
+  SELECT crawl_id, place_id, name, rating, review_count, price_level, website, photo_url, address,
+         types, hours, lat, lng, neighborhood, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, place_id
+                                     ORDER BY query_rank, result_rank, response_id) AS rn FROM flat)
+  WHERE rn = 1)
+"""
+
+SEARCH_PLAN_SQL = """
+SELECT a.area_id, t.type_id, a.neighborhood, t.included_type,
+       'food in ' || a.neighborhood AS text_query, CAST(20 AS INTEGER) AS max_results,
+       CAST(row_number() OVER (ORDER BY a.position, t.position, a.area_id, t.type_id) - 1 AS BIGINT) AS plan_rank
+FROM search_areas a CROSS JOIN search_types t
+"""
+
+SCAN_RESPONSES_SQL = (
+    "WITH"
+    + RESPONSE_ELEMENTS_SQL
+    + """
+SELECT response_id, crawl_id, query_rank, neighborhood, CAST(result_rank AS INTEGER) AS result_rank,
+       p->>'$.id' AS place_id, TRY_CAST(p->>'$.rating' AS DOUBLE) AS rating,
+       TRY_CAST(p->>'$.userRatingCount' AS BIGINT) AS review_count
+FROM elements
+"""
+)
+
+FAILED_RESPONSES_SQL = """
+SELECT DISTINCT response_id, crawl_id, query_rank, neighborhood, status, landed_at,
+       CASE WHEN status <> 200 THEN 'http' ELSE 'parse' END AS reason
+FROM search_responses
+WHERE status <> 200 OR body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'
+"""
+
+FLATTEN_PLACES_SQL = "WITH" + RESPONSE_ELEMENTS_SQL + "," + FLATTENED_PLACES_SQL + "SELECT * FROM flat"
+
+CRAWL_SNAPSHOTS_SQL = (
+    "WITH" + RESPONSE_ELEMENTS_SQL + "," + FLATTENED_PLACES_SQL + "," + SNAPSHOTS_SQL + "SELECT * FROM snap"
+)
+
+REDELIVERED_RESPONSES_SQL = """
+SELECT response_id, any_value(crawl_id) AS crawl_id, any_value(query_rank) AS query_rank, count(*) AS copies
+FROM search_responses GROUP BY response_id HAVING count(*) >= 2
+"""
+
+LATE_LANDED_CRAWLS_SQL = """
+WITH c AS (
+  SELECT crawl_id, count(DISTINCT response_id) AS attempts,
+         min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+  FROM search_responses GROUP BY crawl_id)
+SELECT c.crawl_id, c.attempts, c.first_landed_at, c.last_landed_at,
+       EXISTS (SELECT 1 FROM c AS n WHERE n.crawl_id > c.crawl_id
+               AND n.first_landed_at < c.last_landed_at) AS is_late
+FROM c
+"""
+
+CONFLICTING_HITS_SQL = (
+    "WITH"
+    + RESPONSE_ELEMENTS_SQL
+    + ","
+    + FLATTENED_PLACES_SQL
+    + """
+SELECT crawl_id, place_id, count(*) AS sightings,
+       count(DISTINCT {'n': name, 'r': rating, 'c': review_count, 'p': price_level, 'w': website,
+                       'a': address, 't': types, 'h': hours, 'u': photo_url}) AS versions
+FROM flat GROUP BY crawl_id, place_id
+HAVING count(DISTINCT {'n': name, 'r': rating, 'c': review_count, 'p': price_level, 'w': website,
+                       'a': address, 't': types, 'h': hours, 'u': photo_url}) >= 2
+"""
+)
+
+NEIGHBORHOOD_LABEL_CHANGES_SQL = (
+    "WITH"
+    + RESPONSE_ELEMENTS_SQL
+    + ","
+    + FLATTENED_PLACES_SQL
+    + ","
+    + SNAPSHOTS_SQL
+    + """,
+seq AS (
+  SELECT place_id, NULL::INTEGER AS crawl_id, neighborhood, 0 AS o FROM restaurant_current
+  UNION ALL SELECT place_id, crawl_id, neighborhood, 1 AS o FROM snap),
+lagged AS (
+  SELECT *, lag(neighborhood) OVER w AS previous_neighborhood, lag(o) OVER w AS prev_o
+  FROM seq WINDOW w AS (PARTITION BY place_id ORDER BY o, crawl_id))
+SELECT crawl_id, place_id, previous_neighborhood, neighborhood FROM lagged
+WHERE o = 1 AND prev_o IS NOT NULL AND neighborhood IS DISTINCT FROM previous_neighborhood
+"""
+)
+
+STALE_PLACES_SQL = (
+    "WITH"
+    + RESPONSE_ELEMENTS_SQL
+    + ","
+    + FLATTENED_PLACES_SQL
+    + """
+SELECT place_id, name, neighborhood, ingested_at FROM restaurant_current
+WHERE place_id NOT IN (SELECT place_id FROM flat)
+"""
+)

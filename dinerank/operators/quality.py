@@ -125,3 +125,77 @@ def quality_report(staged_restaurants: DataFrame, staged_events: DataFrame, mart
         ],
     )
     return report.withColumn("failures", F.col("failures").cast("long")).withColumn("passed", F.col("failures") == 0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CURRENT_COLUMNS = (
+    "place_id", "name", "rating", "review_count", "price_level", "website", "photo_url", "address",
+    "types", "hours", "lat", "lng", "neighborhood", "ingested_at",
+)
+
+NOT_NULL_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM restaurant_current"
+    for c in _CURRENT_COLUMNS
+)
+
+_KEYS = (
+    ("search_areas", "area_id"),
+    ("search_types", "type_id"),
+    ("search_responses", "response_id"),
+    ("restaurant_current", "place_id"),
+    ("change_state", "place_id"),
+    ("change_log", "event_id"),
+    ("place_photos", "place_id"),
+)
+
+UNIQUE_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS repeated_values, "
+    f"CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_involved, count(*) = 0 AS passed "
+    f"FROM (SELECT {c}, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) >= 2)"
+    for t, c in _KEYS
+)
+
+ACCEPTED_VALUES_CHECK_SQL = """
+SELECT 'change_log' AS table_name, 'change_type' AS column_name, change_type AS value, count(*) AS rows
+FROM change_log WHERE change_type IS NOT NULL AND change_type NOT IN ('INSERT', 'UPDATE') GROUP BY change_type
+UNION ALL
+SELECT 'restaurant_current', 'price_level', price_level, count(*) FROM restaurant_current
+WHERE price_level IS NOT NULL AND price_level NOT IN
+  ('PRICE_LEVEL_INEXPENSIVE', 'PRICE_LEVEL_MODERATE', 'PRICE_LEVEL_EXPENSIVE', 'PRICE_LEVEL_VERY_EXPENSIVE')
+GROUP BY price_level
+"""
+
+
+def _report_rows(model: str, relation: str, not_null: list[str], unique: str) -> list[str]:
+    rows = [
+        f"SELECT '{model}' AS model, '{c}' AS column_name, 'not_null' AS test, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {relation}"
+        for c in not_null
+    ]
+    rows.append(
+        f"SELECT '{model}', '{unique}', 'unique', count(*) FROM "
+        f"(SELECT {unique} FROM {relation} WHERE {unique} IS NOT NULL GROUP BY {unique} HAVING count(*) >= 2)"
+    )
+    return rows
+
+
+QUALITY_REPORT_SELECT_SQL = (
+    "SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (\n"
+    + "\nUNION ALL\n".join(
+        _report_rows("staged_restaurants", "staged", ["place_id", "name", "rating", "review_count", "neighborhood"], "place_id")
+        + _report_rows("staged_change_events", "staged_events", ["event_id", "place_id", "change_type", "detected_at"], "event_id")
+        + [
+            "SELECT 'staged_change_events', 'change_type', 'accepted_values', count(DISTINCT change_type) "
+            "FROM staged_events WHERE change_type IS NOT NULL AND change_type NOT IN ('INSERT', 'UPDATE')"
+        ]
+        + _report_rows(
+            "restaurant_scores",
+            "mart",
+            ["place_id", "rating_score", "popularity_score", "velocity_score", "hidden_gem_score", "newcomer_score"],
+            "place_id",
+        )
+    )
+    + ")"
+)

@@ -231,3 +231,100 @@ def build_restaurant_scores(
     staged = stage_restaurants(current)
     features = log_features(stage_change_events(log), as_of, config)
     return score_places(staged, features, as_of, config)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ``{as_of}`` is a timestamp literal such as '2026-01-02 12:00:00'. Means are
+# compared exactly through integer sums of thousandths of a star.
+
+from dinerank.operators.staging import STAGED_EVENTS_SQL, STAGED_RESTAURANTS_SQL  # noqa: E402
+
+BASELINE_SUMS_SQL = """
+sums AS (
+  SELECT neighborhood, count(*) AS n_places, count(review_count) AS n_counted,
+         CAST(sum(review_count) AS BIGINT) AS sum_n,
+         CAST(sum(CAST(round(rating * 1000) AS BIGINT)) AS BIGINT) AS sum_r
+  FROM staged GROUP BY neighborhood)
+"""
+
+VELOCITY_SQL = """
+velocity AS (
+  SELECT place_id,
+         sum(CAST(round(new_rating * 1000) AS BIGINT) - CAST(round(old_rating * 1000) AS BIGINT)) AS v_milli,
+         count(*) AS events
+  FROM staged_events
+  WHERE change_type = 'UPDATE'
+    AND detected_at >= CAST(CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 30 DAY AS TIMESTAMP)
+    AND old_rating IS NOT NULL AND new_rating IS NOT NULL
+  GROUP BY place_id)
+"""
+
+FIRST_SEEN_SQL_PART = """
+first_seen AS (
+  SELECT place_id, min(detected_at) AS first_seen_at FROM change_log
+  WHERE change_type = 'INSERT' GROUP BY place_id)
+"""
+
+SCORED_PLACES_SQL = (
+    STAGED_RESTAURANTS_SQL
+    + ","
+    + STAGED_EVENTS_SQL
+    + ","
+    + BASELINE_SUMS_SQL
+    + ","
+    + VELOCITY_SQL
+    + ","
+    + FIRST_SEEN_SQL_PART
+    + """,
+mart AS (
+  SELECT s.place_id, s.name, s.rating, s.review_count, s.price_level, s.neighborhood, s.website,
+         s.photo_url, s.address, s.all_types, s.hours, s.lat, s.lng, s.ingested_at,
+         round(s.rating * 2, 2) AS rating_score,
+         CASE WHEN s.review_count IS NULL OR b.n_counted = 0 OR b.sum_n = 0 OR b.sum_n IS NULL THEN NULL
+              ELSE CAST(least((1000 * s.review_count * b.n_counted + b.sum_n) // (2 * b.sum_n), 1000) AS DOUBLE) / 100
+         END AS popularity_score,
+         CAST(sign(coalesce(v.v_milli, 0)) * ((2 * abs(coalesce(v.v_milli, 0)) + 5) // 10) AS DOUBLE) / 100 AS velocity_score,
+         CASE WHEN s.review_count > 0 THEN round(s.rating / log10(s.review_count + 1), 2) END AS hidden_gem_score,
+         CASE WHEN f.first_seen_at >= CAST(CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 180 DAY AS TIMESTAMP)
+                   AND CAST(round(s.rating * 1000) AS BIGINT) * b.n_places >= b.sum_r THEN 1 ELSE 0
+         END AS newcomer_score,
+         coalesce(s.rating >= 4 AND s.review_count * b.n_counted >= b.sum_n, false) AS is_best_overall,
+         coalesce(v.v_milli, 0) > 0 AS is_hot_right_now,
+         coalesce(s.review_count > 0 AND s.rating / log10(s.review_count + 1) >= 1.8
+                  AND s.review_count >= 30, false) AS is_hidden_gem,
+         coalesce(f.first_seen_at >= TIMESTAMP '{as_of}' - INTERVAL 180 DAY
+                  AND CAST(round(s.rating * 1000) AS BIGINT) * b.n_places >= b.sum_r, false) AS is_new_spot,
+         f.first_seen_at
+  FROM staged s
+  LEFT JOIN sums b ON s.neighborhood = b.neighborhood
+  LEFT JOIN velocity v ON s.place_id = v.place_id
+  LEFT JOIN first_seen f ON s.place_id = f.place_id)
+"""
+)
+
+NEIGHBORHOOD_BASELINES_SQL = (
+    "WITH"
+    + STAGED_RESTAURANTS_SQL
+    + ","
+    + BASELINE_SUMS_SQL
+    + """
+SELECT neighborhood, n_places AS places, n_counted AS rated_with_count,
+       CASE WHEN n_counted > 0 THEN CAST(sum_n AS DOUBLE) / n_counted END AS avg_review_count,
+       CAST(sum_r AS DOUBLE) / (1000 * n_places) AS avg_rating
+FROM sums
+"""
+)
+
+FIRST_SEEN_SQL = "WITH" + FIRST_SEEN_SQL_PART + "SELECT * FROM first_seen"
+
+
+def scored_places_sql(as_of: str) -> str:
+    """The mart's CTE chain (ending in ``mart``) for one reporting instant."""
+    return SCORED_PLACES_SQL.replace("{as_of}", as_of)
+
+
+def rating_velocity_sql(as_of: str) -> str:
+    return (
+        "WITH" + STAGED_EVENTS_SQL + "," + VELOCITY_SQL.replace("{as_of}", as_of)
+        + "SELECT place_id, CAST(v_milli AS DOUBLE) / 1000 AS velocity, events FROM velocity"
+    )

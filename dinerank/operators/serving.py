@@ -241,3 +241,96 @@ def new_openings_by_week(first_seen: DataFrame, current: DataFrame) -> DataFrame
     return located.groupBy(
         F.to_date(F.date_trunc("week", F.col("first_seen_at"))).alias("week_start"), "neighborhood"
     ).agg(F.count(F.lit(1)).alias("new_places"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement reads the ``mart`` CTE of ``scoring.scored_places_sql``.
+
+_REC_COLS = ", ".join(RECOMMENDATION_COLUMNS)
+
+RANKED_LIST_SQL = (
+    "SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY {score} DESC, place_id) AS INTEGER) AS rank, "
+    + _REC_COLS
+    + " FROM mart WHERE {where}) WHERE rank <= {limit}"
+)
+
+CATEGORY_BOARDS_SQL = """
+SELECT category, CAST(rank AS INTEGER) AS rank, place_id, name, score FROM (
+  SELECT category, place_id, name, score,
+         row_number() OVER (PARTITION BY category ORDER BY score DESC, place_id) AS rank
+  FROM (SELECT 'best_overall' AS category, place_id, name, rating_score AS score FROM mart WHERE is_best_overall
+        UNION ALL SELECT 'hot_right_now', place_id, name, velocity_score FROM mart WHERE is_hot_right_now
+        UNION ALL SELECT 'hidden_gem', place_id, name, hidden_gem_score FROM mart WHERE is_hidden_gem
+        UNION ALL SELECT 'new_spot', place_id, name, rating_score FROM mart WHERE is_new_spot))
+WHERE rank <= {k}
+"""
+
+NEIGHBORHOOD_TOP_PLACES_SQL = """
+SELECT neighborhood, CAST(rank AS INTEGER) AS rank, place_id, rating_score FROM (
+  SELECT neighborhood, place_id, rating_score,
+         row_number() OVER (PARTITION BY neighborhood ORDER BY rating_score DESC, place_id) AS rank
+  FROM mart)
+WHERE rank <= {k}
+"""
+
+CUISINE_TOP_PLACES_SQL = """
+SELECT cuisine, CAST(rank AS INTEGER) AS rank, place_id, rating_score FROM (
+  SELECT cuisine, place_id, rating_score,
+         row_number() OVER (PARTITION BY cuisine ORDER BY rating_score DESC, place_id) AS rank
+  FROM (SELECT DISTINCT unnest(all_types) AS cuisine, place_id, rating_score FROM mart))
+WHERE rank <= {k}
+"""
+
+LIST_NEIGHBORHOODS_SQL = """
+SELECT neighborhood, CAST(row_number() OVER (ORDER BY neighborhood) AS INTEGER) AS position
+FROM (SELECT DISTINCT neighborhood FROM mart WHERE neighborhood IS NOT NULL)
+"""
+
+LIST_CUISINES_SQL = """
+SELECT cuisine, count(*) AS places
+FROM (SELECT DISTINCT place_id, unnest(all_types) AS cuisine FROM mart) GROUP BY cuisine
+"""
+
+NEIGHBORHOOD_SUMMARY_SQL = """
+SELECT neighborhood, count(*) AS places,
+       count(*) FILTER (WHERE is_best_overall) AS best_overall,
+       count(*) FILTER (WHERE is_hot_right_now) AS hot_right_now,
+       count(*) FILTER (WHERE is_hidden_gem) AS hidden_gems,
+       count(*) FILTER (WHERE is_new_spot) AS new_spots,
+       CAST(sum(CAST(round(rating_score * 100) AS BIGINT)) AS DOUBLE) / (100 * count(rating_score)) AS avg_rating_score,
+       CAST(coalesce(sum(review_count), 0) AS BIGINT) AS total_reviews
+FROM mart GROUP BY neighborhood
+"""
+
+RESTAURANT_CARDS_SQL = """
+SELECT place_id,
+       coalesce(CASE price_level WHEN 1 THEN '$' WHEN 2 THEN '$$' WHEN 3 THEN '$$$' WHEN 4 THEN '$$$$' END, 'N/A') AS price_label,
+       list_filter([CASE WHEN is_best_overall THEN 'best_overall' END, CASE WHEN is_hot_right_now THEN 'hot_right_now' END,
+                    CASE WHEN is_hidden_gem THEN 'hidden_gem' END, CASE WHEN is_new_spot THEN 'new_spot' END],
+                   lambda x: x IS NOT NULL) AS badges,
+       CASE WHEN photo_url IS NOT NULL AND photo_url <> ''
+            THEN '{base}/' || photo_url || '/media?maxHeightPx=400' END AS photo_media_url,
+       least(coalesce(rating_score, 0) / 10, 1.0) AS rating_bar,
+       least(coalesce(popularity_score, 0) / 10, 1.0) AS popularity_bar,
+       least(coalesce(hidden_gem_score, 0) / 10, 1.0) AS gem_bar,
+       printf('%.1f', rating) || ' · ' || coalesce(CAST(review_count AS VARCHAR), 'N/A') || ' reviews · '
+         || coalesce(CASE price_level WHEN 1 THEN '$' WHEN 2 THEN '$$' WHEN 3 THEN '$$$' WHEN 4 THEN '$$$$' END, 'N/A')
+         AS summary_line,
+       neighborhood || ' · ' || address AS location_line
+FROM mart
+"""
+
+# White space as Unicode defines it: separators plus the C0 controls and NEL.
+_WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
+
+OPENING_HOURS_SQL = (
+    """
+SELECT place_id, CAST(position AS INTEGER) AS position,
+       CASE WHEN regexp_matches(stripped, '(?s)^(.*?)(:WS+|WS{2,})(.*)$')
+            THEN regexp_extract(stripped, '(?s)^(.*?)(:WS+|WS{2,})(.*)$', 1) ELSE line END AS day_name,
+       CASE WHEN regexp_matches(stripped, '(?s)^(.*?)(:WS+|WS{2,})(.*)$')
+            THEN regexp_extract(stripped, '(?s)^(.*?)(:WS+|WS{2,})(.*)$', 3) ELSE '' END AS time_text
+FROM (SELECT place_id, position, line, regexp_replace(line, '^WS+|WS+$', '', 'g') AS stripped
+      FROM (SELECT place_id, unnest(hours) AS line, unnest(range(len(hours))) AS position FROM mart))
+""".replace("WS", _WS)
+)

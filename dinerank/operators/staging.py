@@ -36,9 +36,13 @@ def price_tier(price_level: Column) -> Column:
     return expr.otherwise(F.lit(None)).cast("int")
 
 
-def stage_restaurants(current: DataFrame) -> DataFrame:
-    """Rated places only; price level as a tier; ``types`` renamed ``all_types``."""
+def stage_restaurants(current: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Rated places only; price level as a tier; ``types`` renamed ``all_types``.
+
+    ``keep`` names extra columns (such as a version key) carried through unchanged.
+    """
     return current.filter(F.col("rating").isNotNull()).select(
+        *(keep or []),
         "place_id",
         "name",
         "rating",
@@ -86,3 +90,30 @@ def stage_change_events(log: DataFrame) -> DataFrame:
         F.col("_new.review_count").alias("new_review_count"),
         F.col("_old.review_count").alias("old_review_count"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STAGED_RESTAURANTS_SQL = """
+staged AS (
+  SELECT place_id, name, rating, review_count, address, lat, lng, neighborhood, website, photo_url,
+         ingested_at,
+         CAST(CASE price_level WHEN 'PRICE_LEVEL_INEXPENSIVE' THEN 1 WHEN 'PRICE_LEVEL_MODERATE' THEN 2
+                               WHEN 'PRICE_LEVEL_EXPENSIVE' THEN 3 WHEN 'PRICE_LEVEL_VERY_EXPENSIVE' THEN 4
+              END AS INTEGER) AS price_level,
+         types AS all_types, hours
+  FROM restaurant_current WHERE rating IS NOT NULL)
+"""
+
+STAGED_EVENTS_SQL = """
+staged_events AS (
+  SELECT event_id, place_id, change_type, detected_at,
+         TRY_CAST(new_value->>'$.rating' AS DOUBLE) AS new_rating,
+         TRY_CAST(old_value->>'$.rating' AS DOUBLE) AS old_rating,
+         TRY_CAST(new_value->>'$.review_count' AS BIGINT) AS new_review_count,
+         TRY_CAST(old_value->>'$.review_count' AS BIGINT) AS old_review_count
+  FROM change_log WHERE change_type IN ('INSERT', 'UPDATE'))
+"""
+
+STAGE_RESTAURANTS_SQL = "WITH" + STAGED_RESTAURANTS_SQL + "SELECT * FROM staged"
+STAGE_CHANGE_EVENTS_SQL = "WITH" + STAGED_EVENTS_SQL + "SELECT * FROM staged_events"

@@ -20,6 +20,7 @@ from dinerank.operators import cdc, history, ingest, quality, reports, scoring,
 from dinerank.plans import refresh
 from dinerank.plans.store import Head, Store
 from dinerank.session import new_run_folder
+from dinerank.sources.responses import read_responses, spread_for_parsing
 from dinerank.sources.tables import read_table
 
 # Reporting instant of the published mart (after the last applied crawl).
@@ -42,19 +43,19 @@ def search_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.scan_responses(read_table(spark, folder, "search_responses"))
+    return ingest.scan_responses(read_responses(spark, folder))
 
 
 def failed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.failed_responses(read_table(spark, folder, "search_responses"))
+    return ingest.failed_responses(read_responses(spark, folder))
 
 
 def flatten_places(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.flatten_places(read_table(spark, folder, "search_responses"))
+    return ingest.flatten_places(read_responses(spark, folder))
 
 
 def crawl_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.crawl_snapshots(read_table(spark, folder, "search_responses"))
+    return ingest.crawl_snapshots(read_responses(spark, folder))
 
 
 def redelivered_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,16 +67,16 @@ def late_landed_crawls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.conflicting_hits(read_table(spark, folder, "search_responses"))
+    return ingest.conflicting_hits(read_responses(spark, folder))
 
 
 def neighborhood_label_changes(spark: SparkSession, folder: str) -> DataFrame:
-    snapshots = ingest.crawl_snapshots(read_table(spark, folder, "search_responses"))
+    snapshots = ingest.crawl_snapshots(read_responses(spark, folder))
     return ingest.neighborhood_label_changes(snapshots, read_table(spark, folder, "restaurant_current"))
 
 
 def stale_places(spark: SparkSession, folder: str) -> DataFrame:
-    snapshots = ingest.crawl_snapshots(read_table(spark, folder, "search_responses"))
+    snapshots = ingest.crawl_snapshots(read_responses(spark, folder))
     return ingest.stale_places(read_table(spark, folder, "restaurant_current"), snapshots)
 
 
@@ -185,12 +186,12 @@ def new_openings_by_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_places(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.fingerprint_places(ingest.crawl_snapshots(read_table(spark, folder, "search_responses")))
+    return cdc.fingerprint_places(ingest.crawl_snapshots(read_responses(spark, folder)))
 
 
 def _landed(spark: SparkSession, folder: str):
     responses = read_table(spark, folder, "search_responses")
-    return responses, ingest.crawl_snapshots(responses), ingest.crawl_run_times(responses)
+    return responses, ingest.crawl_snapshots(spread_for_parsing(responses)), ingest.crawl_run_times(responses)
 
 
 def oldest_landed_crawl(responses: DataFrame) -> int:
@@ -262,7 +263,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     responses, snapshots, run_times = _landed(spark, folder)
     events = cdc.replay_changes(snapshots, read_table(spark, folder, "change_state"), run_times)
-    return reports.run_summary(responses, snapshots, events)
+    return reports.run_summary(spread_for_parsing(responses), snapshots, events)
 
 
 # ---------------------------------------------------------------- store-writing runs
@@ -307,8 +308,8 @@ def append_change_events(spark: SparkSession, folder: str) -> DataFrame:
     store = open_store(spark, folder, "append-events")
     crawl = oldest_landed_crawl(responses)
     head = store.head()
-    snapshot = refresh.ingest_crawl(store, responses, crawl)
-    run_times = ingest.crawl_run_times(responses.filter(F.col("crawl_id") == crawl))
+    refresh.ingest_crawls(store, responses, [crawl])
+    snapshot, run_times = refresh.crawl_inputs(store, crawl)
     refresh.capture_changes(store, head, snapshot, run_times, crawl)
     return store.change_log(Head(head.gen, [crawl]))
 

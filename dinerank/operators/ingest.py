@@ -64,13 +64,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """Attempts that failed (non-200) or whose body is missing or not a JSON object.
-
-    Exact re-deliveries count once. A failure stays listed even when a retry of
-    the same request later succeeded.
-    """
-    failed = parse_responses(responses).filter(~F.col("usable"))
+def failed_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Error-table rows from attempts already passed through :func:`parse_responses`."""
+    failed = parsed.filter(~F.col("usable"))
     return failed.select(
         "response_id",
         "crawl_id",
@@ -82,10 +78,18 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id"])
 
 
-def _exploded(responses: DataFrame) -> DataFrame:
+def failed_responses(responses: DataFrame) -> DataFrame:
+    """Attempts that failed (non-200) or whose body is missing or not a JSON object.
+
+    Exact re-deliveries count once. A failure stays listed even when a retry of
+    the same request later succeeded.
+    """
+    return failed_from_parsed(parse_responses(responses))
+
+
+def exploded_from_parsed(parsed: DataFrame) -> DataFrame:
     """One row per element of every usable body's places array (copies not yet removed)."""
-    usable = parse_responses(responses).filter("usable")
-    return usable.select(
+    return parsed.filter("usable").select(
         "response_id",
         "crawl_id",
         "query_rank",
@@ -95,6 +99,10 @@ def _exploded(responses: DataFrame) -> DataFrame:
     )
 
 
+def _exploded(responses: DataFrame) -> DataFrame:
+    return exploded_from_parsed(parse_responses(responses))
+
+
 def scan_responses(responses: DataFrame) -> DataFrame:
     """One row per returned place of every usable response, with its result position."""
     hits = _exploded(responses)
@@ -160,6 +168,11 @@ def first_sightings(listing: DataFrame, keep_order: bool = False) -> DataFrame:
     return out.select("crawl_id", "place_id", *[F.col(f"_v.{c}").alias(c) for c in [*values, *keep]])
 
 
+def listing_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Listing rows of every usable returned place of parsed attempts (copies not removed)."""
+    return _listing(exploded_from_parsed(parsed))
+
+
 def listing_rows(responses: DataFrame) -> DataFrame:
     """Listing rows of every usable returned place (exact copies not removed)."""
     return _listing(_exploded(responses))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from dinerank.operators import cdc, ingest, quality, scoring, staging
 from dinerank.operators.upsert import keyed_upsert
 from dinerank.plans.store import Head, Store
 from dinerank.schemas import RESTAURANT_CURRENT
+from dinerank.sources.responses import spread_for_parsing
+
+RUN_TIMES = "run_ts timestamp_ntz"
 
 SNAPSHOT_VALUES = [c for c in LISTING_COLUMNS]
 
@@ -26,12 +30,39 @@ def landed_crawls(responses: DataFrame) -> list[int]:
     return [int(r[0]) for r in responses.select("crawl_id").distinct().orderBy("crawl_id").collect()]
 
 
+def ingest_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> None:
+    """Parse the given crawls' responses once and write, per crawl, its snapshot,
+    its error rows and its run time.
+
+    Each output is partitioned by crawl with a dynamic overwrite, so a retry
+    replaces only the partitions of the crawls it ingests.
+    """
+    if not crawls:
+        return
+    wanted = responses.filter(F.col("crawl_id").isin(*crawls))
+    parsed = ingest.parse_responses(spread_for_parsing(wanted)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_partitions("errors", ingest.failed_from_parsed(parsed))
+        snapshots = ingest.first_sightings(ingest.listing_from_parsed(parsed))
+        store.write_partitions("snapshots", snapshots.select("crawl_id", *SNAPSHOT_VALUES))
+    finally:
+        parsed.unpersist()
+    store.write_partitions("run_times", ingest.crawl_run_times(wanted))
+
+
+def crawl_inputs(store: Store, crawl_id: int) -> tuple[DataFrame, DataFrame]:
+    """One ingested crawl's snapshot and run time, read back from the store."""
+    snapshot = store.partition("snapshots", crawl_id, RESTAURANT_CURRENT).withColumn(
+        "crawl_id", F.lit(crawl_id).cast("int")
+    )
+    run_times = store.partition("run_times", crawl_id, RUN_TIMES).withColumn("crawl_id", F.lit(crawl_id).cast("int"))
+    return snapshot, run_times
+
+
 def ingest_crawl(store: Store, responses: DataFrame, crawl_id: int) -> DataFrame:
-    """Write one crawl's snapshot and error rows; return the snapshot read back."""
-    crawl = responses.filter(F.col("crawl_id") == F.lit(crawl_id))
-    store.write_partition("errors", crawl_id, ingest.failed_responses(crawl).drop("crawl_id"))
-    store.write_partition("snapshots", crawl_id, ingest.crawl_snapshots(crawl).select(*SNAPSHOT_VALUES))
-    return store.partition("snapshots", crawl_id, RESTAURANT_CURRENT).withColumn("crawl_id", F.lit(crawl_id).cast("int"))
+    """Ingest one crawl and return its snapshot read back."""
+    ingest_crawls(store, responses, [crawl_id])
+    return crawl_inputs(store, crawl_id)[0]
 
 
 def photo_rows(snapshot: DataFrame) -> DataFrame:
@@ -58,25 +89,38 @@ def capture_changes(store: Store, head: Head, snapshot: DataFrame, run_times: Da
     store.write_version("change_state", crawl_id, state)
 
 
-def apply_crawl(store: Store, responses: DataFrame, crawl_id: int, head: Head | None = None) -> Head:
+def apply_crawl(
+    store: Store, responses: DataFrame, crawl_id: int, head: Head | None = None, ingested: bool = False
+) -> Head:
     """Apply one crawl on top of ``head`` and commit it; a crawl already listed is skipped.
 
     Crawls are applied in ascending order: a crawl older than the last applied
-    one must go through :func:`reapply_from`.
+    one must go through :func:`reapply_from`. With ``ingested`` the crawl's
+    snapshot and run time were already written by :func:`ingest_crawls`.
     """
     head = head or store.head()
     if crawl_id in head.crawls:
         return head
     if head.last is not None and crawl_id < head.last:
         raise ValueError(f"crawl {crawl_id} is older than the last applied crawl {head.last}")
-    snapshot = ingest_crawl(store, responses, crawl_id)
-    run_times = ingest.crawl_run_times(responses.filter(F.col("crawl_id") == F.lit(crawl_id)))
+    if not ingested:
+        ingest_crawls(store, responses, [crawl_id])
+    snapshot, run_times = crawl_inputs(store, crawl_id)
     upsert_listing(store, head, snapshot, crawl_id)
     capture_changes(store, head, snapshot, run_times, crawl_id)
     # Events and state become visible together, with this one small write.
     return store.commit(head, [*head.crawls, crawl_id])
 
 
+def apply_in_order(store: Store, responses: DataFrame, crawls: list[int], head: Head) -> Head:
+    """Ingest the crawls in one pass, then apply them one by one in ascending order."""
+    crawls = sorted(crawls)
+    ingest_crawls(store, responses, crawls)
+    for c in crawls:
+        head = apply_crawl(store, responses, c, head, ingested=True)
+    return head
+
+
 def reapply_from(store: Store, responses: DataFrame, crawl_id: int) -> Head:
     """Roll the store back to before ``crawl_id`` and apply every landed crawl from it on.
 
@@ -86,9 +130,7 @@ def reapply_from(store: Store, responses: DataFrame, crawl_id: int) -> Head:
     kept = [c for c in head.crawls if c < crawl_id]
     if kept != head.crawls:
         head = store.commit(head, kept)
-    for c in landed_crawls(responses.filter(F.col("crawl_id") >= F.lit(crawl_id))):
-        head = apply_crawl(store, responses, c, head)
-    return head
+    return apply_in_order(store, responses, landed_crawls(responses.filter(F.col("crawl_id") >= F.lit(crawl_id))), head)
 
 
 def publish(store: Store, head: Head, as_of: dt.datetime, config: ScoreConfig = DEFAULT_SCORES) -> DataFrame:
@@ -115,7 +157,6 @@ def catch_up(store: Store, responses: DataFrame, as_of: dt.datetime) -> DataFram
     does not list.
     """
     head = store.head()
-    for c in landed_crawls(responses):
-        if head.last is None or c > head.last:
-            head = apply_crawl(store, responses, c, head)
+    pending = [c for c in landed_crawls(responses) if head.last is None or c > head.last]
+    head = apply_in_order(store, responses, pending, head)
     return publish(store, head, as_of)

@@ -101,7 +101,7 @@ class Store:
             log = log.unionByName(added.select(*schemas.CHANGE_LOG.fieldNames()))
         return log
 
-    def partition(self, name: str, crawl_id: int, schema: T.StructType) -> DataFrame:
+    def partition(self, name: str, crawl_id: int, schema: T.StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name, f"crawl_id={crawl_id}"))
 
     # ------------------------------------------------------------ writes
@@ -114,6 +114,15 @@ class Store:
         """Write one crawl's rows of an append-only table; a retry replaces only this crawl."""
         df.write.mode("overwrite").parquet(self.path(name, f"crawl_id={crawl_id}"))
 
+    def write_partitions(self, name: str, df: DataFrame) -> None:
+        """Write rows of several crawls at once; only the crawls present are replaced."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("crawl_id")
+            .parquet(self.path(name))
+        )
+
     def write_output(self, name: str, label: str, df: DataFrame) -> DataFrame:
         """Write a derived table (mart, report) for one state and return it read back."""
         target = self.path(name, label)

@@ -1,0 +1,26 @@
+"""Reading landed search responses for parsing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dinerank.sources.tables import read_table
+
+
+def spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """Spread rows over the session's task slots when the scan has fewer splits.
+
+    Parsing JSON bodies is the CPU-heavy step. A landing folder of many files
+    already splits into many tasks and is left alone (no shuffle of the raw
+    bodies); a few large files or row groups, which Spark cannot split, would
+    otherwise be parsed by a handful of tasks.
+    """
+    slots = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= slots:
+        return responses
+    return responses.repartition(slots)
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed responses of ``folder``, spread for parsing when needed."""
+    return spread_for_parsing(read_table(spark, folder, "search_responses"))

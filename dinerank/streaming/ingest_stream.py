@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dinerank import schemas
 from dinerank.config import LISTING_COLUMNS
 from dinerank.operators import ingest
+from dinerank.sources.responses import spread_for_parsing
 
 
 def _candidates_path(out: str) -> str:
@@ -31,10 +32,14 @@ def _errors_path(out: str) -> str:
 
 def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Write one micro-batch's first sightings and failed attempts under its batch id."""
-    sightings = ingest.first_sightings(ingest.listing_rows(batch), keep_order=True)
-    sightings.write.mode("overwrite").parquet(os.path.join(_candidates_path(out), f"batch={batch_id}"))
-    failed = ingest.failed_responses(batch)
-    failed.write.mode("overwrite").parquet(os.path.join(_errors_path(out), f"batch={batch_id}"))
+    parsed = ingest.parse_responses(spread_for_parsing(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sightings = ingest.first_sightings(ingest.listing_from_parsed(parsed), keep_order=True)
+        sightings.write.mode("overwrite").parquet(os.path.join(_candidates_path(out), f"batch={batch_id}"))
+        failed = ingest.failed_from_parsed(parsed)
+        failed.write.mode("overwrite").parquet(os.path.join(_errors_path(out), f"batch={batch_id}"))
+    finally:
+        parsed.unpersist()
 
 
 def start_ingest_stream(

@@ -44,9 +44,8 @@ def apply_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     if touched and head.last is not None and min(touched) <= head.last:
         refresh.reapply_from(store, responses, min(touched))
         return
-    for c in refresh.landed_crawls(responses):
-        if head.last is None or c > head.last:
-            head = refresh.apply_crawl(store, responses, c, head)
+    pending = [c for c in refresh.landed_crawls(responses) if head.last is None or c > head.last]
+    refresh.apply_in_order(store, responses, pending, head)
 
 
 def start_refresh_stream(spark: SparkSession, landing: str, store: Store, max_files_per_trigger: int | None = None):

@@ -70,6 +70,14 @@ def conflicting_hits(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.conflicting_hits(read_responses(spark, folder))
 
 
+def place_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.place_appearances(read_responses(spark, folder))
+
+
+def search_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.search_outcomes(read_responses(spark, folder))
+
+
 def neighborhood_label_changes(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = ingest.crawl_snapshots(read_responses(spark, folder))
     return ingest.neighborhood_label_changes(snapshots, read_table(spark, folder, "restaurant_current"))

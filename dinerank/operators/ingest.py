@@ -249,6 +249,55 @@ def stale_places(current: DataFrame, snapshots: DataFrame) -> DataFrame:
     return current.join(seen, "place_id", "left_anti").select("place_id", "name", "neighborhood", "ingested_at")
 
 
+def place_appearances(responses: DataFrame) -> DataFrame:
+    """Per (crawl, place): how many returned results, responses and labels it appeared under.
+
+    Chain places show up in most responses of a crawl under many labels; this
+    makes visible where first-wins de-duplication picks the label. Partial
+    aggregation combines each place's sightings before the shuffle.
+    """
+    listing = flatten_places(responses)
+    return listing.groupBy("crawl_id", "place_id").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.count_distinct("response_id").alias("responses"),
+        F.count_distinct("neighborhood").alias("labels"),
+    )
+
+
+def search_outcomes(responses: DataFrame) -> DataFrame:
+    """Per (crawl, area, place type): requests, failed attempts, requests with a usable
+    attempt, and places returned with an id. Exact re-deliveries count once."""
+    def valid_id(p):
+        return p["id"].isNotNull() & (p["id"] != "")
+
+    attempts = (
+        parse_responses(responses)
+        .select(
+            "crawl_id",
+            "area_id",
+            "included_type",
+            "query_rank",
+            "response_id",
+            "usable",
+            F.when(F.col("usable"), F.size(F.filter(F.coalesce("_doc.places", F.array()), valid_id)))
+            .otherwise(0)
+            .alias("_hits"),
+        )
+        .dropDuplicates(["response_id"])
+    )
+    per_request = attempts.groupBy("crawl_id", "area_id", "included_type", "query_rank").agg(
+        F.count_if(~F.col("usable")).alias("_failed"),
+        F.max(F.col("usable").cast("int")).alias("_ok"),
+        F.sum("_hits").alias("_hits"),
+    )
+    return per_request.groupBy("crawl_id", "area_id", "included_type").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("_failed").cast("long").alias("failed_attempts"),
+        F.sum("_ok").cast("long").alias("usable_requests"),
+        F.sum("_hits").cast("long").alias("hits"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of what the ingest queries return, over the tables
 # registered as views under their own names; tests compare them with the
@@ -386,3 +435,34 @@ SELECT place_id, name, neighborhood, ingested_at FROM restaurant_current
 WHERE place_id NOT IN (SELECT place_id FROM flat)
 """
 )
+
+PLACE_APPEARANCES_SQL = (
+    "WITH"
+    + RESPONSE_ELEMENTS_SQL
+    + ","
+    + FLATTENED_PLACES_SQL
+    + """
+SELECT crawl_id, place_id, count(*) AS sightings, count(DISTINCT response_id) AS responses,
+       count(DISTINCT neighborhood) AS labels
+FROM flat GROUP BY crawl_id, place_id
+"""
+)
+
+SEARCH_OUTCOMES_SQL = """
+WITH attempts AS (
+  SELECT DISTINCT response_id, crawl_id, area_id, included_type, query_rank,
+         coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS usable,
+         body
+  FROM search_responses),
+scored AS (
+  SELECT *, coalesce(len(list_filter(json_extract_string(CASE WHEN usable THEN body END, '$.places[*].id'),
+                                     lambda i: i IS NOT NULL AND i <> '')), 0) AS hits
+  FROM attempts),
+per_request AS (
+  SELECT crawl_id, area_id, included_type, query_rank, count(*) FILTER (WHERE NOT usable) AS failed,
+         max(CAST(usable AS INTEGER)) AS ok, sum(hits) AS hits
+  FROM scored GROUP BY ALL)
+SELECT crawl_id, area_id, included_type, count(*) AS requests, CAST(sum(failed) AS BIGINT) AS failed_attempts,
+       CAST(sum(ok) AS BIGINT) AS usable_requests, CAST(sum(hits) AS BIGINT) AS hits
+FROM per_request GROUP BY ALL
+"""

@@ -47,6 +47,8 @@ REFERENCE = {
     "state_consistency_check": cdc.STATE_CONSISTENCY_CHECK_SQL,
     "rating_history": cdc.RATING_HISTORY_SQL,
     "change_field_diffs": cdc.CHANGE_FIELD_DIFFS_SQL,
+    "place_appearances": ingest.PLACE_APPEARANCES_SQL,
+    "search_outcomes": ingest.SEARCH_OUTCOMES_SQL,
 }
 
 

@@ -2,9 +2,9 @@
 returns a DataFrame; writers put their tables in a new folder under the
 session's shared checkpoint folder.
 
-The dated parameters below are the reporting instants of the published store:
-the mart as published after the last applied crawl, and the media base used by
-the display cards.
+The parameters below are the reporting instants of the marts (the published
+one, after one weekly run, after catching up) and the media base of the
+display cards.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from dinerank.config import LISTING_COLUMNS
@@ -25,6 +24,10 @@ from dinerank.sources.tables import read_table
 
 # Reporting instant of the published mart (after the last applied crawl).
 PUBLISHED_AS_OF = dt.datetime(2026, 1, 2, 12, 0)
+# Reporting instants of the marts published by the weekly run of the oldest
+# landed crawl and by the catch-up over every landed crawl.
+REFRESH_AS_OF = dt.datetime(2026, 1, 5, 12, 0)
+CATCH_UP_AS_OF = dt.datetime(2026, 3, 25, 12, 0)
 # Media service base for photo links; never carries a key.
 MEDIA_BASE = "https://media.invalid/v1"
 # Example filter values of the ranked lists.
@@ -276,12 +279,6 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- store-writing runs
 
-# Reporting instants of the marts published by the weekly run of the oldest
-# landed crawl and by the catch-up over every landed crawl.
-REFRESH_AS_OF = dt.datetime(2026, 1, 5, 12, 0)
-CATCH_UP_AS_OF = dt.datetime(2026, 3, 25, 12, 0)
-
-
 def open_store(spark: SparkSession, folder: str, label: str) -> Store:
     """A new store over the tables of ``folder``, written under the shared folder."""
     return Store(spark, folder, new_run_folder(spark, label))

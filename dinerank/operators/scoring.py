@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from dinerank.config import DEFAULT_SCORES, ScoreConfig
 from dinerank.functions.exact import round_half_away, thousandths
-from dinerank.operators.staging import STAGED_COLUMNS
+from dinerank.operators.staging import (
+    STAGED_COLUMNS,
+    STAGED_EVENTS_SQL,
+    STAGED_RESTAURANTS_SQL,
+    stage_change_events,
+    stage_restaurants,
+)
 
 MART_COLUMNS = (
     "place_id",
@@ -226,8 +232,6 @@ def build_restaurant_scores(
     config: ScoreConfig = DEFAULT_SCORES,
 ) -> DataFrame:
     """The 24-column mart, one row per rated place of the current-state table."""
-    from dinerank.operators.staging import stage_change_events, stage_restaurants
-
     staged = stage_restaurants(current)
     features = log_features(stage_change_events(log), as_of, config)
     return score_places(staged, features, as_of, config)
@@ -237,8 +241,6 @@ def build_restaurant_scores(
 # ``{as_of}`` is a timestamp literal such as '2026-01-02 12:00:00'. Means are
 # compared exactly through integer sums of thousandths of a star.
 
-from dinerank.operators.staging import STAGED_EVENTS_SQL, STAGED_RESTAURANTS_SQL  # noqa: E402
-
 BASELINE_SUMS_SQL = """
 sums AS (
   SELECT neighborhood, count(*) AS n_places, count(review_count) AS n_counted,

@@ -17,7 +17,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dinerank import schemas
@@ -28,16 +27,18 @@ from dinerank.plans.store import Store
 def landed(store: Store) -> DataFrame | None:
     """Every response recorded by earlier batches, or None before the first one."""
     try:
-        return store.spark.read.schema(schemas.SEARCH_RESPONSES).parquet(store.path("landed"))
+        rows = store.spark.read.parquet(store.path("landed"))
     except AnalysisException:
         return None
+    return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schemas.SEARCH_RESPONSES.fields])
 
 
 def apply_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Record one micro-batch and bring the store up to date with everything landed."""
     before = landed(store)
     fresh = batch if before is None else batch.join(before.select("response_id"), "response_id", "left_anti")
-    batch.write.mode("overwrite").parquet(store.path("landed", f"batch={batch_id}"))
+    # Partitioned by crawl so that re-reading one crawl's rows prunes to its files.
+    batch.write.mode("overwrite").partitionBy("crawl_id").parquet(store.path("landed", f"batch={batch_id}"))
     touched = [int(r[0]) for r in fresh.select("crawl_id").distinct().collect()]
     responses = landed(store)
     head = store.head()

@@ -23,6 +23,7 @@ def round_half_away(numerator: Column, denominator: Column, scale_hundredths: bo
     Both inputs are longs; the result is a double equal to the correctly
     rounded two-decimal value.
     """
+    numerator, denominator = numerator.cast("long"), denominator.cast("long")
     num = numerator * F.lit(100) if scale_hundredths else numerator
     twice = F.abs(num) * F.lit(2) + F.abs(denominator)
     width = F.abs(denominator) * F.lit(2)

@@ -8,6 +8,8 @@ its lineage at the store and a lost executor only re-runs the current step.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -72,21 +74,44 @@ def photo_rows(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def upsert_listing(store: Store, head: Head, snapshot: DataFrame, crawl_id: int) -> None:
-    """Write the current-state and photo tables as they stand after this crawl."""
+def listing_writes(store: Store, head: Head, snapshot: DataFrame, crawl_id: int) -> list[Callable[[], None]]:
+    """The writes of the current-state and photo tables as they stand after this crawl."""
     current = keyed_upsert(store.table("restaurant_current", head), snapshot.select(*LISTING_COLUMNS))
     photos = keyed_upsert(store.table("place_photos", head), photo_rows(snapshot))
-    store.write_version("restaurant_current", crawl_id, current)
-    store.write_version("place_photos", crawl_id, photos)
+    return [
+        lambda: store.write_version("restaurant_current", crawl_id, current),
+        lambda: store.write_version("place_photos", crawl_id, photos),
+    ]
 
 
-def capture_changes(store: Store, head: Head, snapshot: DataFrame, run_times: DataFrame, crawl_id: int) -> None:
-    """Write this crawl's change events (its own log partition) and the advanced change state."""
+def change_writes(
+    store: Store, head: Head, snapshot: DataFrame, run_times: DataFrame, crawl_id: int
+) -> list[Callable[[], None]]:
+    """The writes of this crawl's change events (its own log partition) and the advanced change state."""
     state_before = store.table("change_state", head)
     events = cdc.detect_changes(snapshot, state_before, run_times)
     state = keyed_upsert(state_before, cdc.state_rows(snapshot, run_times))
-    store.write_partition("change_log", crawl_id, events.select(*cdc.LOG_COLUMNS))
-    store.write_version("change_state", crawl_id, state)
+    return [
+        lambda: store.write_partition("change_log", crawl_id, events.select(*cdc.LOG_COLUMNS)),
+        lambda: store.write_version("change_state", crawl_id, state),
+    ]
+
+
+def run_together(writes: list[Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all; the first error is raised."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
+def upsert_listing(store: Store, head: Head, snapshot: DataFrame, crawl_id: int) -> None:
+    """Write the current-state and photo tables as they stand after this crawl."""
+    run_together(listing_writes(store, head, snapshot, crawl_id))
+
+
+def capture_changes(store: Store, head: Head, snapshot: DataFrame, run_times: DataFrame, crawl_id: int) -> None:
+    """Write this crawl's change events (its own log partition) and the advanced change state."""
+    run_together(change_writes(store, head, snapshot, run_times, crawl_id))
 
 
 def apply_crawl(
@@ -106,8 +131,9 @@ def apply_crawl(
     if not ingested:
         ingest_crawls(store, responses, [crawl_id])
     snapshot, run_times = crawl_inputs(store, crawl_id)
-    upsert_listing(store, head, snapshot, crawl_id)
-    capture_changes(store, head, snapshot, run_times, crawl_id)
+    # The four table writes depend only on the previous commit and this crawl's
+    # snapshot, so they run as concurrent jobs.
+    run_together(listing_writes(store, head, snapshot, crawl_id) + change_writes(store, head, snapshot, run_times, crawl_id))
     # Events and state become visible together, with this one small write.
     return store.commit(head, [*head.crawls, crawl_id])
 

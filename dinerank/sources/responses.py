@@ -15,8 +15,13 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
     bodies); a few large files or row groups, which Spark cannot split, would
     otherwise be parsed by a handful of tasks.
     """
-    slots = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= slots:
+    try:
+        slots = responses.sparkSession.sparkContext.defaultParallelism
+        splits = responses.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return responses
+    if splits >= slots:
         return responses
     return responses.repartition(slots)
 

@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="dinerank", description="Run one dinerank job over a table folder.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new folder; an existing one is refused)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"dinerank-{args.job}", master=args.master)
     result = found[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

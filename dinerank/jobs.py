@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinerank import schemas
 from dinerank.config import LISTING_COLUMNS
 from dinerank.operators import cdc, history, ingest, quality, reports, scoring, serving, staging
 from dinerank.plans import refresh
@@ -290,22 +291,22 @@ def ingest_latest_crawl(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.ingest_crawl(store, responses, newest_landed_crawl(responses)).select("crawl_id", *LISTING_COLUMNS)
 
 
-def upsert_current_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+def _merged_listing(spark: SparkSession, folder: str, label: str, name: str) -> DataFrame:
+    """Merge the oldest landed crawl into one listing table and return the written table."""
     responses = read_table(spark, folder, "search_responses")
-    store = open_store(spark, folder, "upsert-current")
+    store = open_store(spark, folder, label)
     crawl = oldest_landed_crawl(responses)
-    head = store.head()
-    refresh.upsert_listing(store, head, refresh.ingest_crawl(store, responses, crawl), crawl)
-    return store.table("restaurant_current", Head(head.gen, [crawl]))
+    snapshot = refresh.ingest_crawl(store, responses, crawl)
+    merged = refresh.listing_tables(store, store.head(), snapshot)[name]
+    return store.read(store.write_version(name, crawl, merged), schemas.TABLES[name])
+
+
+def upsert_current_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    return _merged_listing(spark, folder, "upsert-current", "restaurant_current")
 
 
 def upsert_place_photos(spark: SparkSession, folder: str) -> DataFrame:
-    responses = read_table(spark, folder, "search_responses")
-    store = open_store(spark, folder, "upsert-photos")
-    crawl = oldest_landed_crawl(responses)
-    head = store.head()
-    refresh.upsert_listing(store, head, refresh.ingest_crawl(store, responses, crawl), crawl)
-    return store.table("place_photos", Head(head.gen, [crawl]))
+    return _merged_listing(spark, folder, "upsert-photos", "place_photos")
 
 
 def append_change_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,10 +314,10 @@ def append_change_events(spark: SparkSession, folder: str) -> DataFrame:
     store = open_store(spark, folder, "append-events")
     crawl = oldest_landed_crawl(responses)
     head = store.head()
-    refresh.ingest_crawls(store, responses, [crawl])
-    snapshot, run_times = refresh.crawl_inputs(store, crawl)
-    refresh.capture_changes(store, head, snapshot, run_times, crawl)
-    return store.change_log(Head(head.gen, [crawl]))
+    snapshot, run_times = refresh.crawl_inputs(store, refresh.ingest_crawls(store, responses, [crawl]), crawl)
+    events, _ = refresh.change_tables(store, head, snapshot, run_times)
+    log_dir = store.write_events(crawl, events)
+    return store.change_log(Head(head.gen, [crawl], {crawl: log_dir}))
 
 
 def apply_change_capture(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,7 +382,7 @@ def export_recommendations_json(spark: SparkSession, folder: str) -> DataFrame:
     """The best-overall list as JSON lines, written to a new folder and returned."""
     records = serving.to_json_records(recommendations(spark, folder))
     target = new_run_folder(spark, "export")
-    records.select("json").write.mode("overwrite").text(target)
+    records.select("json").write.text(target)
     return records
 
 

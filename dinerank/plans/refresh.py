@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from dinerank.config import DEFAULT_SCORES, LISTING_COLUMNS, ScoreConfig
 from dinerank.operators import cdc, ingest, quality, scoring, staging
 from dinerank.operators.upsert import keyed_upsert
-from dinerank.plans.store import Head, Store
+from dinerank.plans.store import Head, Ingested, Store, ingest_folder
 from dinerank.schemas import RESTAURANT_CURRENT
 from dinerank.sources.responses import spread_for_parsing
 
 RUN_TIMES = "run_ts timestamp_ntz"
+ERROR_ROWS = "response_id bigint, query_rank bigint, neighborhood string, status int, landed_at timestamp_ntz, reason string"
 
 SNAPSHOT_VALUES = [c for c in LISTING_COLUMNS]
 
@@ -32,39 +33,38 @@ def landed_crawls(responses: DataFrame) -> list[int]:
     return [int(r[0]) for r in responses.select("crawl_id").distinct().orderBy("crawl_id").collect()]
 
 
-def ingest_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> None:
+def ingest_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> Ingested:
     """Parse the given crawls' responses once and write, per crawl, its snapshot,
-    its error rows and its run time.
-
-    Each output is partitioned by crawl with a dynamic overwrite, so a retry
-    replaces only the partitions of the crawls it ingests.
-    """
-    if not crawls:
-        return
+    its error rows and its run time, partitioned by crawl in a new folder."""
+    done = ingest_folder(store)
     wanted = responses.filter(F.col("crawl_id").isin(*crawls))
     parsed = ingest.parse_responses(spread_for_parsing(wanted)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_partitions("errors", ingest.failed_from_parsed(parsed))
+        ingest.failed_from_parsed(parsed).write.partitionBy("crawl_id").parquet(done.part_root("errors"))
         snapshots = ingest.first_sightings(ingest.listing_from_parsed(parsed))
-        store.write_partitions("snapshots", snapshots.select("crawl_id", *SNAPSHOT_VALUES))
+        snapshots.select("crawl_id", *SNAPSHOT_VALUES).write.partitionBy("crawl_id").parquet(done.part_root("snapshots"))
     finally:
         parsed.unpersist()
-    store.write_partitions("run_times", ingest.crawl_run_times(wanted))
+    ingest.crawl_run_times(wanted).write.partitionBy("crawl_id").parquet(done.part_root("run_times"))
+    return done
 
 
-def crawl_inputs(store: Store, crawl_id: int) -> tuple[DataFrame, DataFrame]:
+def crawl_inputs(store: Store, done: Ingested, crawl_id: int) -> tuple[DataFrame, DataFrame]:
     """One ingested crawl's snapshot and run time, read back from the store."""
-    snapshot = store.partition("snapshots", crawl_id, RESTAURANT_CURRENT).withColumn(
-        "crawl_id", F.lit(crawl_id).cast("int")
-    )
-    run_times = store.partition("run_times", crawl_id, RUN_TIMES).withColumn("crawl_id", F.lit(crawl_id).cast("int"))
+    crawl = F.lit(crawl_id).cast("int")
+    snapshot = store.read(done.part("snapshots", crawl_id), RESTAURANT_CURRENT).withColumn("crawl_id", crawl)
+    run_times = store.read(done.part("run_times", crawl_id), RUN_TIMES).withColumn("crawl_id", crawl)
     return snapshot, run_times
 
 
+def crawl_errors(store: Store, done: Ingested, crawl_id: int) -> DataFrame:
+    """One ingested crawl's failed attempts (the error table rows)."""
+    return store.read(done.part("errors", crawl_id), ERROR_ROWS).withColumn("crawl_id", F.lit(crawl_id).cast("int"))
+
+
 def ingest_crawl(store: Store, responses: DataFrame, crawl_id: int) -> DataFrame:
     """Ingest one crawl and return its snapshot read back."""
-    ingest_crawls(store, responses, [crawl_id])
-    return crawl_inputs(store, crawl_id)[0]
+    return crawl_inputs(store, ingest_crawls(store, responses, [crawl_id]), crawl_id)[0]
 
 
 def photo_rows(snapshot: DataFrame) -> DataFrame:
@@ -74,76 +74,72 @@ def photo_rows(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def listing_writes(store: Store, head: Head, snapshot: DataFrame, crawl_id: int) -> list[Callable[[], None]]:
-    """The writes of the current-state and photo tables as they stand after this crawl."""
-    current = keyed_upsert(store.table("restaurant_current", head), snapshot.select(*LISTING_COLUMNS))
-    photos = keyed_upsert(store.table("place_photos", head), photo_rows(snapshot))
-    return [
-        lambda: store.write_version("restaurant_current", crawl_id, current),
-        lambda: store.write_version("place_photos", crawl_id, photos),
-    ]
+def listing_tables(store: Store, head: Head, snapshot: DataFrame) -> dict[str, DataFrame]:
+    """The current-state and photo tables as they stand after this crawl."""
+    return {
+        "restaurant_current": keyed_upsert(store.table("restaurant_current", head), snapshot.select(*LISTING_COLUMNS)),
+        "place_photos": keyed_upsert(store.table("place_photos", head), photo_rows(snapshot)),
+    }
 
 
-def change_writes(
-    store: Store, head: Head, snapshot: DataFrame, run_times: DataFrame, crawl_id: int
-) -> list[Callable[[], None]]:
-    """The writes of this crawl's change events (its own log partition) and the advanced change state."""
+def change_tables(store: Store, head: Head, snapshot: DataFrame, run_times: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """This crawl's change events and the change state advanced by it."""
     state_before = store.table("change_state", head)
-    events = cdc.detect_changes(snapshot, state_before, run_times)
+    events = cdc.detect_changes(snapshot, state_before, run_times).select(*cdc.LOG_COLUMNS)
     state = keyed_upsert(state_before, cdc.state_rows(snapshot, run_times))
-    return [
-        lambda: store.write_partition("change_log", crawl_id, events.select(*cdc.LOG_COLUMNS)),
-        lambda: store.write_version("change_state", crawl_id, state),
-    ]
-
-
-def run_together(writes: list[Callable[[], None]]) -> None:
-    """Run independent writes as concurrent Spark jobs and wait for all; the first error is raised."""
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for future in [pool.submit(w) for w in writes]:
-            future.result()
-
+    return events, state
 
-def upsert_listing(store: Store, head: Head, snapshot: DataFrame, crawl_id: int) -> None:
-    """Write the current-state and photo tables as they stand after this crawl."""
-    run_together(listing_writes(store, head, snapshot, crawl_id))
 
+def run_together(writes: dict[str, Callable[[], str]]) -> dict[str, str]:
+    """Run independent writes as concurrent Spark jobs; returns each write's folder.
 
-def capture_changes(store: Store, head: Head, snapshot: DataFrame, run_times: DataFrame, crawl_id: int) -> None:
-    """Write this crawl's change events (its own log partition) and the advanced change state."""
-    run_together(change_writes(store, head, snapshot, run_times, crawl_id))
+    The first error is raised, after every write has ended.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {name: pool.submit(w) for name, w in writes.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def apply_crawl(
-    store: Store, responses: DataFrame, crawl_id: int, head: Head | None = None, ingested: bool = False
+    store: Store, responses: DataFrame, crawl_id: int, head: Head | None = None, done: Ingested | None = None
 ) -> Head:
     """Apply one crawl on top of ``head`` and commit it; a crawl already listed is skipped.
 
     Crawls are applied in ascending order: a crawl older than the last applied
-    one must go through :func:`reapply_from`. With ``ingested`` the crawl's
-    snapshot and run time were already written by :func:`ingest_crawls`.
+    one must go through :func:`reapply_from`. ``done`` is an ingest pass that
+    already covers the crawl.
     """
     head = head or store.head()
     if crawl_id in head.crawls:
         return head
     if head.last is not None and crawl_id < head.last:
         raise ValueError(f"crawl {crawl_id} is older than the last applied crawl {head.last}")
-    if not ingested:
-        ingest_crawls(store, responses, [crawl_id])
-    snapshot, run_times = crawl_inputs(store, crawl_id)
-    # The four table writes depend only on the previous commit and this crawl's
+    done = done or ingest_crawls(store, responses, [crawl_id])
+    snapshot, run_times = crawl_inputs(store, done, crawl_id)
+    listing = listing_tables(store, head, snapshot)
+    events, state = change_tables(store, head, snapshot, run_times)
+    # The four writes depend only on the previous commit and this crawl's
     # snapshot, so they run as concurrent jobs.
-    run_together(listing_writes(store, head, snapshot, crawl_id) + change_writes(store, head, snapshot, run_times, crawl_id))
+    written = run_together(
+        {
+            "restaurant_current": lambda: store.write_version("restaurant_current", crawl_id, listing["restaurant_current"]),
+            "place_photos": lambda: store.write_version("place_photos", crawl_id, listing["place_photos"]),
+            "change_state": lambda: store.write_version("change_state", crawl_id, state),
+            "change_log": lambda: store.write_events(crawl_id, events),
+        }
+    )
+    log_dir = written.pop("change_log")
     # Events and state become visible together, with this one small write.
-    return store.commit(head, [*head.crawls, crawl_id])
+    return store.commit(head, crawl_id, log_dir, written)
 
 
 def apply_in_order(store: Store, responses: DataFrame, crawls: list[int], head: Head) -> Head:
     """Ingest the crawls in one pass, then apply them one by one in ascending order."""
-    crawls = sorted(crawls)
-    ingest_crawls(store, responses, crawls)
-    for c in crawls:
-        head = apply_crawl(store, responses, c, head, ingested=True)
+    if not crawls:
+        return head
+    done = ingest_crawls(store, responses, crawls)
+    for c in sorted(crawls):
+        head = apply_crawl(store, responses, c, head, done)
     return head
 
 
@@ -152,10 +148,7 @@ def reapply_from(store: Store, responses: DataFrame, crawl_id: int) -> Head:
 
     Used when rows of an already applied crawl land late.
     """
-    head = store.head()
-    kept = [c for c in head.crawls if c < crawl_id]
-    if kept != head.crawls:
-        head = store.commit(head, kept)
+    head = store.rollback(store.head(), crawl_id)
     return apply_in_order(store, responses, landed_crawls(responses.filter(F.col("crawl_id") >= F.lit(crawl_id))), head)
 
 

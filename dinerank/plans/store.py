@@ -1,30 +1,32 @@
 """The store that weekly runs read and advance.
 
 Parquet has no MERGE and a table cannot be overwritten while it is read, so
-every applied crawl writes new versions next to the old ones:
-
-    <root>/restaurant_current/after=<crawl>/   full table after that crawl
-    <root>/place_photos/after=<crawl>/
-    <root>/change_state/after=<crawl>/
-    <root>/change_log/crawl_id=<crawl>/        that crawl's events only
-    <root>/errors/crawl_id=<crawl>/            that crawl's failed attempts
-    <root>/snapshots/crawl_id=<crawl>/         that crawl's snapshot
-    <root>/commits/gen=<n>/                    list of applied crawls
-
-A crawl becomes visible only when a new commit listing it is written, after
-all its tables. A run stopped before that leaves nothing visible, and the retry
-overwrites its own unlisted output, so no event is lost or logged twice.
-Readers start from the base folder (the store the earlier weekly runs left)
-and add what the newest commit lists.
+every write goes to a new folder of its own and nothing is ever overwritten
+or deleted:
+
+    <root>/restaurant_current/after=<crawl>-<token>/   full table after that crawl
+    <root>/place_photos/after=<crawl>-<token>/
+    <root>/change_state/after=<crawl>-<token>/
+    <root>/change_log/crawl_id=<crawl>/attempt=<token>/ that crawl's events only
+    <root>/ingest/<token>/{snapshots,errors,run_times}/crawl_id=<crawl>/
+    <root>/commits/record-<n>-<token>/                   one commit record
+
+A commit record lists the applied crawls, the change-log folder of each and
+the folder of each current table. A crawl becomes visible only when a record
+listing it is written, after all its tables; a run stopped before that leaves
+folders no record points to, and its retry writes new ones. So no event is lost
+or logged twice, and a retried crawl "replaces" its output by pointing the next
+record at the new folders. Readers start from the base folder (the store the
+earlier weekly runs left) and add what the newest record lists.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -32,23 +34,36 @@ from dinerank import schemas
 from dinerank.sources.tables import read_table
 
 VERSIONED = ("restaurant_current", "place_photos", "change_state")
+
 _COMMIT_SCHEMA = T.StructType(
-    [T.StructField("crawls", T.ArrayType(T.IntegerType())), T.StructField("committed_at", T.TimestampType())]
+    [
+        T.StructField("gen", T.IntegerType()),
+        T.StructField("crawls", T.ArrayType(T.IntegerType())),
+        T.StructField("logs", T.MapType(T.IntegerType(), T.StringType())),
+        T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+    ]
 )
 
 
 @dataclass
 class Head:
-    """The newest commit: its generation number and the crawls it lists, ascending."""
+    """A commit: its generation, the crawls it lists (ascending), the change-log
+    folder of each crawl and the folder of each current table."""
 
     gen: int = -1
     crawls: list[int] = field(default_factory=list)
+    logs: dict[int, str] = field(default_factory=dict)
+    tables: dict[str, str] = field(default_factory=dict)
 
     @property
     def last(self) -> int | None:
         return self.crawls[-1] if self.crawls else None
 
 
+def token() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 class Store:
     """Versioned tables over a read-only base folder."""
 
@@ -62,69 +77,104 @@ class Store:
 
     # ------------------------------------------------------------ commits
 
-    def head(self) -> Head:
-        """The newest commit; an empty head before any crawl was applied."""
+    def commits(self) -> list[Head]:
+        """Every commit record, oldest first (one small row per applied crawl)."""
         try:
-            commits = self.spark.read.parquet(self.path("commits"))
+            records = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+            rows = records.parquet(self.path("commits")).collect()
         except AnalysisException:
-            return Head()
-        newest = commits.orderBy(F.col("gen").desc()).select("gen", "crawls").limit(1).collect()
-        if not newest:
-            return Head()
-        return Head(int(newest[0]["gen"]), sorted(int(c) for c in newest[0]["crawls"]))
-
-    def commit(self, head: Head, crawls: list[int]) -> Head:
-        """Make ``crawls`` the applied set with one small new commit file."""
-        gen = head.gen + 1
-        row = self.spark.createDataFrame([(sorted(crawls),)], "crawls array<int>").withColumn(
-            "committed_at", F.current_timestamp()
+            return []
+        heads = [
+            Head(int(r["gen"]), sorted(int(c) for c in r["crawls"]), dict(r["logs"] or {}), dict(r["tables"] or {}))
+            for r in rows
+        ]
+        return sorted(heads, key=lambda h: h.gen)
+
+    def head(self) -> Head:
+        """The newest commit; an empty head before any crawl was applied."""
+        found = self.commits()
+        return found[-1] if found else Head()
+
+    def _record(self, head: Head) -> Head:
+        row = self.spark.createDataFrame([(head.gen, head.crawls, head.logs, head.tables)], _COMMIT_SCHEMA)
+        row.coalesce(1).write.parquet(self.path("commits", f"record-{head.gen}-{token()}"))
+        return head
+
+    def commit(self, head: Head, crawl_id: int, log_dir: str, tables: dict[str, str]) -> Head:
+        """Make ``crawl_id`` applied on top of ``head`` with one small new record."""
+        return self._record(
+            Head(head.gen + 1, [*head.crawls, crawl_id], {**head.logs, crawl_id: log_dir}, {**head.tables, **tables})
         )
-        row.coalesce(1).write.mode("overwrite").parquet(self.path("commits", f"gen={gen}"))
-        return Head(gen, sorted(crawls))
+
+    def rollback(self, head: Head, keep_below: int) -> Head:
+        """A new record equal to the last one that listed only crawls below ``keep_below``."""
+        kept = [c for c in head.crawls if c < keep_below]
+        if kept == head.crawls:
+            return head
+        earlier = [h for h in self.commits() if h.crawls == kept]
+        target = earlier[-1] if earlier else Head()
+        return self._record(Head(head.gen + 1, target.crawls, target.logs, target.tables))
 
     # ------------------------------------------------------------ reads
 
     def table(self, name: str, head: Head | None = None) -> DataFrame:
         """A versioned table as the commit ``head`` (default: newest) left it."""
         head = head or self.head()
-        if head.last is None:
+        if name not in head.tables:
             return read_table(self.spark, self.base, name)
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name, f"after={head.last}"))
+        return self.read(head.tables[name], schemas.TABLES[name])
 
     def change_log(self, head: Head | None = None) -> DataFrame:
         """The base log plus the events of every crawl the commit lists."""
         head = head or self.head()
         log = read_table(self.spark, self.base, "change_log")
-        if head.crawls:
-            paths = [self.path("change_log", f"crawl_id={c}") for c in head.crawls]
-            added = self.spark.read.schema(schemas.CHANGE_LOG).option("basePath", self.path("change_log")).parquet(*paths)
-            log = log.unionByName(added.select(*schemas.CHANGE_LOG.fieldNames()))
+        dirs = [head.logs[c] for c in head.crawls]
+        if dirs:
+            log = log.unionByName(self.read_many(dirs, schemas.CHANGE_LOG))
         return log
 
-    def partition(self, name: str, crawl_id: int, schema: T.StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name, f"crawl_id={crawl_id}"))
+    def read(self, path: str, schema: T.StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def read_many(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     # ------------------------------------------------------------ writes
 
-    def write_version(self, name: str, crawl_id: int, df: DataFrame) -> None:
-        """Write the table as it stands after ``crawl_id`` (replacing an unlisted earlier try)."""
-        df.write.mode("overwrite").parquet(self.path(name, f"after={crawl_id}"))
-
-    def write_partition(self, name: str, crawl_id: int, df: DataFrame) -> None:
-        """Write one crawl's rows of an append-only table; a retry replaces only this crawl."""
-        df.write.mode("overwrite").parquet(self.path(name, f"crawl_id={crawl_id}"))
-
-    def write_partitions(self, name: str, df: DataFrame) -> None:
-        """Write rows of several crawls at once; only the crawls present are replaced."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("crawl_id")
-            .parquet(self.path(name))
-        )
+    def write_new(self, folder: str, df: DataFrame, partition_by: str | None = None) -> str:
+        """Write ``df`` into a new folder named ``folder`` plus a unique token; returns its path."""
+        target = self.path(f"{folder}-{token()}")
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(target)
+        return target
+
+    def write_version(self, name: str, crawl_id: int, df: DataFrame) -> str:
+        """Write the table as it stands after ``crawl_id``; returns the new folder."""
+        return self.write_new(os.path.join(name, f"after={crawl_id}"), df)
+
+    def write_events(self, crawl_id: int, df: DataFrame) -> str:
+        """Write one crawl's change events into a new folder of its log partition."""
+        return self.write_new(os.path.join("change_log", f"crawl_id={crawl_id}", "attempt"), df)
 
     def write_output(self, name: str, label: str, df: DataFrame) -> DataFrame:
         """Write a derived table (mart, report) for one state and return it read back."""
-        target = self.path(name, label)
-        df.write.mode("overwrite").parquet(target)
+        target = self.write_new(os.path.join(name, label), df)
         return self.spark.read.schema(df.schema).parquet(target)
+
+
+@dataclass
+class Ingested:
+    """Where one ingest pass wrote its per-crawl snapshots, error rows and run times."""
+
+    folder: str
+
+    def part_root(self, name: str) -> str:
+        return os.path.join(self.folder, name)
+
+    def part(self, name: str, crawl_id: int) -> str:
+        return os.path.join(self.folder, name, f"crawl_id={crawl_id}")
+
+
+def ingest_folder(store: Store) -> Ingested:
+    return Ingested(store.path("ingest", token()))
+

@@ -15,10 +15,12 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinerank import schemas
 from dinerank.config import LISTING_COLUMNS
 from dinerank.operators import ingest
+from dinerank.plans.store import token
 from dinerank.sources.responses import spread_for_parsing
 
 
@@ -35,9 +37,11 @@ def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     parsed = ingest.parse_responses(spread_for_parsing(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sightings = ingest.first_sightings(ingest.listing_from_parsed(parsed), keep_order=True)
-        sightings.write.mode("overwrite").parquet(os.path.join(_candidates_path(out), f"batch={batch_id}"))
+        # Each attempt of a batch writes new folders; a retried batch repeats
+        # rows, which the final minimum and the error de-duplication absorb.
+        sightings.write.parquet(os.path.join(_candidates_path(out), f"batch={batch_id}-{token()}"))
         failed = ingest.failed_from_parsed(parsed)
-        failed.write.mode("overwrite").parquet(os.path.join(_errors_path(out), f"batch={batch_id}"))
+        failed.write.parquet(os.path.join(_errors_path(out), f"batch={batch_id}-{token()}"))
     finally:
         parsed.unpersist()
 
@@ -75,7 +79,9 @@ def ingest_responses_stream(
     """Run the stream over everything landed, then publish the snapshot and error tables."""
     query = start_ingest_stream(spark, landing, out, max_files_per_trigger)
     query.awaitTermination()
-    snapshots_path = os.path.join(out, "snapshots")
-    merged_snapshots(spark, out).write.mode("overwrite").partitionBy("crawl_id").parquet(snapshots_path)
-    merged_errors(spark, out).write.mode("overwrite").parquet(os.path.join(out, "errors"))
-    return spark.read.parquet(snapshots_path).select("crawl_id", *LISTING_COLUMNS)
+    stamp = token()
+    snapshots_path = os.path.join(out, f"snapshots-{stamp}")
+    merged_snapshots(spark, out).write.partitionBy("crawl_id").parquet(snapshots_path)
+    merged_errors(spark, out).write.parquet(os.path.join(out, f"errors-{stamp}"))
+    snapshots = spark.read.parquet(snapshots_path)
+    return snapshots.select(F.col("crawl_id").cast("int").alias("crawl_id"), *LISTING_COLUMNS)

@@ -17,6 +17,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dinerank import schemas
@@ -24,21 +25,26 @@ from dinerank.plans import refresh
 from dinerank.plans.store import Store
 
 
-def landed(store: Store) -> DataFrame | None:
-    """Every response recorded by earlier batches, or None before the first one."""
+def landed(store: Store, except_batch: int | None = None) -> DataFrame | None:
+    """Every response recorded so far (optionally leaving out one batch id), or None."""
     try:
         rows = store.spark.read.parquet(store.path("landed"))
     except AnalysisException:
         return None
+    if except_batch is not None:
+        rows = rows.filter(F.split(F.col("batch").cast("string"), "-").getItem(0) != F.lit(str(except_batch)))
     return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schemas.SEARCH_RESPONSES.fields])
 
 
 def apply_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Record one micro-batch and bring the store up to date with everything landed."""
-    before = landed(store)
+    # Rows of other batches: a retried batch compares against everything but
+    # its own earlier attempt, so it still re-applies what that attempt missed.
+    before = landed(store, except_batch=batch_id)
     fresh = batch if before is None else batch.join(before.select("response_id"), "response_id", "left_anti")
-    # Partitioned by crawl so that re-reading one crawl's rows prunes to its files.
-    batch.write.mode("overwrite").partitionBy("crawl_id").parquet(store.path("landed", f"batch={batch_id}"))
+    # Partitioned by crawl so that re-reading one crawl's rows prunes to its
+    # files; a retry writes a second copy of the same rows, which every reader ignores.
+    store.write_new(f"landed/batch={batch_id}", batch, partition_by="crawl_id")
     touched = [int(r[0]) for r in fresh.select("crawl_id").distinct().collect()]
     responses = landed(store)
     head = store.head()

@@ -66,10 +66,13 @@ def test_stop_before_commit_then_retry(spark, small):
     crawl = refresh.landed_crawls(responses)[0]
     head = store.head()
     # A run that wrote its tables but stopped before the commit record.
-    snapshot = refresh.ingest_crawl(store, responses, crawl)
-    run_times = ingest.crawl_run_times(responses.filter(F.col("crawl_id") == crawl))
-    refresh.upsert_listing(store, head, snapshot, crawl)
-    refresh.capture_changes(store, head, snapshot, run_times, crawl)
+    snapshot, run_times = refresh.crawl_inputs(store, refresh.ingest_crawls(store, responses, [crawl]), crawl)
+    listing = refresh.listing_tables(store, head, snapshot)
+    events, state = refresh.change_tables(store, head, snapshot, run_times)
+    for name, df in listing.items():
+        store.write_version(name, crawl, df)
+    store.write_version("change_state", crawl, state)
+    store.write_events(crawl, events)
     assert store.head().crawls == []
     assert _rows(store.change_log()) == _rows(read_table(spark, small, "change_log"))
     # The retry overwrites the unlisted output and commits once.

@@ -52,14 +52,16 @@ def ingest_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> Inge
 def crawl_inputs(store: Store, done: Ingested, crawl_id: int) -> tuple[DataFrame, DataFrame]:
     """One ingested crawl's snapshot and run time, read back from the store."""
     crawl = F.lit(crawl_id).cast("int")
-    snapshot = store.read(done.part("snapshots", crawl_id), RESTAURANT_CURRENT).withColumn("crawl_id", crawl)
-    run_times = store.read(done.part("run_times", crawl_id), RUN_TIMES).withColumn("crawl_id", crawl)
+    snapshot = store.read_or_empty(done.part("snapshots", crawl_id), RESTAURANT_CURRENT).withColumn("crawl_id", crawl)
+    run_times = store.read_or_empty(done.part("run_times", crawl_id), RUN_TIMES).withColumn("crawl_id", crawl)
     return snapshot, run_times
 
 
 def crawl_errors(store: Store, done: Ingested, crawl_id: int) -> DataFrame:
     """One ingested crawl's failed attempts (the error table rows)."""
-    return store.read(done.part("errors", crawl_id), ERROR_ROWS).withColumn("crawl_id", F.lit(crawl_id).cast("int"))
+    return store.read_or_empty(done.part("errors", crawl_id), ERROR_ROWS).withColumn(
+        "crawl_id", F.lit(crawl_id).cast("int")
+    )
 
 
 def ingest_crawl(store: Store, responses: DataFrame, crawl_id: int) -> DataFrame:
@@ -130,26 +132,38 @@ def apply_crawl(
     )
     log_dir = written.pop("change_log")
     # Events and state become visible together, with this one small write.
-    return store.commit(head, crawl_id, log_dir, written)
+    return store.commit(head, crawl_id, log_dir, written, done.folder)
+
 
+def apply_in_order(
+    store: Store, responses: DataFrame, crawls: list[int], head: Head, reuse: dict[int, str] | None = None
+) -> Head:
+    """Ingest the crawls in one pass, then apply them one by one in ascending order.
 
-def apply_in_order(store: Store, responses: DataFrame, crawls: list[int], head: Head) -> Head:
-    """Ingest the crawls in one pass, then apply them one by one in ascending order."""
+    ``reuse`` maps crawls whose landed rows are unchanged to the ingest pass
+    that already parsed them; only the other crawls are parsed again.
+    """
     if not crawls:
         return head
-    done = ingest_crawls(store, responses, crawls)
+    reuse = reuse or {}
+    fresh = [c for c in crawls if c not in reuse]
+    done = ingest_crawls(store, responses, fresh) if fresh else None
     for c in sorted(crawls):
-        head = apply_crawl(store, responses, c, head, done)
+        head = apply_crawl(store, responses, c, head, Ingested(reuse[c]) if c in reuse else done)
     return head
 
 
-def reapply_from(store: Store, responses: DataFrame, crawl_id: int) -> Head:
+def reapply_from(store: Store, responses: DataFrame, crawl_id: int, changed: set[int] | None = None) -> Head:
     """Roll the store back to before ``crawl_id`` and apply every landed crawl from it on.
 
-    Used when rows of an already applied crawl land late.
+    Used when rows of an already applied crawl land late. With ``changed`` (the
+    crawls that received new rows) the other crawls reuse their earlier parse.
     """
-    head = store.rollback(store.head(), crawl_id)
-    return apply_in_order(store, responses, landed_crawls(responses.filter(F.col("crawl_id") >= F.lit(crawl_id))), head)
+    before = store.head()
+    head = store.rollback(before, crawl_id)
+    crawls = landed_crawls(responses.filter(F.col("crawl_id") >= F.lit(crawl_id)))
+    reuse = {} if changed is None else {c: before.inputs[c] for c in crawls if c not in changed and c in before.inputs}
+    return apply_in_order(store, responses, crawls, head, reuse)
 
 
 def publish(store: Store, head: Head, as_of: dt.datetime, config: ScoreConfig = DEFAULT_SCORES) -> DataFrame:

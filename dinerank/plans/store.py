@@ -41,6 +41,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("crawls", T.ArrayType(T.IntegerType())),
         T.StructField("logs", T.MapType(T.IntegerType(), T.StringType())),
         T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("inputs", T.MapType(T.IntegerType(), T.StringType())),
     ]
 )
 
@@ -48,12 +49,14 @@ _COMMIT_SCHEMA = T.StructType(
 @dataclass
 class Head:
     """A commit: its generation, the crawls it lists (ascending), the change-log
-    folder of each crawl and the folder of each current table."""
+    folder of each crawl, the folder of each current table and the ingest pass
+    each crawl was applied from."""
 
     gen: int = -1
     crawls: list[int] = field(default_factory=list)
     logs: dict[int, str] = field(default_factory=dict)
     tables: dict[str, str] = field(default_factory=dict)
+    inputs: dict[int, str] = field(default_factory=dict)
 
     @property
     def last(self) -> int | None:
@@ -85,7 +88,13 @@ class Store:
         except AnalysisException:
             return []
         heads = [
-            Head(int(r["gen"]), sorted(int(c) for c in r["crawls"]), dict(r["logs"] or {}), dict(r["tables"] or {}))
+            Head(
+                int(r["gen"]),
+                sorted(int(c) for c in r["crawls"]),
+                dict(r["logs"] or {}),
+                dict(r["tables"] or {}),
+                dict(r["inputs"] or {}),
+            )
             for r in rows
         ]
         return sorted(heads, key=lambda h: h.gen)
@@ -96,14 +105,20 @@ class Store:
         return found[-1] if found else Head()
 
     def _record(self, head: Head) -> Head:
-        row = self.spark.createDataFrame([(head.gen, head.crawls, head.logs, head.tables)], _COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(head.gen, head.crawls, head.logs, head.tables, head.inputs)], _COMMIT_SCHEMA)
         row.coalesce(1).write.parquet(self.path("commits", f"record-{head.gen}-{token()}"))
         return head
 
-    def commit(self, head: Head, crawl_id: int, log_dir: str, tables: dict[str, str]) -> Head:
+    def commit(self, head: Head, crawl_id: int, log_dir: str, tables: dict[str, str], inputs: str) -> Head:
         """Make ``crawl_id`` applied on top of ``head`` with one small new record."""
         return self._record(
-            Head(head.gen + 1, [*head.crawls, crawl_id], {**head.logs, crawl_id: log_dir}, {**head.tables, **tables})
+            Head(
+                head.gen + 1,
+                [*head.crawls, crawl_id],
+                {**head.logs, crawl_id: log_dir},
+                {**head.tables, **tables},
+                {**head.inputs, crawl_id: inputs},
+            )
         )
 
     def rollback(self, head: Head, keep_below: int) -> Head:
@@ -113,7 +128,7 @@ class Store:
             return head
         earlier = [h for h in self.commits() if h.crawls == kept]
         target = earlier[-1] if earlier else Head()
-        return self._record(Head(head.gen + 1, target.crawls, target.logs, target.tables))
+        return self._record(Head(head.gen + 1, target.crawls, target.logs, target.tables, target.inputs))
 
     # ------------------------------------------------------------ reads
 
@@ -136,6 +151,14 @@ class Store:
     def read(self, path: str, schema: T.StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_or_empty(self, path: str, schema: T.StructType | str) -> DataFrame:
+        """A written partition, or an empty typed frame when it was never written
+        (for example the snapshot of a crawl whose every attempt failed)."""
+        try:
+            return self.read(path, schema)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def read_many(self, paths: list[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 

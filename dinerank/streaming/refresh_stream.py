@@ -49,7 +49,7 @@ def apply_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     responses = landed(store)
     head = store.head()
     if touched and head.last is not None and min(touched) <= head.last:
-        refresh.reapply_from(store, responses, min(touched))
+        refresh.reapply_from(store, responses, min(touched), changed=set(touched))
         return
     pending = [c for c in refresh.landed_crawls(responses) if head.last is None or c > head.last]
     refresh.apply_in_order(store, responses, pending, head)

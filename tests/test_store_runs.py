@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dinerank.operators import cdc, history, ingest, scoring
 from dinerank.plans import refresh
-from dinerank.plans.store import Store
+from dinerank.plans.store import Head, Ingested, Store
 from dinerank.session import shared_folder
 from dinerank.sources.tables import read_table
 from tests.compare import normalized
@@ -103,3 +103,37 @@ def test_older_crawl_is_refused(spark, caught_up):
     head = store.head()
     with pytest.raises(ValueError):
         refresh.apply_crawl(store, responses, head.crawls[0] - 1, head)
+
+
+def test_crawl_with_only_failed_attempts(spark, small):
+    store = _store(spark, small)
+    responses = read_table(spark, small, "search_responses")
+    first = refresh.landed_crawls(responses)[0]
+    # Made-up attempts of a later crawl that all failed.
+    failed = (
+        responses.filter(F.col("crawl_id") == first)
+        .withColumn("crawl_id", F.lit(first + 100))
+        .withColumn("response_id", F.col("response_id") + 10**9)
+        .withColumn("status", F.lit(503))
+        .withColumn("body", F.lit(None).cast("string"))
+    )
+    both = responses.filter(F.col("crawl_id") == first).unionByName(failed)
+    refresh.catch_up(store, both, AS_OF)
+    head = store.head()
+    assert head.crawls == [first, first + 100]
+    added = store.change_log(head).subtract(read_table(spark, small, "change_log"))
+    one = store.change_log(Head(head.gen, [first], {first: head.logs[first]})).subtract(read_table(spark, small, "change_log"))
+    assert _rows(added) == _rows(one)
+    errors = refresh.crawl_errors(store, Ingested(head.inputs[first + 100]), first + 100).count()
+    assert errors == failed.count()
+
+
+def test_reapply_reuses_unchanged_parses(spark, caught_up):
+    store, responses, _ = caught_up
+    before = store.head()
+    changed = {before.crawls[-3]}
+    after = refresh.reapply_from(store, responses, before.crawls[-3], changed=changed)
+    assert after.crawls == before.crawls
+    assert after.inputs[before.crawls[-1]] == before.inputs[before.crawls[-1]]
+    assert after.inputs[before.crawls[-3]] != before.inputs[before.crawls[-3]]
+    assert _rows(store.change_log(after)) == _rows(store.change_log(before))

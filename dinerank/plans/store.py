@@ -7,7 +7,7 @@ or deleted:
     <root>/restaurant_current/after=<crawl>-<token>/   full table after that crawl
     <root>/place_photos/after=<crawl>-<token>/
     <root>/change_state/after=<crawl>-<token>/
-    <root>/change_log/crawl_id=<crawl>/attempt=<token>/ that crawl's events only
+    <root>/change_log/crawl_id=<crawl>/attempt-<token>/ that crawl's events only
     <root>/ingest/<token>/{snapshots,errors,run_times}/crawl_id=<crawl>/
     <root>/commits/record-<n>-<token>/                   one commit record
 

@@ -25,14 +25,15 @@ SIGHTING_ORDER = ("query_rank", "result_rank", "response_id")
 def search_plan(areas: DataFrame, types: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
     """Every (neighborhood, place type) search of one crawl, numbered in search order.
 
-    The type list is a fixed dimension of a dozen rows, so it is broadcast to
-    the areas; the numbering avoids a single-task global sort.
+    The plan is by definition every area paired with every type, so its size is
+    the product of the two lists. No broadcast is forced: Spark broadcasts the
+    type list when its measured size is under the broadcast threshold (a dozen
+    rows in practice) and plans a partitioned product otherwise. The numbering
+    avoids a single-task global sort.
     """
     pairs = areas.select(
         "area_id", "neighborhood", F.col("position").alias("_area_pos")
-    ).crossJoin(
-        F.broadcast(types.select("type_id", "included_type", F.col("position").alias("_type_pos")))
-    )
+    ).crossJoin(types.select("type_id", "included_type", F.col("position").alias("_type_pos")))
     ranked = with_global_position(
         pairs,
         [F.col("_area_pos"), F.col("_type_pos"), F.col("area_id"), F.col("type_id")],

@@ -50,3 +50,18 @@ def test_scans_read_only_needed_columns(spark, small):
     plan = _plan(jobs.neighborhood_baselines(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "photo_url" not in scan and "hours" not in scan
+
+
+def test_search_plan_without_broadcast_gives_the_same_rows(spark, small):
+    """Above the broadcast threshold the area x type product is a partitioned join; the rows must not change."""
+    broadcast_rows = sorted(jobs.search_plan(spark, small).collect())
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = jobs.search_plan(spark, small)
+        partitioned_rows = sorted(plan.collect())
+    finally:
+        spark.conf.set(key, before)
+    assert partitioned_rows == broadcast_rows
+    assert [r["plan_rank"] for r in sorted(partitioned_rows, key=lambda r: r["plan_rank"])] == list(range(len(partitioned_rows)))

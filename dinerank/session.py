@@ -36,15 +36,17 @@ def shared_folder(spark: SparkSession) -> str:
     executor can reach them and a lost executor loses nothing. Only a local
     session without the setting gets a fresh private folder.
     """
-    folder = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not folder:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-        folder = tempfile.mkdtemp(prefix="dinerank-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        # The setting is fixed once the context runs; the context's own
+        # checkpoint folder can still be set, and is read back from then on.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dinerank-"))
+        return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder
 
 

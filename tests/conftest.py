@@ -14,7 +14,7 @@ def spark():
 
     session = build_session("dinerank-tests", master="local[4]", partitions=8)
     if not (session.conf.get(CHECKPOINT_KEY, None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set(CHECKPOINT_KEY, tempfile.mkdtemp(prefix="dinerank-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dinerank-tests-"))
     yield session
 
 

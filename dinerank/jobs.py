@@ -19,7 +19,7 @@ from dinerank.config import LISTING_COLUMNS
 from dinerank.operators import cdc, history, ingest, quality, reports, scoring, serving, staging
 from dinerank.plans import refresh
 from dinerank.plans.store import Head, Store
-from dinerank.session import new_run_folder
+from dinerank.session import new_run_folder, shared_folder
 from dinerank.sources.responses import read_responses, spread_for_parsing
 from dinerank.sources.tables import read_table
 
@@ -201,9 +201,20 @@ def fingerprint_places(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.fingerprint_places(ingest.crawl_snapshots(read_responses(spark, folder)))
 
 
-def _landed(spark: SparkSession, folder: str):
+def _landed(spark: SparkSession, folder: str, reused: bool = False):
+    """The landed responses, their per-crawl snapshots and run times.
+
+    With ``reused`` the snapshots are checkpointed to the shared folder first:
+    a plan that reads them in several branches would otherwise parse every
+    response body once per branch. Snapshots hold one row per place and crawl
+    and no bodies, so writing them costs far less than a second parse.
+    """
     responses = read_table(spark, folder, "search_responses")
-    return responses, ingest.crawl_snapshots(spread_for_parsing(responses)), ingest.crawl_run_times(responses)
+    snapshots = ingest.crawl_snapshots(spread_for_parsing(responses))
+    if reused:
+        shared_folder(spark)
+        snapshots = snapshots.checkpoint(eager=True)
+    return responses, snapshots, ingest.crawl_run_times(responses)
 
 
 def oldest_landed_crawl(responses: DataFrame) -> int:
@@ -273,7 +284,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    responses, snapshots, run_times = _landed(spark, folder)
+    responses, snapshots, run_times = _landed(spark, folder, reused=True)
     events = cdc.replay_changes(snapshots, read_table(spark, folder, "change_state"), run_times)
     return reports.run_summary(spread_for_parsing(responses), snapshots, events)
 
@@ -343,7 +354,7 @@ def catch_up_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = CATC
 
 
 def _weekly_mart(spark: SparkSession, folder: str) -> DataFrame:
-    responses, snapshots, run_times = _landed(spark, folder)
+    responses, snapshots, run_times = _landed(spark, folder, reused=True)
     return history.weekly_scores(
         read_table(spark, folder, "restaurant_current"),
         read_table(spark, folder, "change_log"),
@@ -363,7 +374,7 @@ def weekly_board_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def caught_up_mart(spark: SparkSession, folder: str, as_of: dt.datetime = CATCH_UP_AS_OF) -> DataFrame:
     """The mart after applying every landed crawl, computed in one pass without a store."""
-    _, snapshots, run_times = _landed(spark, folder)
+    _, snapshots, run_times = _landed(spark, folder, reused=True)
     current, log = history.caught_up_tables(
         read_table(spark, folder, "restaurant_current"),
         read_table(spark, folder, "change_log"),

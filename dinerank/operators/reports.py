@@ -28,11 +28,15 @@ def run_summary(responses: DataFrame, snapshots: DataFrame, events: DataFrame) -
         )
         .dropDuplicates(["response_id"])
     )
-    per_request = attempts.groupBy("crawl_id", "query_rank").agg(F.max(F.col("usable").cast("int")).alias("_ok"))
+    # Request outcomes and hits come from one aggregate, so the bodies are parsed once.
+    per_request = attempts.groupBy("crawl_id", "query_rank").agg(
+        F.max(F.col("usable").cast("int")).alias("_ok"), F.sum("_hits").alias("_hits")
+    )
     requests = per_request.groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("_ok") == 0).alias("failed_requests")
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("_ok") == 0).alias("failed_requests"),
+        F.sum("_hits").cast("long").alias("hits"),
     )
-    hits = attempts.groupBy("crawl_id").agg(F.sum("_hits").cast("long").alias("hits"))
     places = snapshots.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("places"),
         F.count_if(F.col("photo_url").isNotNull() & (F.col("photo_url") != "")).alias("photo_places"),
@@ -43,8 +47,7 @@ def run_summary(responses: DataFrame, snapshots: DataFrame, events: DataFrame) -
     )
     zero = F.lit(0).cast("long")
     return (
-        requests.join(hits, "crawl_id", "left")
-        .join(places, "crawl_id", "left")
+        requests.join(places, "crawl_id", "left")
         .join(changes, "crawl_id", "left")
         .select(
             "crawl_id",

@@ -204,17 +204,20 @@ def fingerprint_places(spark: SparkSession, folder: str) -> DataFrame:
 def _landed(spark: SparkSession, folder: str, reused: bool = False):
     """The landed responses, their per-crawl snapshots and run times.
 
-    With ``reused`` the snapshots are checkpointed to the shared folder first:
-    a plan that reads them in several branches would otherwise parse every
-    response body once per branch. Snapshots hold one row per place and crawl
-    and no bodies, so writing them costs far less than a second parse.
+    With ``reused`` the snapshots and run times are checkpointed to the shared
+    folder first: a plan that reads them in several branches would otherwise
+    parse every response body (and rescan the responses) once per branch.
+    Snapshots hold one row per place and crawl and no bodies, run times one row
+    per crawl, so writing them costs far less than a second parse.
     """
     responses = read_table(spark, folder, "search_responses")
     snapshots = ingest.crawl_snapshots(spread_for_parsing(responses))
+    run_times = ingest.crawl_run_times(responses)
     if reused:
         shared_folder(spark)
         snapshots = snapshots.checkpoint(eager=True)
-    return responses, snapshots, ingest.crawl_run_times(responses)
+        run_times = run_times.checkpoint(eager=True)
+    return responses, snapshots, run_times
 
 
 def oldest_landed_crawl(responses: DataFrame) -> int:

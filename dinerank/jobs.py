@@ -230,9 +230,14 @@ def newest_landed_crawl(responses: DataFrame) -> int:
 
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
-    responses, snapshots, run_times = _landed(spark, folder)
+    responses = read_table(spark, folder, "search_responses")
     crawl = oldest_landed_crawl(responses)
-    snapshot = snapshots.filter(F.col("crawl_id") == crawl)
+    # Only this crawl's responses are parsed; the snapshot is read twice (its
+    # keys narrow the state), so it is checkpointed once.
+    shared_folder(spark)
+    landed = responses.filter(F.col("crawl_id") == crawl)
+    snapshot = ingest.crawl_snapshots(spread_for_parsing(landed)).checkpoint(eager=True)
+    run_times = ingest.crawl_run_times(landed)
     return cdc.detect_changes(snapshot, read_table(spark, folder, "change_state"), run_times).select(*cdc.EVENT_COLUMNS)
 
 

@@ -245,8 +245,12 @@ def neighborhood_label_changes(snapshots: DataFrame, current: DataFrame) -> Data
 
 
 def stale_places(current: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Current-state places that no landed crawl returned."""
-    seen = snapshots.select("place_id")
+    """Current-state places that no landed crawl returned.
+
+    A place appears once per crawl it was returned in; its ids are combined
+    map-side first, and that shuffle already partitions them for the anti join.
+    """
+    seen = snapshots.select("place_id").distinct()
     return current.join(seen, "place_id", "left_anti").select("place_id", "name", "neighborhood", "ingested_at")
 
 

@@ -112,3 +112,17 @@ def test_badge_changes_lists_every_flag_that_flipped(spark, folder):
         was, now = before.get(pid, set()), after.get(pid, set())
         expected += [(pid, n, True) for n in now - was] + [(pid, n, False) for n in was - now]
     assert _set(jobs.badge_changes(spark, folder), ["place_id", "badge", "gained"]) == normalized(expected)
+
+
+def test_detect_changes_is_the_same_without_broadcasts(spark, folder):
+    """The state narrowing falls back to shuffled joins above the size check; the events must not change."""
+    cols = ["event_id", "place_id", "change_type", "old_value", "new_value", "detected_at"]
+    broadcast = _set(jobs.detect_changes(spark, folder), cols)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        shuffled = _set(jobs.detect_changes(spark, folder), cols)
+    finally:
+        spark.conf.set(key, before)
+    assert shuffled == broadcast

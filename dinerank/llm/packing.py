@@ -23,6 +23,8 @@ from dinerank.llm.token_ids import word_tokenizer
 LENGTH = 2048
 #: Lengths are rounded up to multiples of this for the patterns.
 GRID = 16
+#: How far from the best the linear program may end.
+NEAR = 0.001
 
 
 def best_pattern(values: np.ndarray, slots: int) -> tuple[float, np.ndarray]:
@@ -52,6 +54,7 @@ def _relaxed(demand: np.ndarray, slots: int, most: int = 5000) -> tuple[np.ndarr
     costs = np.ones(n)
     inverse = np.diag(1 / np.diag(columns))
     used = inverse @ demand
+    bound = demand @ np.arange(1, n + 1) / slots
     for step in range(most):
         prices = costs @ inverse
         cheapest = int(np.argmin(prices))
@@ -60,7 +63,9 @@ def _relaxed(demand: np.ndarray, slots: int, most: int = 5000) -> tuple[np.ndarr
         else:
             value, pattern = best_pattern(prices, slots)
             column, cost = pattern.astype(float), 1.0
-            if value <= 1 + 1e-6:
+            total = used[costs > 0].sum()
+            bound = max(bound, total / value)
+            if total <= (1 + NEAR) * bound:
                 break
         change = inverse @ column
         rising = change > 1e-9
@@ -72,7 +77,7 @@ def _relaxed(demand: np.ndarray, slots: int, most: int = 5000) -> tuple[np.ndarr
         row = inverse[leaves] / change[leaves]
         inverse -= np.outer(change, row)
         inverse[leaves] = row
-        if step % 100 == 99:
+        if step % 1000 == 999:
             inverse = np.linalg.inv(columns)
     return columns[:, costs > 0].astype(np.int64), used[costs > 0]
 

@@ -8,11 +8,13 @@ An exact similarity join with token-combination prefixes:
 3. Two sets that are similar enough share part of their prefixes in that order. Rare shingles are
    indexed one by one. Frequent ones are indexed as pairs, for which the prefix is extended: they
    are dealt into classes, and a class of p shingles in the prefix counts p - 1.
-4. Nodes that share an index entry meet at the entry's smallest node. The sets of each such group
-   are compared exactly, in blocks of bounded size.
+4. Nodes that share an entry which few have are paired. How many entries a pair shares bounds how
+   much the sets can share, which rules out most pairs. Nodes that share an entry which many have
+   meet at its smallest node instead. The sets of each such group, and of each node with those it
+   is paired with, are compared exactly, in blocks of bounded size.
 5. Links join into components.
 
-No pair is written out: a block returns the component of each of its members. Groups of thousands
+Pairs are only formed where an entry has few nodes: a block returns the component of each of its members. Groups of thousands
 of near copies cost time within blocks, not rows.
 """
 
@@ -33,7 +35,9 @@ SHINGLE = 5
 PERCENT = 75
 #: Cells that shingles are counted in, and the count in one task from which a cell is frequent.
 CELLS = 1 << 22
-FREQUENT = 24
+FREQUENT = 4
+#: Nodes that an entry may have for all pairs of them to be formed; beyond, they meet as a group.
+PAIRED = 16
 #: Members of a group that are compared with each other at once.
 BLOCK = 1024
 
@@ -103,18 +107,22 @@ def _combined(ranked: np.ndarray, rare: int) -> np.ndarray:
     return np.concatenate(entries)
 
 
-def index_entries(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """What a set is indexed by: similar sets that differ share an entry at least."""
-    n = len(tokens)
+def index_entries(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """What a set is indexed by, its number of single rare shingles among that, and the last of them.
+
+    Similar sets that differ share an entry at least. The last is the largest possible number if
+    all rare shingles are indexed.
+    """
+    n, end = len(tokens), int(_TOKEN)
     need = n - _least_common(n) + 1
     if n < 3:  # only equal sets are similar
-        return tokens[:0]
+        return tokens[:0], 0, end
     level = levels[(tokens % np.uint64(CELLS)).astype(np.int64)]
     rare = tokens[level == 0]
     if len(rare) >= need:
-        return rare[:need]
+        return rare[:need], need, int(rare[need - 1])
     often = np.lexsort((tokens, level))[len(rare) :]
-    return _combined(np.concatenate([rare, tokens[often]]), len(rare))
+    return _combined(np.concatenate([rare, tokens[often]]), len(rare)), len(rare), end
 
 
 def _described(docs: DataFrame, key: str, text: str, levels: np.ndarray) -> DataFrame:
@@ -127,13 +135,13 @@ def _described(docs: DataFrame, key: str, text: str, levels: np.ndarray) -> Data
                 digest = [np.zeros(n, np.uint64), np.zeros(n, np.uint64)]
                 for k, total in enumerate(digest):
                     np.add.at(total, owner.astype(np.int64), mixed(tokens + np.uint64(k + 1)))
-                entries = [index_entries(tokens[a:b], levels) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                entries, rare, last = zip(*(index_entries(tokens[a:b], levels) for a, b in zip(bounds[:-1], bounds[1:], strict=True)), strict=True)
                 places = np.concatenate([[0], np.cumsum([len(x) for x in entries])]).astype(np.int32)
                 listed = pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate(entries).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), pa.array(np.diff(bounds)), *(pa.array(x.view(np.int64)) for x in digest), listed], names=["id", "n", "d1", "d2", "entries"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), pa.array(np.diff(bounds)), *(pa.array(x.view(np.int64)) for x in digest), pa.array(rare), pa.array(last), listed], names=["id", "n", "d1", "d2", "rare", "last", "entries"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("id"), F.col(text).cast("string")).mapInArrow(describe, f"id {kind}, n long, d1 long, d2 long, entries array<long>")
+    return docs.select(F.col(key).alias("id"), F.col(text).cast("string")).mapInArrow(describe, f"id {kind}, n long, d1 long, d2 long, rare long, last long, entries array<long>")
 
 
 def _linked(sizes: np.ndarray, owner: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -183,10 +191,30 @@ def _block_components(_: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(to[moved]))})
 
 
-def _grouped(entries: DataFrame) -> DataFrame:
-    """Per node, the blocks it is compared in. Nodes meet at the smallest node of an entry that they share."""
-    least = entries.groupBy("entry").agg(F.min("id").alias("at"), F.max("id").alias("last")).filter("at < last").select("entry", "at")
-    members = entries.join(least, "entry").select("at", "id").distinct().checkpoint()
+def _likely_pairs(few: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes with a common entry that can be similar, from rows of entry and id.
+
+    Of two nodes, the one whose rare entries end first has all of them compared: those that the
+    other lacks are missing from its set.
+    """
+    lists = few.groupBy("entry").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    pair = lambda a, at: F.transform(F.slice("ids", at + 2, PAIRED), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    shared = lists.select(F.inline(F.flatten(F.transform("ids", pair)))).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    side = lambda name: nodes.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "rare", "last")))
+    both = shared.join(side("a"), "a").join(side("b"), "b")
+    first = F.col("last_a") <= F.col("last_b")
+    most = F.when(first, F.col("n_a") - F.col("rare_a")).otherwise(F.col("n_b") - F.col("rare_b")) + F.col("shared")
+    return both.filter((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _grouped(nodes: DataFrame) -> DataFrame:
+    """Per node, the blocks it is compared in."""
+    entries = nodes.select("id", F.explode("entries").alias("entry"))
+    common = entries.groupBy("entry").agg(F.min("id").alias("at"), F.count("*").alias("nodes")).filter("nodes > 1")
+    met = entries.join(common, "entry").checkpoint()
+    pairs = _likely_pairs(met.filter(F.col("nodes") <= PAIRED).select("entry", "id"), nodes)
+    paired = pairs.select(F.col("a").alias("at"), F.explode(F.array("a", "b")).alias("id"))
+    members = met.filter(F.col("nodes") > PAIRED).select("at", "id").unionByName(paired).distinct().checkpoint()
     sizes = members.groupBy("at").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = members.join(sizes, "at").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.col("at"), F.least(k, F.col("own")).alias("i"), F.greatest(k, F.col("own")).alias("j")))
@@ -205,8 +233,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     table = _described(docs, key, text, levels).checkpoint()
     filled = table.filter("n > 0 and id is not null")
     equal = filled.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"))
-    entries = filled.join(equal.select(F.col("node").alias("id")).distinct(), "id", "left_semi").select("id", F.explode("entries").alias("entry"))
-    blocks = _grouped(entries)
+    blocks = _grouped(filled.join(equal.select(F.col("node").alias("id")), "id", "left_semi"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

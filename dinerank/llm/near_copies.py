@@ -9,9 +9,9 @@ An exact similarity join with token-combination prefixes:
    indexed one by one. Frequent ones are indexed as pairs, for which the prefix is extended: they
    are dealt into classes, and a class of p shingles in the prefix counts p - 1.
 4. Nodes that share an entry which few have are paired. How many entries a pair shares bounds how
-   much the sets can share, which rules out most pairs. Nodes that share an entry which many have
-   meet at its smallest node instead. The sets of each such group, and of each node with those it
-   is paired with, are compared exactly, in blocks of bounded size.
+   much the sets can share, which rules out most pairs; the others join into clusters. Nodes that
+   share an entry which many have meet at its smallest node instead. The sets of each such group
+   and cluster are compared exactly, in blocks of bounded size.
 5. Links join into components.
 
 Pairs are only formed where an entry has few nodes: a block returns the component of each of its members. Groups of thousands
@@ -213,7 +213,8 @@ def _grouped(nodes: DataFrame) -> DataFrame:
     common = entries.groupBy("entry").agg(F.min("id").alias("at"), F.count("*").alias("nodes")).filter("nodes > 1")
     met = entries.join(common, "entry").checkpoint()
     pairs = _likely_pairs(met.filter(F.col("nodes") <= PAIRED).select("entry", "id"), nodes)
-    paired = pairs.select(F.col("a").alias("at"), F.explode(F.array("a", "b")).alias("id"))
+    clusters = connected(pairs, "a", "b")
+    paired = clusters.select(F.col("component").alias("at"), F.explode(F.array("component", "node")).alias("id"))
     members = met.filter(F.col("nodes") > PAIRED).select("at", "id").unionByName(paired).distinct().checkpoint()
     sizes = members.groupBy("at").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = members.join(sizes, "at").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))

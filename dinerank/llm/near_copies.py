@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.llm.components import connected
+from dinerank.llm.stored import stored
 from dinerank.llm.words import SPACED, mixed, runs, words_of
 
 SHINGLE = 5
@@ -211,11 +212,11 @@ def _grouped(nodes: DataFrame) -> DataFrame:
     """Per node, the blocks it is compared in."""
     entries = nodes.select("id", F.explode("entries").alias("entry"))
     common = entries.groupBy("entry").agg(F.min("id").alias("at"), F.count("*").alias("nodes")).filter("nodes > 1")
-    met = entries.join(common, "entry").checkpoint()
+    met = stored(entries.join(common, "entry"), "entries")
     pairs = _likely_pairs(met.filter(F.col("nodes") <= PAIRED).select("entry", "id"), nodes)
     clusters = connected(pairs, "a", "b")
     paired = clusters.select(F.col("component").alias("at"), F.explode(F.array("component", "node")).alias("id"))
-    members = met.filter(F.col("nodes") > PAIRED).select("at", "id").unionByName(paired).distinct().checkpoint()
+    members = stored(met.filter(F.col("nodes") > PAIRED).select("at", "id").unionByName(paired).distinct(), "members")
     sizes = members.groupBy("at").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = members.join(sizes, "at").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.col("at"), F.least(k, F.col("own")).alias("i"), F.greatest(k, F.col("own")).alias("j")))
@@ -231,7 +232,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     count as one document; each is returned. Keys are integers.
     """
     levels = frequency_levels(docs, text)
-    table = _described(docs, key, text, levels).checkpoint()
+    table = stored(_described(docs, key, text, levels), "sets")
     filled = table.filter("n > 0 and id is not null")
     equal = filled.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"))
     blocks = _grouped(filled.join(equal.select(F.col("node").alias("id")), "id", "left_semi"))

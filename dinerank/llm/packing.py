@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerank.llm.stored import stored
 from dinerank.llm.token_ids import word_tokenizer
 
 LENGTH = 2048
@@ -171,12 +172,12 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """Give every piece of `token_pieces` a sequence and its offset there.
 
     Sequences hold at most `length` ids and have no gaps. Pieces are read several times, so they
-    are checkpointed first.
+    are written first.
     """
     spark = pieces.sparkSession
     slots = length // GRID
-    pieces = pieces.checkpoint()
-    counts = pieces.groupBy("class", "part").agg(F.count("*").alias("n")).checkpoint()
+    pieces = stored(pieces, "pieces")
+    counts = pieces.groupBy("class", "part").agg(F.count("*").alias("n"))
     demand = np.zeros(slots, np.int64)
     for size, n in counts.groupBy("class").agg(F.sum("n")).collect():
         demand[size - 1] = n

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerank.llm.stored import stored
 from dinerank.llm.words import count_in, slices, text_buffers
 
 KINDS = ("email", "ip", "card", "phone")
@@ -114,13 +115,15 @@ def sure_contexts(candidates: DataFrame) -> DataFrame:
 
     Contexts are scored by the mean over their different values, values by their best context.
     """
-    edges = candidates.filter("context != ''").groupBy("context", F.xxhash64("value").alias("value")).agg(F.max("seed").alias("seed")).checkpoint()
+    edges = candidates.filter("context != ''").groupBy("context", F.xxhash64("value").alias("value")).agg(F.max("seed").alias("seed"))
+    edges = stored(edges, "contexts")
     seeds = edges.filter("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("belief")).distinct()
     support = edges.groupBy("context").agg(F.count("*").alias("support")).filter(F.col("support") >= LEAST_SUPPORT)
     beliefs = seeds
     for _ in range(ROUNDS):
         scored = edges.join(beliefs, "value").groupBy("context", "kind").agg(F.sum("belief").alias("total"))
-        contexts = scored.join(support, "context").select("context", "kind", (F.col("total") / F.col("support")).alias("sure")).checkpoint()
+        contexts = scored.join(support, "context").select("context", "kind", (F.col("total") / F.col("support")).alias("sure"))
+        contexts = stored(contexts, "contexts")
         learned = edges.filter("seed is null").join(contexts, "context").groupBy("value", "kind").agg(F.max("sure").alias("belief"))
         beliefs = seeds.unionByName(learned)
     best = F.max_by(F.struct("kind", "sure"), F.struct("sure", "kind")).alias("best")
@@ -133,7 +136,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Spans of one kind don't overlap; added ones overlap no exact one. NULL and empty texts have
     none. Repeated rows each get their own result.
     """
-    table = _scanned(docs, key, text).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    table = stored(_scanned(docs, key, text).withColumn("row", F.monotonically_increasing_id()), "spans")
     each = table.filter(F.size("candidates") > 0).select("row", F.inline("candidates"))
     contexts = sure_contexts(each.select("context", "value", "seed"))
     added = each.filter("not base").join(contexts, "context").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "begin", "end"))).alias("added"))

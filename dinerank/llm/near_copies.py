@@ -202,7 +202,8 @@ def _likely_pairs(few: DataFrame, nodes: DataFrame) -> DataFrame:
     pair = lambda a, at: F.transform(F.slice("ids", at + 2, PAIRED), lambda b: F.struct(a.alias("a"), b.alias("b")))
     shared = lists.select(F.inline(F.flatten(F.transform("ids", pair)))).groupBy("a", "b").agg(F.count("*").alias("shared"))
     side = lambda name: nodes.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "rare", "last")))
-    both = shared.join(side("a"), "a").join(side("b"), "b")
+    sized = PERCENT * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
+    both = shared.join(side("a"), "a").join(side("b"), "b").filter(sized)
     first = F.col("last_a") <= F.col("last_b")
     most = F.when(first, F.col("n_a") - F.col("rare_a")).otherwise(F.col("n_b") - F.col("rare_b")) + F.col("shared")
     return both.filter((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")

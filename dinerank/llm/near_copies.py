@@ -9,9 +9,9 @@ An exact similarity join with token-combination prefixes:
    indexed one by one. Frequent ones are indexed as pairs, for which the prefix is extended: they
    are dealt into classes, and a class of p shingles in the prefix counts p - 1.
 4. Nodes that share an entry which few have are paired. How many entries a pair shares bounds how
-   much the sets can share, which rules out most pairs; the others join into clusters. Nodes that
-   share an entry which many have meet at its smallest node instead. The sets of each such group
-   and cluster are compared exactly, in blocks of bounded size.
+   much the sets can share, which rules out most pairs. Nodes that share an entry which many have
+   meet at its smallest node instead, where the same bound is applied in blocks of bounded size.
+   What is left joins into clusters, and their sets are compared exactly, again in blocks.
 5. Links join into components.
 
 Pairs are only formed where an entry has few nodes: a block returns the component of each of its members. Groups of thousands
@@ -20,7 +20,7 @@ of near copies cost time within blocks, not rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -145,9 +145,8 @@ def _described(docs: DataFrame, key: str, text: str, levels: np.ndarray) -> Data
     return docs.select(F.col(key).alias("id"), F.col(text).cast("string")).mapInArrow(describe, f"id {kind}, n long, d1 long, d2 long, rare long, last long, entries array<long>")
 
 
-def _linked(sizes: np.ndarray, owner: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Which sets of a block are similar, by the exact sizes of their intersections."""
-    g = len(sizes)
+def _shared(g: int, owner: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """How many tokens each two of g sets share."""
     order = np.argsort(tokens, kind="stable")
     tokens, owner = tokens[order], owner[order]
     _, token, count = np.unique(tokens, return_inverse=True, return_counts=True)
@@ -167,16 +166,29 @@ def _linked(sizes: np.ndarray, owner: np.ndarray, tokens: np.ndarray) -> np.ndar
             part = np.zeros((g, min(4096, int(t[-1]) + 1 - begin)), np.float32)
             part[o[a:b], t[a:b] - begin] = 1
             shared += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - shared
-    return 100 * shared.astype(np.int64) >= PERCENT * union.astype(np.int64)
+    return shared.astype(np.int64)
 
 
-def _block_components(_: tuple, table: pa.Table) -> pa.Table:
+def _similar(table: pa.Table, shared: np.ndarray) -> np.ndarray:
+    """Which sets of a block are similar, from whole sets."""
+    sizes = np.asarray(table["tokens"].combine_chunks().value_lengths())
+    return 100 * shared >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+
+
+def _likely(table: pa.Table, shared: np.ndarray) -> np.ndarray:
+    """Which sets of a block may be similar, from the entries they share; as for pairs elsewhere."""
+    n, rare, last = (table[c].to_numpy() for c in ("n", "rare", "last"))
+    least = np.minimum(n[:, None], n[None, :])
+    rest = n - rare
+    most = np.minimum(np.where(last[:, None] <= last[None, :], rest[:, None], rest[None, :]) + shared, least)
+    return (100 + PERCENT) * most >= PERCENT * (n[:, None] + n[None, :])
+
+
+def _block_components(table: pa.Table, judge: Callable[[pa.Table, np.ndarray], np.ndarray]) -> pa.Table:
     """Each member of a block that is linked, with the smallest member it is linked to directly or through others."""
     ids, sets = table["id"], table["tokens"].combine_chunks()
-    places = sets.offsets.to_numpy()
-    sizes = np.diff(places)
-    similar = _linked(sizes, np.repeat(np.arange(len(sizes)), sizes), sets.values.to_numpy()[places[0] : places[-1]])
+    sizes = np.asarray(sets.value_lengths())
+    similar = judge(table, _shared(len(sizes), np.repeat(np.arange(len(sizes)), sizes), sets.flatten().to_numpy()))
     order = np.argsort(ids.to_numpy(), kind="stable")
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
@@ -209,19 +221,31 @@ def _likely_pairs(few: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.filter((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def _grouped(nodes: DataFrame) -> DataFrame:
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Rows of at and id, each once for every block (at, i, j) that its node is compared in."""
+    sizes = members.groupBy("at").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = members.join(sizes, "at").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.col("at"), F.least(k, F.col("own")).alias("i"), F.greatest(k, F.col("own")).alias("j")))
+    return own.select("id", F.explode(others).alias("block"))
+
+
+def _likely_in_groups(met: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
+    """Links between nodes that share an entry which many have and can be similar, from all entries they share with any."""
+    blocks = _in_blocks(met.filter(F.col("nodes") > PAIRED).select("at", "id").distinct())
+    shared = met.join(blocks.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.collect_set("entry").alias("tokens"))
+    described = shared.join(nodes.select("id", "n", "rare", "last"), "id").join(blocks, "id").select("block.*", "id", "n", "rare", "last", "tokens")
+    return described.groupBy("at", "i", "j").applyInArrow(lambda table: _block_components(table, _likely), f"a {kind}, b {kind}")
+
+
+def _grouped(nodes: DataFrame, kind: str) -> DataFrame:
     """Per node, the blocks it is compared in."""
     entries = nodes.select("id", F.explode("entries").alias("entry"))
     common = entries.groupBy("entry").agg(F.min("id").alias("at"), F.count("*").alias("nodes")).filter("nodes > 1")
     met = stored(entries.join(common, "entry"), "entries")
     pairs = _likely_pairs(met.filter(F.col("nodes") <= PAIRED).select("entry", "id"), nodes)
-    clusters = connected(pairs, "a", "b")
-    paired = clusters.select(F.col("component").alias("at"), F.explode(F.array("component", "node")).alias("id"))
-    members = stored(met.filter(F.col("nodes") > PAIRED).select("at", "id").unionByName(paired).distinct(), "members")
-    sizes = members.groupBy("at").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = members.join(sizes, "at").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.col("at"), F.least(k, F.col("own")).alias("i"), F.greatest(k, F.col("own")).alias("j")))
-    return own.select("id", F.explode(others).alias("block")).groupBy("id").agg(F.collect_list("block").alias("blocks"))
+    clusters = connected(pairs.unionByName(_likely_in_groups(met, nodes, kind)), "a", "b")
+    members = stored(clusters.select(F.col("component").alias("at"), F.explode(F.array("component", "node")).alias("id")).distinct(), "members")
+    return _in_blocks(members).groupBy("id").agg(F.collect_list("block").alias("blocks"))
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,7 +260,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     table = stored(_described(docs, key, text, levels), "sets")
     filled = table.filter("n > 0 and id is not null")
     equal = filled.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"))
-    blocks = _grouped(filled.join(equal.select(F.col("node").alias("id")), "id", "left_semi"))
+    kind = docs.schema[key].dataType.simpleString()
+    blocks = _grouped(filled.join(equal.select(F.col("node").alias("id")), "id", "left_semi"), kind)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,10 +276,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                     at = lists.flatten().slice(begin, len(part))
                     yield pa.RecordBatch.from_arrays([*at.flatten(), batch.column(0).take(pa.array(part + first)), pa.ListArray.from_arrays(pa.array(places), pa.array(copies))], names=["at", "i", "j", "id", "tokens"])
 
-    kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).join(blocks, "id")
     sets = texts.select("id", "text", "blocks").mapInArrow(spread, f"at {kind}, i int, j int, id {kind}, tokens array<long>")
-    links = sets.groupBy("at", "i", "j").applyInArrow(_block_components, f"a {kind}, b {kind}")
+    links = sets.groupBy("at", "i", "j").applyInArrow(lambda table: _block_components(table, _similar), f"a {kind}, b {kind}")
     found = connected(links, "a", "b")
 
     nodes = table.select("id", "n", "d1", "d2").join(equal, ["d1", "d2", "n"], "left").join(found, "node", "left")

@@ -9,14 +9,14 @@ search order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinerank import schemas
 from dinerank.config import LISTING_COLUMNS, MAX_RESULTS, TRACKED_FIELDS
 from dinerank.functions.ranking import with_global_position
 
-_BODY_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
+_BODY_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "allowSingleQuotes": "false"}
 
 # Order of sightings inside a crawl: search order, then position in the result.
 SIGHTING_ORDER = ("query_rank", "result_rank", "response_id")
@@ -88,16 +88,22 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     return failed_from_parsed(parse_responses(responses))
 
 
+def _decoded(place: Column) -> Column:
+    """A place with its nested fields as values; one of another type than expected is NULL."""
+    fields = schemas.PLACE.fieldNames()
+    values = (F.from_json(place[f], schemas.NESTED_FIELDS[f]) if f in schemas.NESTED_FIELDS else place[f] for f in fields)
+    return F.when(place.isNotNull(), F.struct(*(v.alias(f) for v, f in zip(values, fields, strict=True))))
+
+
 def exploded_from_parsed(parsed: DataFrame) -> DataFrame:
-    """One row per element of every usable body's places array (copies not yet removed)."""
-    return parsed.filter("usable").select(
-        "response_id",
-        "crawl_id",
-        "query_rank",
-        "neighborhood",
-        "crawled_at",
-        F.posexplode(F.col("_doc.places")).alias("result_rank", "p"),
-    )
+    """One row per element of every usable body's places array (copies not yet removed).
+
+    Unusable bodies are left out after the explode: a filter before it would
+    move below the parsing and parse every body again.
+    """
+    attempt = ("response_id", "crawl_id", "query_rank", "neighborhood", "crawled_at")
+    places = F.posexplode_outer(F.when(F.col("usable"), F.col("_doc.places"))).alias("result_rank", "p")
+    return parsed.select(*attempt, places).filter("result_rank is not null").select(*attempt, "result_rank", _decoded(F.col("p")).alias("p"))
 
 
 def _exploded(responses: DataFrame) -> DataFrame:

@@ -55,10 +55,10 @@ MART_COLUMNS = (
 
 
 def as_of_literal(as_of: dt.datetime | Column) -> Column:
-    """A timestamp-without-zone column for ``as_of``."""
+    """A timestamp-without-zone column for ``as_of``, the same whatever zone the host or session is in."""
     if isinstance(as_of, Column):
         return as_of
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_start(ts: Column, days_back: int) -> Column:

@@ -187,9 +187,13 @@ def catch_up(store: Store, responses: DataFrame, as_of: dt.datetime) -> DataFram
     """Apply every landed crawl not yet committed, oldest first, then publish the mart.
 
     After a stop, the next call resumes at the first crawl the newest commit
-    does not list.
+    does not list. A crawl that lands after a newer one was applied is applied
+    in its place, and the newer ones again after it.
     """
     head = store.head()
-    pending = [c for c in landed_crawls(responses) if head.last is None or c > head.last]
-    head = apply_in_order(store, responses, pending, head)
+    pending = sorted(set(landed_crawls(responses)) - set(head.crawls))
+    if pending and head.last is not None and pending[0] < head.last:
+        head = reapply_from(store, responses, pending[0], changed=set(pending))
+    else:
+        head = apply_in_order(store, responses, pending, head)
     return publish(store, head, as_of)

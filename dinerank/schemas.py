@@ -80,22 +80,30 @@ TABLES = {
 
 # Body of one search response. Scalar leaves are read as text and cast later, so
 # a number written as a string, or a string where a number was expected, does
-# not turn a well-formed body into a corrupt one. The corrupt-record column is
-# set when the body is not a JSON object.
+# not turn a well-formed body into a corrupt one. Nested fields are read as their
+# JSON text and decoded one by one, so a mistyped one costs only itself. The
+# corrupt-record column is set when the body is not a JSON object.
 CORRUPT_COLUMN = "_corrupt_body"
 PLACE = _struct(
     ("id", S),
-    ("displayName", _struct(("text", S))),
+    ("displayName", S),
     ("rating", S),
     ("userRatingCount", S),
     ("priceLevel", S),
     ("formattedAddress", S),
-    ("types", STRINGS),
-    ("location", _struct(("latitude", S), ("longitude", S))),
-    ("regularOpeningHours", _struct(("weekdayDescriptions", STRINGS))),
-    ("photos", T.ArrayType(_struct(("name", S)))),
+    ("types", S),
+    ("location", S),
+    ("regularOpeningHours", S),
+    ("photos", S),
     ("websiteUri", S),
 )
+NESTED_FIELDS = {
+    "displayName": _struct(("text", S)),
+    "types": STRINGS,
+    "location": _struct(("latitude", S), ("longitude", S)),
+    "regularOpeningHours": _struct(("weekdayDescriptions", STRINGS)),
+    "photos": T.ArrayType(_struct(("name", S))),
+}
 RESPONSE_BODY = _struct(("places", T.ArrayType(PLACE)), (CORRUPT_COLUMN, S))
 
 # The nine tracked fields as typed values, in their table order.

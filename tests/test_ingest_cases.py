@@ -62,3 +62,13 @@ def test_scan_keeps_positions_and_counts_copies_once(responses):
     }
     assert ingest.flatten_places(responses).count() == 4
     assert [r["copies"] for r in ingest.redelivered_responses(responses).collect()] == [2]
+
+
+def test_a_mistyped_field_costs_only_itself(spark):
+    # Made-up bodies: types as text, a name as a number, and a body in single quotes.
+    bodies = ['{"places":[{"id":"a","types":"bar","rating":4},{"id":"b","displayName":7,"types":["bar"]}]}', "{'places':[{'id':'c'}]}"]
+    rows = [(k, 7, T0, k, 1, "North", "restaurant", "food", T0, 200, body) for k, body in enumerate(bodies)]
+    landed = spark.createDataFrame(rows, schemas.SEARCH_RESPONSES)
+    found = {r["place_id"]: (r["name"], r["types"], r["rating"]) for r in ingest.crawl_snapshots(landed).collect()}
+    assert found == {"a": ("", [], 4.0), "b": ("", ["bar"], None)}
+    assert [(r["query_rank"], r["reason"]) for r in ingest.failed_responses(landed).collect()] == [(1, "parse")]

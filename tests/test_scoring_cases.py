@@ -132,3 +132,16 @@ def test_net_rise_not_hot(spark):
     )
     v = scoring.rating_velocity(staging.stage_change_events(log), AS_OF).collect()
     assert [(r["velocity"], r["events"]) for r in v] == [(0.0, 2)]
+
+
+def test_the_reporting_instant_ignores_the_host_zone(spark, monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "America/Los_Angeles")
+    time.tzset()
+    try:
+        instant = scoring.as_of_literal(dt.datetime(2026, 1, 2, 12, 0))
+        assert spark.range(1).select(instant.cast("string")).first()[0] == "2026-01-02 12:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()

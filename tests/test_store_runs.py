@@ -137,3 +137,16 @@ def test_reapply_reuses_unchanged_parses(spark, caught_up):
     assert after.inputs[before.crawls[-1]] == before.inputs[before.crawls[-1]]
     assert after.inputs[before.crawls[-3]] != before.inputs[before.crawls[-3]]
     assert _rows(store.change_log(after)) == _rows(store.change_log(before))
+
+
+def test_a_crawl_that_lands_late_is_applied_in_its_place(spark, small, caught_up):
+    _, responses, _ = caught_up
+    first, late, last = refresh.landed_crawls(responses)[:3]
+    some = responses.filter(responses.crawl_id <= last)
+    store, in_order = _store(spark, small), _store(spark, small)
+    refresh.catch_up(store, some.filter(some.crawl_id != late), AS_OF)
+    refresh.catch_up(store, some, AS_OF)
+    refresh.catch_up(in_order, some, AS_OF)
+    assert store.head().crawls == [first, late, last]
+    assert _rows(store.change_log().drop("event_id")) == _rows(in_order.change_log().drop("event_id"))
+    assert _rows(store.table("restaurant_current")) == _rows(in_order.table("restaurant_current"))

@@ -16,32 +16,32 @@ LICENSES = (
     ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache", "apache", r"apache(?: software)? license"),
-    ("mit", "mit", r"mit(?: x11)?(?: license)?"),
+    ("mit", "license", r"(?:mit(?: x11)?|x11) license"),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: license)?"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: license)?"),
     ("bsd", "bsd", r"bsd(?: style)?(?: license)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: ?v| version)? ?2(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: ?v| version)? ?3(?: 0)?"),
-    ("gpl-2.0", "general", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? version 2(?: 0)?"),
-    ("gpl-3.0", "general", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? version 3(?: 0)?"),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public license(?: version [23](?: [01])?)?"),
+    ("gpl-2.0", "license", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? version 2(?: 0)?"),
+    ("gpl-3.0", "license", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? version 3(?: 0)?"),
+    ("lgpl", "license", r"(?:gnu )?(?:lesser|library) general public license(?: version [23](?: [01])?)?"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: ?v| version)?(?: ?[23](?: [01])?)?"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version 3)?"),
+    ("agpl-3.0", "license", r"(?:gnu )?affero general public license(?: version 3)?"),
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?: ?v| version)?(?: ?3(?: 0)?)?"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?: version)?(?: 2 0)?"),
-    ("epl", "eclipse", r"eclipse public license(?: version)?(?: [12] 0)?"),
+    ("mpl-2.0", "license", r"mozilla public license(?: version)?(?: 2 0)?"),
+    ("epl", "license", r"eclipse public license(?: version)?(?: [12] 0)?"),
     ("cddl", "cddl", r"cddl(?: 1 [01])?"),
-    ("isc", "isc", r"isc license"),
+    ("isc", "license", r"isc license"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("artistic", "artistic", r"artistic license(?: [12] 0)?"),
-    ("boost", "boost", r"boost software license(?: version)?(?: 1 0)?"),
+    ("zlib", "license", r"zlib(?: libpng)? license"),
+    ("artistic", "license", r"artistic license(?: [12] 0)?"),
+    ("boost", "license", r"boost software license(?: version)?(?: 1 0)?"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-nc-nd", "nd", r"cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "sa", r"cc by nc sa(?: [1-4] [05])?"),
-    ("cc-by-nc", "nc", r"cc by nc(?: [1-4] [05])?"),
-    ("cc-by-nd", "nd", r"cc by nd(?: [1-4] [05])?"),
-    ("cc-by-sa", "sa", r"cc by sa(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "cc", r"cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc", "cc", r"cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nd", "cc", r"cc by nd(?: [1-4] [05])?"),
+    ("cc-by-sa", "cc", r"cc by sa(?: [1-4] [05])?"),
     ("creative-commons", "commons", r"creative commons(?: attribution)?(?: non ?commercial)?(?: share ?alike| no ?deriv(?:ative)?s)?(?: [1-4] [05])?(?: international)?(?: license)?"),
     ("public-domain", "domain", r"public domain"),
     ("proprietary", "proprietary", r"proprietary and confidential"),
@@ -61,8 +61,9 @@ PHRASINGS = (
 #: phrases whose every place is counted, by their first word, and their labels
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# Between words once A-Z are folded, and before.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -103,6 +104,19 @@ def _outermost(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, step)["kept"]
 
 
+def _word_count(text: Column) -> Column:
+    """Words of a text; with one put at either end, no piece is empty."""
+    return (F.size(F.split(F.concat(F.lit("a "), text, F.lit(" a")), _BETWEEN_WORDS)) - 2).cast("long")
+
+
+def _once(column: Column, name: str) -> Column:
+    """A column that is worked out once per row, however often later steps use it.
+
+    Spark would otherwise put its expression in each place where it is used.
+    """
+    return F.explode(F.array(column)).alias(name)
+
+
 def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its words, the places of the counted phrases, and license detections with their word ranges.
 
@@ -110,19 +124,19 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts have no words and no detections. Repeated rows each get their own result.
     """
     known = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in rule.items())) for rule in rules()))
-    needed = sorted({k for _, k, _ in LICENSES} | {"reserved", "by"})
-    some_word = r"(?i)(?<![0-9a-z\x{80}-\x{10FFFF}])(?:" + "|".join(needed) + r")(?![0-9a-z\x{80}-\x{10FFFF}])"
+    needed = sorted({k for _, k, _ in LICENSES} | {"license", "cc", "reserved"})
+    some_word = "(?i)(?:" + "|".join(needed) + ")(?![a-z])"
     own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    gated = own.select("id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"), F.when(F.col("text").rlike(some_word), F.col("text")).alias("text"))
+    gated = own.select("id", _word_count(F.col("text")).alias("n_words"), F.when(F.col("text").rlike(some_word), F.col("text")).alias("text"))
     folded = F.btrim(F.regexp_replace(F.translate("text", _UPPER, _LOWER), _SEPARATORS, " "))
-    words = gated.select("id", "n_words", F.concat(F.lit(" "), folded, F.lit(" ")).alias("words"))
+    words = gated.select("id", "n_words", _once(F.concat(F.lit(" "), folded, F.lit(" ")), "words"))
     tried = F.filter(known, lambda r: F.contains(F.col("words"), F.concat(F.lit(" "), r["keyword"], F.lit(" "))))
     found = F.flatten(F.transform(tried, lambda r: _spans(F.col("words"), r)))
     places = [_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items()]
-    none = lambda column, kind: F.coalesce(column, F.array().cast(kind))
-    return words.select(
-        F.col("id").alias(key),
-        "n_words",
-        none(F.when(F.col("words").isNotNull(), F.array_sort(F.concat(*places))), "array<struct<at:int,label:string>>").alias("places"),
-        none(F.when(F.col("words").isNotNull(), _outermost(found)), "array<struct<begin:int,end:int,label:string,proof:double>>").alias("detections"),
+    given = F.col("words").isNotNull()
+    none = lambda column, kind: F.coalesce(F.when(given, column), F.array().cast(kind))
+    result = F.struct(
+        none(F.array_sort(F.concat(*places)), "array<struct<at:int,label:string>>").alias("places"),
+        none(_outermost(found), "array<struct<begin:int,end:int,label:string,proof:double>>").alias("detections"),
     )
+    return words.select(F.col("id").alias(key), "n_words", _once(result, "found")).select(key, "n_words", "found.*")

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.llm.words import slices, text_buffers
 
 ORDER = 3
-#: Bytes of training text per language, taken as whole documents in the order of a hash of their text.
+#: Bytes of training text per language, taken as whole documents by a hash of their text.
 TRAINING_BYTES = 2_000_000
 UNKNOWN = "und"
 
@@ -70,67 +71,86 @@ class ContextTree:
         return out
 
 
-def grow(samples: dict[str, list[bytes]]) -> ContextTree:
-    """A tree of all strings of up to ORDER + 1 bytes in the samples, with frozen code lengths."""
-    languages = sorted(samples)
-    joined = [b"".join(samples[x]) for x in languages]
-    data = np.frombuffer(b"".join(joined), np.uint8)
-    language = np.repeat(np.arange(len(languages)), [len(x) for x in joined])
-    begins = np.cumsum([0] + [len(t) for x in languages for t in samples[x]])[:-1]
-    since = np.arange(len(data)) - np.maximum.accumulate(np.where(np.isin(np.arange(len(data)), begins), np.arange(len(data)), 0))
-    seen = np.unique(data)
+def _training_sample(labelled: DataFrame, text: str, language: str) -> DataFrame:
+    """Whole texts of each language, about TRAINING_BYTES of them, chosen by a hash of the text."""
+    rows = labelled.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")).filter("language is not null and text is not null and text != ''")
+    sizes = rows.groupBy("language").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    share = F.xxhash64("text") / F.lit(2.0**64) + 0.5
+    return rows.join(sizes, "language").filter(share <= F.lit(float(TRAINING_BYTES)) / F.col("bytes")).select("language", "text")
+
+
+def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each string of up to ORDER + 1 bytes stands in texts of each language.
+
+    A string is written as a number: its length, then its bytes in 32 bits.
+    """
+    for batch in batches:
+        coded = batch.column(0).dictionary_encode()
+        languages, names = coded.indices.to_numpy(), coded.dictionary
+        data, offsets = text_buffers(batch.column(1))
+        for begin, end in slices(offsets):
+            own, part = offsets[begin : end + 1] - offsets[begin], data[offsets[begin] : offsets[end]].astype(np.int64)
+            place = np.arange(len(part)) - np.repeat(own[:-1], np.diff(own))
+            language = np.repeat(languages[begin:end].astype(np.int64), np.diff(own)) << 40
+            string = np.zeros(len(part), np.int64)
+            for length in range(1, ORDER + 2):
+                string[1:] = string[:-1] << 8
+                string |= part
+                found, n = np.unique((language | length << 32 | string)[place >= length - 1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(found >> 40)), pa.array(found & (1 << 40) - 1), pa.array(n)], names=["language", "string", "n"])
+
+
+def learn(labelled: DataFrame, text: str, language: str) -> ContextTree | None:
+    """The tree of a training sample; None if there is nothing to learn from.
+
+    Spark counts the strings. Only the distinct ones come to the driver, and the sample bounds them.
+    """
+    strings = _training_sample(labelled, text, language).mapInArrow(_count_strings, "language string, string long, n long")
+    counted = strings.groupBy("language", "string").agg(F.sum("n").alias("n")).toArrow()
+    if not counted.num_rows:
+        return None
+    languages = sorted(counted["language"].unique().to_pylist())
+    column = pc.index_in(counted["language"], pa.array(languages)).to_numpy()
+    keys, row = np.unique(counted["string"].to_numpy(), return_inverse=True)
+    count = np.zeros((len(keys), len(languages)))
+    count[row, column] = counted["n"].to_numpy()
+    return grow(languages, keys, count)
+
+
+def grow(languages: list[str], strings: np.ndarray, counts: np.ndarray) -> ContextTree:
+    """A tree with frozen code lengths from sorted strings, as numbers, and their counts per language.
+
+    The nodes follow the strings' order, so those short enough to be contexts come first.
+    """
+    keys = np.concatenate([[0], strings])
+    count = np.concatenate([np.zeros((2, len(languages))), counts])
+    total, length, held = len(keys) + 1, keys >> 32, keys & 0xFFFFFFFF
+    shorter = np.maximum(length - 1, 0)
+    node = lambda size, value: np.searchsorted(keys, size << 32 | value) + 1
+    parent = np.concatenate([[0], node(shorter, held >> 8)])
+    suffix = np.concatenate([[0], node(shorter, held & (1 << 8 * shorter) - 1)])  # without its first byte
+    seen = held[length == 1]
     width = len(seen) + 1
     symbols = np.full(256, width - 1)
     symbols[seen] = np.arange(len(seen))
-    symbol = symbols[data]
-
-    parents, marks, counts = [np.zeros(2, np.int64)], [np.zeros(2, np.int64)], [np.zeros((2, len(languages)))]
-    before, total = np.ones(len(data), np.int64), 2
-    for depth in range(ORDER + 1):
-        rows = np.flatnonzero(since >= depth)
-        keys, number = np.unique(before[rows] * width + symbol[rows], return_inverse=True)
-        parents.append(keys // width)
-        marks.append(keys % width)
-        counts.append(np.stack([np.bincount(number[language[rows] == x], minlength=len(keys)) for x in range(len(languages))], axis=1))
-        node = np.zeros(len(data), np.int64)
-        node[rows] = number + total
-        total += len(keys)
-        before = np.concatenate([[0], node[:-1]])
-    parent, mark, count = np.concatenate(parents), np.concatenate(marks), np.concatenate(counts)
-    child = np.zeros((total, width), np.int32)
-    child[parent[2:], mark[2:]] = np.arange(2, total)
+    child = np.zeros((1 + int((length <= ORDER).sum()), width), np.int32)
+    child[parent[2:], symbols[held[1:] & 255]] = np.arange(2, total)
 
     follow, kinds = np.zeros_like(count), np.zeros_like(count)
     np.add.at(follow, parent[2:], count[2:])
     np.add.at(kinds, parent[2:], count[2:] > 0)
-    escape = np.where(follow > 0, np.log2((follow + kinds) / np.maximum(kinds, 1)), 0)
-    suffix = np.ones(total, np.int64)  # the string without its first byte
+    escape = np.where(follow > 0, np.log2(np.maximum(follow + kinds, 1) / np.maximum(kinds, 1)), 0)
     cost = np.zeros_like(count)
     cost[0] = escape[1] + np.log2(256)  # a byte never seen costs the same after any context
-    level, first = np.concatenate([[0, 0], *(np.full(len(x), k + 1) for k, x in enumerate(parents[1:]))]), 2
     for depth in range(1, ORDER + 2):
-        here = np.flatnonzero(level == depth)
-        if depth > 1:
-            suffix[here] = child[suffix[parent[here]], mark[here]]
+        here = np.flatnonzero(length == depth) + 1
         above = follow[parent[here]]
-        shorter = cost[suffix[here]] if depth > 1 else np.full((len(here), len(languages)), np.log2(256))
-        own = np.log2((above + kinds[parent[here]]) / np.maximum(count[here], 1))
-        cost[here] = np.where(count[here] > 0, own, escape[parent[here]] + shorter)
+        without = cost[suffix[here]] if depth > 1 else np.full((len(here), len(languages)), np.log2(256))
+        own = np.log2(np.maximum(above + kinds[parent[here]], 1) / np.maximum(count[here], 1))
+        cost[here] = np.where(count[here] > 0, own, escape[parent[here]] + without)
     return ContextTree(languages, symbols, child, cost.astype(np.float32), escape.astype(np.float32))
 
 
-def training_texts(labelled: DataFrame, text: str, language: str) -> dict[str, list[bytes]]:
-    """Whole texts of each language until TRAINING_BYTES are reached, in the order of a hash."""
-    rows = labelled.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")).filter("language is not null and text is not null and text != ''")
-    sizes = rows.groupBy("language").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    share = F.xxhash64("text") / F.lit(2.0**64) + 0.5
-    some = rows.join(F.broadcast(sizes), "language").filter(share <= F.lit(float(TRAINING_BYTES)) / F.col("bytes"))
-    out: dict[str, list[bytes]] = {}
-    for row in some.select("language", "text").orderBy("language", F.xxhash64("text")).toLocalIterator():
-        out.setdefault(row["language"], []).append(row["text"].encode())
-    return out
-
-
 def identify(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
     """Per document: the language whose model codes it shortest, and that language's share of belief.
 
@@ -139,8 +159,7 @@ def identify(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: st
     the language that comes first. The score compares average code lengths, so it doesn't depend
     on how long a text is.
     """
-    samples = training_texts(labelled, text, language)
-    tree = grow(samples) if samples else None
+    tree = learn(labelled, text, language)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

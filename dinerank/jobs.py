@@ -1,6 +1,7 @@
 """Runnable jobs. Each takes a session and the folder that holds the tables and
-returns a DataFrame; writers put their tables in a new folder under the
-session's shared checkpoint folder.
+returns a DataFrame; writers put their tables in the store named by ``store``,
+which later runs build on, or else in a new one under the session's shared
+checkpoint folder.
 
 The parameters below are the reporting instants of the marts (the published
 one, after one weekly run, after catching up) and the media base of the
@@ -14,13 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerank import schemas
 from dinerank.config import LISTING_COLUMNS
 from dinerank.operators import cdc, history, ingest, quality, reports, scoring, serving, staging
 from dinerank.plans import refresh
-from dinerank.plans.store import Head, Store
+from dinerank.plans.store import Store
 from dinerank.session import new_run_folder, shared_folder
-from dinerank.sources.responses import read_responses, spread_for_parsing
 from dinerank.sources.tables import read_table
 
 # Reporting instant of the published mart (after the last applied crawl).
@@ -47,19 +46,19 @@ def search_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.scan_responses(read_responses(spark, folder))
+    return ingest.scan_responses(read_table(spark, folder, "search_responses"))
 
 
 def failed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.failed_responses(read_responses(spark, folder))
+    return ingest.failed_responses(read_table(spark, folder, "search_responses"))
 
 
 def flatten_places(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.flatten_places(read_responses(spark, folder))
+    return ingest.flatten_places(read_table(spark, folder, "search_responses"))
 
 
 def crawl_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.crawl_snapshots(read_responses(spark, folder))
+    return ingest.crawl_snapshots(read_table(spark, folder, "search_responses"))
 
 
 def redelivered_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,24 +70,24 @@ def late_landed_crawls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.conflicting_hits(read_responses(spark, folder))
+    return ingest.conflicting_hits(read_table(spark, folder, "search_responses"))
 
 
 def place_appearances(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.place_appearances(read_responses(spark, folder))
+    return ingest.place_appearances(read_table(spark, folder, "search_responses"))
 
 
 def search_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.search_outcomes(read_responses(spark, folder))
+    return ingest.search_outcomes(read_table(spark, folder, "search_responses"))
 
 
 def neighborhood_label_changes(spark: SparkSession, folder: str) -> DataFrame:
-    snapshots = ingest.crawl_snapshots(read_responses(spark, folder))
+    snapshots = ingest.crawl_snapshots(read_table(spark, folder, "search_responses"))
     return ingest.neighborhood_label_changes(snapshots, read_table(spark, folder, "restaurant_current"))
 
 
 def stale_places(spark: SparkSession, folder: str) -> DataFrame:
-    snapshots = ingest.crawl_snapshots(read_responses(spark, folder))
+    snapshots = ingest.crawl_snapshots(read_table(spark, folder, "search_responses"))
     return ingest.stale_places(read_table(spark, folder, "restaurant_current"), snapshots)
 
 
@@ -115,22 +114,37 @@ def first_seen(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.first_seen(read_table(spark, folder, "change_log"))
 
 
-def published_mart(spark: SparkSession, folder: str, as_of: dt.datetime = PUBLISHED_AS_OF) -> DataFrame:
-    """The mart over the stored current-state table and change log."""
+def published_mart(spark: SparkSession, folder: str, as_of: dt.datetime = PUBLISHED_AS_OF, store: str | None = None) -> DataFrame:
+    """The mart last published in ``store``, or else that over the folder's current-state table and change log."""
+    if store:
+        return open_store(spark, folder, "mart", store).output("mart")
     return scoring.build_restaurant_scores(
         read_table(spark, folder, "restaurant_current"), read_table(spark, folder, "change_log"), as_of
     )
 
 
-def build_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return published_mart(spark, folder)
+def build_restaurant_scores(spark: SparkSession, folder: str, as_of: dt.datetime = PUBLISHED_AS_OF, store: str | None = None) -> DataFrame:
+    """Rebuild the mart, make it the current one and return it as written."""
+    target = open_store(spark, folder, "mart", store)
+    return refresh.publish(target, target.head(), as_of, report=False)
 
 
 # ---------------------------------------------------------------- serving
 
 
-def recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.recommendations(published_mart(spark, folder), category="best_overall", limit=TOP_K)
+def recommendations(
+    spark: SparkSession,
+    folder: str,
+    category: str | None = "best_overall",
+    neighborhood: str | None = None,
+    cuisine: str | None = None,
+    price: int | None = None,
+    limit: int = TOP_K,
+    store: str | None = None,
+) -> DataFrame:
+    """The best places that pass every given filter, from the mart published in ``store`` if one is named."""
+    mart = published_mart(spark, folder, store=store)
+    return serving.recommendations(mart, category=category, neighborhood=neighborhood, cuisine=cuisine, price=price, limit=limit)
 
 
 def recommendations_hot_right_now(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +212,7 @@ def new_openings_by_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_places(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.fingerprint_places(ingest.crawl_snapshots(read_responses(spark, folder)))
+    return cdc.fingerprint_places(ingest.crawl_snapshots(read_table(spark, folder, "search_responses")))
 
 
 def _landed(spark: SparkSession, folder: str, reused: bool = False):
@@ -211,7 +225,7 @@ def _landed(spark: SparkSession, folder: str, reused: bool = False):
     per crawl, so writing them costs far less than a second parse.
     """
     responses = read_table(spark, folder, "search_responses")
-    snapshots = ingest.crawl_snapshots(spread_for_parsing(responses))
+    snapshots = ingest.crawl_snapshots(responses)
     run_times = ingest.crawl_run_times(responses)
     if reused:
         shared_folder(spark)
@@ -236,7 +250,7 @@ def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
     # keys narrow the state), so it is checkpointed once.
     shared_folder(spark)
     landed = responses.filter(F.col("crawl_id") == crawl)
-    snapshot = ingest.crawl_snapshots(spread_for_parsing(landed)).checkpoint(eager=True)
+    snapshot = ingest.crawl_snapshots(landed).checkpoint(eager=True)
     run_times = ingest.crawl_run_times(landed)
     return cdc.detect_changes(snapshot, read_table(spark, folder, "change_state"), run_times).select(*cdc.EVENT_COLUMNS)
 
@@ -283,79 +297,94 @@ def accepted_values_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.accepted_values_check(read_table(spark, folder, "change_log"), read_table(spark, folder, "restaurant_current"))
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    current = read_table(spark, folder, "restaurant_current")
-    log = read_table(spark, folder, "change_log")
-    return quality.quality_report(
-        staging.stage_restaurants(current), staging.stage_change_events(log), published_mart(spark, folder)
-    )
+def quality_report(spark: SparkSession, folder: str, as_of: dt.datetime = PUBLISHED_AS_OF, store: str | None = None) -> DataFrame:
+    """Publish the mart, check the written one and return the report as written."""
+    target = open_store(spark, folder, "checks", store)
+    refresh.publish(target, target.head(), as_of)
+    return target.output("quality_report")
+
+
+def review_growth(spark: SparkSession, folder: str, as_of: dt.datetime = PUBLISHED_AS_OF) -> DataFrame:
+    return reports.review_growth(staging.stage_change_events(read_table(spark, folder, "change_log")), as_of)
+
+
+def retry_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.retry_latency(read_table(spark, folder, "search_responses"))
+
+
+def price_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.price_tier_mix(staging.stage_restaurants(read_table(spark, folder, "restaurant_current")))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     responses, snapshots, run_times = _landed(spark, folder, reused=True)
     events = cdc.replay_changes(snapshots, read_table(spark, folder, "change_state"), run_times)
-    return reports.run_summary(spread_for_parsing(responses), snapshots, events)
+    return reports.run_summary(responses, snapshots, events)
 
 
 # ---------------------------------------------------------------- store-writing runs
 
-def open_store(spark: SparkSession, folder: str, label: str) -> Store:
-    """A new store over the tables of ``folder``, written under the shared folder."""
-    return Store(spark, folder, new_run_folder(spark, label))
+def open_store(spark: SparkSession, folder: str, label: str, root: str | None = None) -> Store:
+    """The store at ``root`` over the tables of ``folder``, or a new one under the shared folder."""
+    return Store(spark, folder, root or new_run_folder(spark, label))
+
+
+def next_crawl(store: Store, responses: DataFrame) -> int:
+    """The oldest landed crawl that the store has not applied, or the newest one if it has applied all."""
+    landed, applied = refresh.landed_crawls(responses), store.head().crawls
+    return next((c for c in landed if c not in applied), landed[-1])
 
 
-def ingest_latest_crawl(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_latest_crawl(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     responses = read_table(spark, folder, "search_responses")
-    store = open_store(spark, folder, "ingest")
-    return refresh.ingest_crawl(store, responses, newest_landed_crawl(responses)).select("crawl_id", *LISTING_COLUMNS)
+    target = open_store(spark, folder, "ingest", store)
+    return refresh.ingest_crawl(target, responses, newest_landed_crawl(responses)).select("crawl_id", *LISTING_COLUMNS)
 
 
-def _merged_listing(spark: SparkSession, folder: str, label: str, name: str) -> DataFrame:
-    """Merge the oldest landed crawl into one listing table and return the written table."""
+def _merged_listing(spark: SparkSession, folder: str, label: str, name: str, store: str | None) -> DataFrame:
+    """Merge the next crawl into one listing table, make the merged table current and return it."""
     responses = read_table(spark, folder, "search_responses")
-    store = open_store(spark, folder, label)
-    crawl = oldest_landed_crawl(responses)
-    snapshot = refresh.ingest_crawl(store, responses, crawl)
-    merged = refresh.listing_tables(store, store.head(), snapshot)[name]
-    return store.read(store.write_version(name, crawl, merged), schemas.TABLES[name])
+    target = open_store(spark, folder, label, store)
+    crawl, head = next_crawl(target, responses), target.head()
+    merged = refresh.listing_tables(target, head, refresh.ingest_crawl(target, responses, crawl))[name]
+    return target.table(name, target.commit_step(head, {name: target.write_version(name, crawl, merged)}))
 
 
-def upsert_current_restaurants(spark: SparkSession, folder: str) -> DataFrame:
-    return _merged_listing(spark, folder, "upsert-current", "restaurant_current")
+def upsert_current_restaurants(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    return _merged_listing(spark, folder, "upsert-current", "restaurant_current", store)
 
 
-def upsert_place_photos(spark: SparkSession, folder: str) -> DataFrame:
-    return _merged_listing(spark, folder, "upsert-photos", "place_photos")
+def upsert_place_photos(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    return _merged_listing(spark, folder, "upsert-photos", "place_photos", store)
 
 
-def append_change_events(spark: SparkSession, folder: str) -> DataFrame:
+def append_change_events(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Log the next crawl's events; a retry replaces that crawl's part of the log."""
     responses = read_table(spark, folder, "search_responses")
-    store = open_store(spark, folder, "append-events")
-    crawl = oldest_landed_crawl(responses)
-    head = store.head()
-    snapshot, run_times = refresh.crawl_inputs(store, refresh.ingest_crawls(store, responses, [crawl]), crawl)
-    events, _ = refresh.change_tables(store, head, snapshot, run_times)
-    log_dir = store.write_events(crawl, events)
-    return store.change_log(Head(head.gen, [crawl], {crawl: log_dir}))
+    target = open_store(spark, folder, "append-events", store)
+    crawl, head = next_crawl(target, responses), target.head()
+    if crawl in head.crawls:
+        return target.change_log(head)
+    snapshot, run_times = refresh.crawl_inputs(target, refresh.ingest_crawls(target, responses, [crawl]), crawl)
+    events, _ = refresh.change_tables(target, head, snapshot, run_times)
+    return target.change_log(target.commit_step(head, {}, {crawl: target.write_events(crawl, events)}))
 
 
-def apply_change_capture(spark: SparkSession, folder: str) -> DataFrame:
+def apply_change_capture(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     responses = read_table(spark, folder, "search_responses")
-    store = open_store(spark, folder, "apply-changes")
-    head = refresh.apply_crawl(store, responses, oldest_landed_crawl(responses))
-    return store.table("change_state", head)
+    target = open_store(spark, folder, "apply-changes", store)
+    return target.table("change_state", refresh.apply_crawl(target, responses, next_crawl(target, responses)))
 
 
-def refresh_crawl(spark: SparkSession, folder: str, as_of: dt.datetime = REFRESH_AS_OF) -> DataFrame:
+def refresh_crawl(spark: SparkSession, folder: str, as_of: dt.datetime = REFRESH_AS_OF, store: str | None = None) -> DataFrame:
     responses = read_table(spark, folder, "search_responses")
-    store = open_store(spark, folder, "refresh")
-    return refresh.refresh_crawl(store, responses, oldest_landed_crawl(responses), as_of)
+    target = open_store(spark, folder, "refresh", store)
+    return refresh.refresh_crawl(target, responses, next_crawl(target, responses), as_of)
 
 
-def catch_up_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = CATCH_UP_AS_OF) -> DataFrame:
+def catch_up_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = CATCH_UP_AS_OF, store: str | None = None) -> DataFrame:
     responses = read_table(spark, folder, "search_responses")
-    store = open_store(spark, folder, "catch-up")
-    return refresh.catch_up(store, responses, as_of)
+    return refresh.catch_up(open_store(spark, folder, "catch-up", store), responses, as_of)
 
 
 # ---------------------------------------------------------------- history and exports
@@ -435,6 +464,7 @@ LIST_CUISINES_SQL = _MART_SQL + serving.LIST_CUISINES_SQL
 NEIGHBORHOOD_SUMMARY_SQL = _MART_SQL + serving.NEIGHBORHOOD_SUMMARY_SQL
 RESTAURANT_CARDS_SQL = _MART_SQL + serving.RESTAURANT_CARDS_SQL.replace("{base}", MEDIA_BASE)
 OPENING_HOURS_SQL = _MART_SQL + serving.OPENING_HOURS_SQL
+REVIEW_GROWTH_SQL = reports.REVIEW_GROWTH_SQL.format(as_of=PUBLISHED_AS_OF)
 QUALITY_REPORT_SQL = _MART_SQL + quality.QUALITY_REPORT_SELECT_SQL
 NEW_OPENINGS_BY_WEEK_SQL = """
 WITH first_seen AS (

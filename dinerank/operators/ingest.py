@@ -56,11 +56,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A usable attempt has status 200 and a body that is a JSON object; '{}' is
     usable and simply has no places. The body is parsed once.
     """
-    doc = F.from_json("body", schemas.RESPONSE_BODY, _BODY_OPTIONS)
+    doc = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), schemas.RESPONSE_BODY, _BODY_OPTIONS)
     return responses.withColumn("_doc", doc).withColumn(
         "usable",
         (F.col("status") == 200)
-        & F.col("_doc").isNotNull()
+        & F.col("_doc.body").isNotNull()
         & F.col(f"_doc.{schemas.CORRUPT_COLUMN}").isNull(),
     )
 
@@ -102,7 +102,7 @@ def exploded_from_parsed(parsed: DataFrame) -> DataFrame:
     move below the parsing and parse every body again.
     """
     attempt = ("response_id", "crawl_id", "query_rank", "neighborhood", "crawled_at")
-    places = F.posexplode_outer(F.when(F.col("usable"), F.col("_doc.places"))).alias("result_rank", "p")
+    places = F.posexplode_outer(F.when(F.col("usable"), F.col("_doc.body.places"))).alias("result_rank", "p")
     return parsed.select(*attempt, places).filter("result_rank is not null").select(*attempt, "result_rank", _decoded(F.col("p")).alias("p"))
 
 

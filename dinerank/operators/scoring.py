@@ -233,7 +233,11 @@ def build_restaurant_scores(
 ) -> DataFrame:
     """The 24-column mart, one row per rated place of the current-state table."""
     staged = stage_restaurants(current)
-    features = log_features(stage_change_events(log), as_of, config)
+    # Only updates inside the velocity window need their images parsed.
+    cutoff = velocity_window_start(as_of_literal(as_of), config)
+    recent = (F.col("change_type") == "UPDATE") & (F.col("detected_at") >= cutoff)
+    images = {c: F.when(recent, F.col(c)) for c in ("old_value", "new_value")}
+    features = log_features(stage_change_events(log.withColumns(images)), as_of, config)
     return score_places(staged, features, as_of, config)
 
 

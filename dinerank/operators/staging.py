@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dinerank.config import CHANGE_TYPES, PRICE_TIERS
 
 # Only these two keys of a change image are needed downstream.
-_IMAGE_NUMBERS = "rating DOUBLE, review_count LONG"
+_IMAGE_NUMBERS = "image STRUCT<rating: DOUBLE, review_count: DOUBLE>"
 
 STAGED_COLUMNS = (
     "place_id",
@@ -61,8 +61,12 @@ def stage_restaurants(current: DataFrame, keep: list[str] | None = None) -> Data
 
 
 def image_numbers(image: Column) -> Column:
-    """Rating and review count read out of one JSON change image; malformed JSON fails the job."""
-    return F.from_json(image, _IMAGE_NUMBERS, {"mode": "FAILFAST"})
+    """Rating and review count read out of one JSON change image; malformed JSON fails the job.
+
+    The image is parsed as the value of one key, so that an empty one or text after its end fails, too.
+    """
+    whole = F.concat(F.lit('{"image":'), image, F.lit("}"))
+    return F.from_json(whole, _IMAGE_NUMBERS, {"mode": "FAILFAST", "allowSingleQuotes": "false"})["image"]
 
 
 def stage_change_events(log: DataFrame) -> DataFrame:
@@ -87,8 +91,8 @@ def stage_change_events(log: DataFrame) -> DataFrame:
         "detected_at",
         F.col("_new.rating").alias("new_rating"),
         F.col("_old.rating").alias("old_rating"),
-        F.col("_new.review_count").alias("new_review_count"),
-        F.col("_old.review_count").alias("old_review_count"),
+        F.col("_new.review_count").cast("long").alias("new_review_count"),
+        F.col("_old.review_count").cast("long").alias("old_review_count"),
     )
 
 

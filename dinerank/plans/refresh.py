@@ -8,6 +8,8 @@ its lineage at the store and a lost executor only re-runs the current step.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import zlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +22,6 @@ from dinerank.operators import cdc, ingest, quality, scoring, staging
 from dinerank.operators.upsert import keyed_upsert
 from dinerank.plans.store import Head, Ingested, Store, ingest_folder
 from dinerank.schemas import RESTAURANT_CURRENT
-from dinerank.sources.responses import spread_for_parsing
 
 RUN_TIMES = "run_ts timestamp_ntz"
 ERROR_ROWS = "response_id bigint, query_rank bigint, neighborhood string, status int, landed_at timestamp_ntz, reason string"
@@ -38,7 +39,7 @@ def ingest_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> Inge
     its error rows and its run time, partitioned by crawl in a new folder."""
     done = ingest_folder(store)
     wanted = responses.filter(F.col("crawl_id").isin(*crawls))
-    parsed = ingest.parse_responses(spread_for_parsing(wanted)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ingest.parse_responses(wanted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.failed_from_parsed(parsed).write.partitionBy("crawl_id").parquet(done.part_root("errors"))
         snapshots = ingest.first_sightings(ingest.listing_from_parsed(parsed))
@@ -166,15 +167,27 @@ def reapply_from(store: Store, responses: DataFrame, crawl_id: int, changed: set
     return apply_in_order(store, responses, crawls, head, reuse)
 
 
-def publish(store: Store, head: Head, as_of: dt.datetime, config: ScoreConfig = DEFAULT_SCORES) -> DataFrame:
-    """Rebuild the mart over the committed store, publish it, then write the quality report."""
-    label = f"after={head.last if head.last is not None else 'base'}"
-    current = store.table("restaurant_current", head)
-    log = store.change_log(head)
-    mart = store.write_output("mart", label, scoring.build_restaurant_scores(current, log, as_of, config))
-    report = quality.quality_report(staging.stage_restaurants(current), staging.stage_change_events(log), mart)
-    store.write_output("quality_report", label, report)
-    return mart
+def publish(
+    store: Store, head: Head, as_of: dt.datetime, config: ScoreConfig = DEFAULT_SCORES, report: bool = True
+) -> DataFrame:
+    """Rebuild the mart over the committed store, check the written mart and make both current.
+
+    Nothing is written when the newest commit already published the same state.
+    """
+    names = ["mart", "quality_report"] if report else ["mart"]
+    label = f"as-of={as_of:%Y%m%dT%H%M%S}-scores={zlib.crc32(repr(config).encode()):08x}"
+    published = f"gen={head.gen - 1}-{label}-"
+    if all(os.path.basename(head.tables.get(name, "")).startswith(published) for name in names):
+        return store.output("mart", head)
+    folder = f"gen={head.gen}-{label}"
+    current, log = store.table("restaurant_current", head), store.change_log(head)
+    mart = scoring.build_restaurant_scores(current, log, as_of, config)
+    written = {"mart": store.write_new(os.path.join("mart", folder), mart)}
+    if report:
+        mart = store.read(written["mart"], mart.schema)
+        checks = quality.quality_report(staging.stage_restaurants(current), staging.stage_change_events(log), mart)
+        written["quality_report"] = store.write_new(os.path.join("quality_report", folder), checks)
+    return store.output("mart", store.commit_step(head, written))
 
 
 def refresh_crawl(store: Store, responses: DataFrame, crawl_id: int, as_of: dt.datetime) -> DataFrame:

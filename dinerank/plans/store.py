@@ -12,7 +12,7 @@ or deleted:
     <root>/commits/record-<n>-<token>/                   one commit record
 
 A commit record lists the applied crawls, the change-log folder of each and
-the folder of each current table. A crawl becomes visible only when a record
+the folder of each current table, mart and quality report. A crawl becomes visible only when a record
 listing it is written, after all its tables; a run stopped before that leaves
 folders no record points to, and its retry writes new ones. So no event is lost
 or logged twice, and a retried crawl "replaces" its output by pointing the next
@@ -85,7 +85,9 @@ class Store:
         try:
             records = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
             rows = records.parquet(self.path("commits")).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         heads = [
             Head(
@@ -105,6 +107,8 @@ class Store:
         return found[-1] if found else Head()
 
     def _record(self, head: Head) -> Head:
+        if self.head().gen >= head.gen:
+            raise RuntimeError(f"another run has advanced the store past generation {head.gen - 1}; run again on top of it")
         row = self.spark.createDataFrame([(head.gen, head.crawls, head.logs, head.tables, head.inputs)], _COMMIT_SCHEMA)
         row.coalesce(1).write.parquet(self.path("commits", f"record-{head.gen}-{token()}"))
         return head
@@ -121,6 +125,10 @@ class Store:
             )
         )
 
+    def commit_step(self, head: Head, tables: dict[str, str], logs: dict[int, str] | None = None) -> Head:
+        """Make written tables and change-log folders current without marking a crawl as applied."""
+        return self._record(Head(head.gen + 1, head.crawls, {**head.logs, **(logs or {})}, {**head.tables, **tables}, head.inputs))
+
     def rollback(self, head: Head, keep_below: int) -> Head:
         """A new record equal to the last one that listed only crawls below ``keep_below``."""
         kept = [c for c in head.crawls if c < keep_below]
@@ -143,7 +151,7 @@ class Store:
         """The base log plus the events of every crawl the commit lists."""
         head = head or self.head()
         log = read_table(self.spark, self.base, "change_log")
-        dirs = [head.logs[c] for c in head.crawls]
+        dirs = list(head.logs.values())
         if dirs:
             log = log.unionByName(self.read_many(dirs, schemas.CHANGE_LOG))
         return log
@@ -156,7 +164,10 @@ class Store:
         (for example the snapshot of a crawl whose every attempt failed)."""
         try:
             return self.read(path, schema)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            self.read(os.path.dirname(path), schema)  # the output itself must be there
             return self.spark.createDataFrame([], schema)
 
     def read_many(self, paths: list[str], schema: T.StructType) -> DataFrame:
@@ -179,10 +190,9 @@ class Store:
         """Write one crawl's change events into a new folder of its log partition."""
         return self.write_new(os.path.join("change_log", f"crawl_id={crawl_id}", "attempt"), df)
 
-    def write_output(self, name: str, label: str, df: DataFrame) -> DataFrame:
-        """Write a derived table (mart, report) for one state and return it read back."""
-        target = self.write_new(os.path.join(name, label), df)
-        return self.spark.read.schema(df.schema).parquet(target)
+    def output(self, name: str, head: Head | None = None) -> DataFrame:
+        """The current mart or quality report, as last published."""
+        return self.spark.read.parquet((head or self.head()).tables[name])
 
 
 @dataclass

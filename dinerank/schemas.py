@@ -82,7 +82,8 @@ TABLES = {
 # a number written as a string, or a string where a number was expected, does
 # not turn a well-formed body into a corrupt one. Nested fields are read as their
 # JSON text and decoded one by one, so a mistyped one costs only itself. The
-# corrupt-record column is set when the body is not a JSON object.
+# corrupt-record column is set when the body is not a JSON object. The body is parsed as the
+# value of one key, so that text after its end is an error, too.
 CORRUPT_COLUMN = "_corrupt_body"
 PLACE = _struct(
     ("id", S),
@@ -104,7 +105,7 @@ NESTED_FIELDS = {
     "regularOpeningHours": _struct(("weekdayDescriptions", STRINGS)),
     "photos": T.ArrayType(_struct(("name", S))),
 }
-RESPONSE_BODY = _struct(("places", T.ArrayType(PLACE)), (CORRUPT_COLUMN, S))
+RESPONSE_BODY = _struct(("body", _struct(("places", T.ArrayType(PLACE)))), (CORRUPT_COLUMN, S))
 
 # The nine tracked fields as typed values, in their table order.
 TRACKED_TYPES = {

@@ -1,4 +1,4 @@
-"""Readers for the stored tables and the landed search responses."""
+"""Readers for the stored tables."""
 
 from dinerank.sources.tables import read_table, table_path
 

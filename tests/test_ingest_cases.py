@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from dinerank import schemas
-from dinerank.operators import ingest
+from dinerank.operators import ingest, reports
 from dinerank.plans.refresh import photo_rows
 
 T0 = dt.datetime(2026, 1, 4, 6, 0)
@@ -65,10 +65,25 @@ def test_scan_keeps_positions_and_counts_copies_once(responses):
 
 
 def test_a_mistyped_field_costs_only_itself(spark):
-    # Made-up bodies: types as text, a name as a number, and a body in single quotes.
-    bodies = ['{"places":[{"id":"a","types":"bar","rating":4},{"id":"b","displayName":7,"types":["bar"]}]}', "{'places':[{'id':'c'}]}"]
+    # Made-up bodies: types as text, a name as a number, a body in single quotes, text after a body, and no objects.
+    bodies = ['{"places":[{"id":"a","types":"bar","rating":4},{"id":"b","displayName":7,"types":["bar"]}]}', "{'places':[{'id':'c'}]}", '{"places":[{"id":"d"}]} more', "", "[]", "7", "null"]
     rows = [(k, 7, T0, k, 1, "North", "restaurant", "food", T0, 200, body) for k, body in enumerate(bodies)]
     landed = spark.createDataFrame(rows, schemas.SEARCH_RESPONSES)
     found = {r["place_id"]: (r["name"], r["types"], r["rating"]) for r in ingest.crawl_snapshots(landed).collect()}
     assert found == {"a": ("", [], 4.0), "b": ("", ["bar"], None)}
-    assert [(r["query_rank"], r["reason"]) for r in ingest.failed_responses(landed).collect()] == [(1, "parse")]
+    assert {r["query_rank"]: r["reason"] for r in ingest.failed_responses(landed).collect()} == dict.fromkeys(range(1, 7), "parse")
+
+
+def test_snapshots_parse_each_body_once(responses):
+    plan = ingest.crawl_snapshots(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(body") == 1
+
+
+def test_retry_latency(spark):
+    # Made-up attempts (request, second sent, second landed, status): two recovered requests, one lost and one fine.
+    attempts = [(0, 0, 1, 503), (0, 10, 12, 200), (1, 1, 2, 429), (1, 5, 6, 500), (1, 20, 21, 200), (2, 3, 4, 403), (3, 4, 5, 200)]
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    rows = [(k, 7, at(sent), rank, 1, "North", "restaurant", "food", at(landed), status, "{}") for k, (rank, sent, landed, status) in enumerate(attempts)]
+    rows += [rows[1], (9, 8, at(0), 0, 1, "North", "restaurant", "food", at(1), 200, "{}")]
+    found = {tuple(r) for r in reports.retry_latency(spark.createDataFrame(rows, schemas.SEARCH_RESPONSES)).collect()}
+    assert found == {(7, 3, 2, 16.0, 20.0, 2.5, 3), (8, 0, 0, None, None, None, None)}

@@ -53,9 +53,15 @@ def test_first_sightings_do_not_depend_on_row_order_or_partitions(spark, small):
 
 
 def test_malformed_change_image_fails_the_job(spark):
-    # A made-up log row whose image is cut off mid-text.
-    log = spark.createDataFrame(
-        [("e1", "P", "UPDATE", '{"rating": 4.0}', '{"rating": 4.', dt.datetime(2026, 1, 1))], schemas.CHANGE_LOG
-    )
-    with pytest.raises(Exception):
-        staging.stage_change_events(log).collect()
+    # Made-up log rows whose image is cut off mid-text, empty, followed by text or in single quotes.
+    for image in ('{"rating": 4.', "", '{"rating": 4.0} more', "{'rating': 4.0}"):
+        log = spark.createDataFrame([("e1", "P", "UPDATE", '{"rating": 4.0}', image, dt.datetime(2026, 1, 1))], schemas.CHANGE_LOG)
+        with pytest.raises(Exception):
+            staging.stage_change_events(log).collect()
+
+
+def test_whole_numbers_in_change_images_may_have_a_fraction(spark):
+    # A made-up log row with both ways to write a count.
+    log = spark.createDataFrame([("e1", "P", "UPDATE", '{"review_count": 5.0}', '{"review_count": 6}', dt.datetime(2026, 1, 1))], schemas.CHANGE_LOG)
+    row = staging.stage_change_events(log).first()
+    assert (row["old_review_count"], row["new_review_count"]) == (5, 6)

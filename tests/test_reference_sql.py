@@ -3,7 +3,7 @@
 import pytest
 
 from dinerank import jobs
-from dinerank.operators import cdc, ingest, quality, scoring, staging
+from dinerank.operators import cdc, ingest, quality, reports, scoring, staging
 from tests.compare import diff
 
 REFERENCE = {
@@ -47,6 +47,8 @@ REFERENCE = {
     "state_consistency_check": cdc.STATE_CONSISTENCY_CHECK_SQL,
     "rating_history": cdc.RATING_HISTORY_SQL,
     "change_field_diffs": cdc.CHANGE_FIELD_DIFFS_SQL,
+    "review_growth": jobs.REVIEW_GROWTH_SQL,
+    "price_tier_mix": reports.PRICE_TIER_MIX_SQL,
     "place_appearances": ingest.PLACE_APPEARANCES_SQL,
     "search_outcomes": ingest.SEARCH_OUTCOMES_SQL,
 }

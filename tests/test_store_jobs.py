@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dinerank import jobs
 from dinerank.config import CATEGORIES, LISTING_COLUMNS, TRACKED_FIELDS
+from dinerank.plans import refresh
 from dinerank.sources.tables import read_table
 from tests.compare import normalized
 
@@ -126,3 +127,26 @@ def test_detect_changes_is_the_same_without_broadcasts(spark, folder):
     finally:
         spark.conf.set(key, before)
     assert shuffled == broadcast
+
+
+def test_jobs_build_on_a_lasting_store(spark, small):
+    root = jobs.new_run_folder(spark, "lasting")
+    crawls = refresh.landed_crawls(read_table(spark, small, "search_responses"))
+    log = jobs.append_change_events(spark, small, store=root).count()
+    assert jobs.append_change_events(spark, small, store=root).count() == log
+    jobs.upsert_current_restaurants(spark, small, store=root)
+    store = jobs.open_store(spark, small, "lasting", root)
+    assert "restaurant_current" in store.head().tables and store.head().crawls == []
+    mart = jobs.refresh_crawl(spark, small, store=root)
+    assert store.head().crawls == crawls[:1] and store.change_log().count() == log
+    assert _set(store.output("mart"), mart.columns) == _set(mart, mart.columns)
+    assert store.output("quality_report").count() == 19
+    gen = store.head().gen
+    refresh.refresh_crawl(store, read_table(spark, small, "search_responses"), crawls[0], jobs.REFRESH_AS_OF)
+    assert store.head().gen == gen
+    assert jobs.recommendations(spark, small, category=None, price=2, limit=3, store=root).count() <= 3
+    stale = store.head()
+    jobs.refresh_crawl(spark, small, store=root)
+    assert store.head().crawls == crawls[:2]
+    with pytest.raises(RuntimeError):
+        store.commit_step(stale, {})

@@ -290,7 +290,7 @@ def search_outcomes(responses: DataFrame) -> DataFrame:
             "query_rank",
             "response_id",
             "usable",
-            F.when(F.col("usable"), F.size(F.filter(F.coalesce("_doc.places", F.array()), valid_id)))
+            F.when(F.col("usable"), F.size(F.filter(F.coalesce("_doc.body.places", F.array()), valid_id)))
             .otherwise(0)
             .alias("_hits"),
         )

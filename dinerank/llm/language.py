@@ -72,11 +72,14 @@ class ContextTree:
 
 
 def _training_sample(labelled: DataFrame, text: str, language: str) -> DataFrame:
-    """Whole texts of each language, about TRAINING_BYTES of them, chosen by a hash of the text."""
+    """Whole texts of each language, about TRAINING_BYTES of them, chosen by a hash of the text.
+
+    The sizes are broadcast: they have one row per language, as the tree has one column.
+    """
     rows = labelled.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")).filter("language is not null and text is not null and text != ''")
     sizes = rows.groupBy("language").agg(F.sum(F.octet_length("text")).alias("bytes"))
     share = F.xxhash64("text") / F.lit(2.0**64) + 0.5
-    return rows.join(sizes, "language").filter(share <= F.lit(float(TRAINING_BYTES)) / F.col("bytes")).select("language", "text")
+    return rows.join(F.broadcast(sizes), "language").filter(share <= F.lit(float(TRAINING_BYTES)) / F.col("bytes")).select("language", "text")
 
 
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

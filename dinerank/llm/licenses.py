@@ -2,7 +2,7 @@
 
 Each license has names; each phrasing says in which words a name is used and how much that proves.
 Together they give a few hundred regular expressions over a text's words. A text is looked at only
-if it has a word that some rule needs, and a rule is tried only if the text has its own. A detection
+if it has a string that some rule needs, and a rule is tried only if the text has its own. A detection
 inside a longer one is dropped; of two for the same words, the rule that comes first wins.
 """
 
@@ -11,40 +11,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: label, the word that a text must have, names as regular expressions over single-spaced words
+#: label, a string that every match holds (with the blanks around it, if these are in the string), names as regular expressions over single-spaced words
 LICENSES = (
-    ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
-    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("apache", "apache", r"apache(?: software)? license"),
-    ("mit", "license", r"(?:mit(?: x11)?|x11) license"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: license)?"),
-    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: license)?"),
-    ("bsd", "bsd", r"bsd(?: style)?(?: license)?"),
+    ("apache-2.0", " apache ", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
+    ("apache-1.1", " apache ", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
+    ("apache", " apache ", r"apache(?: software)? license"),
+    ("mit", " license ", r"(?:mit(?: x11)?|x11) license"),
+    ("bsd-2-clause", " bsd ", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: license)?"),
+    ("bsd-3-clause", " bsd ", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: license)?"),
+    ("bsd", " bsd ", r"bsd(?: style)?(?: license)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: ?v| version)? ?2(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: ?v| version)? ?3(?: 0)?"),
-    ("gpl-2.0", "license", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? version 2(?: 0)?"),
-    ("gpl-3.0", "license", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? version 3(?: 0)?"),
-    ("lgpl", "license", r"(?:gnu )?(?:lesser|library) general public license(?: version [23](?: [01])?)?"),
+    ("gpl-2.0", " license ", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? version 2(?: 0)?"),
+    ("gpl-3.0", " license ", r"(?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? version 3(?: 0)?"),
+    ("lgpl", " license ", r"(?:gnu )?(?:lesser|library) general public license(?: version [23](?: [01])?)?"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: ?v| version)?(?: ?[23](?: [01])?)?"),
-    ("agpl-3.0", "license", r"(?:gnu )?affero general public license(?: version 3)?"),
+    ("agpl-3.0", " license ", r"(?:gnu )?affero general public license(?: version 3)?"),
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?: ?v| version)?(?: ?3(?: 0)?)?"),
-    ("mpl-2.0", "license", r"mozilla public license(?: version)?(?: 2 0)?"),
-    ("epl", "license", r"eclipse public license(?: version)?(?: [12] 0)?"),
-    ("cddl", "cddl", r"cddl(?: 1 [01])?"),
-    ("isc", "license", r"isc license"),
-    ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("zlib", "license", r"zlib(?: libpng)? license"),
-    ("artistic", "license", r"artistic license(?: [12] 0)?"),
-    ("boost", "license", r"boost software license(?: version)?(?: 1 0)?"),
-    ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-nc-nd", "cc", r"cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [1-4] [05])?"),
-    ("cc-by-nc", "cc", r"cc by nc(?: [1-4] [05])?"),
-    ("cc-by-nd", "cc", r"cc by nd(?: [1-4] [05])?"),
-    ("cc-by-sa", "cc", r"cc by sa(?: [1-4] [05])?"),
-    ("creative-commons", "commons", r"creative commons(?: attribution)?(?: non ?commercial)?(?: share ?alike| no ?deriv(?:ative)?s)?(?: [1-4] [05])?(?: international)?(?: license)?"),
-    ("public-domain", "domain", r"public domain"),
-    ("proprietary", "proprietary", r"proprietary and confidential"),
+    ("mpl-2.0", " license ", r"mozilla public license(?: version)?(?: 2 0)?"),
+    ("epl", " license ", r"eclipse public license(?: version)?(?: [12] 0)?"),
+    ("cddl", " cddl ", r"cddl(?: 1 [01])?"),
+    ("isc", " license ", r"isc license"),
+    ("unlicense", " unlicense ", r"(?:the )?unlicense"),
+    ("zlib", " license ", r"zlib(?: libpng)? license"),
+    ("artistic", " license ", r"artistic license(?: [12] 0)?"),
+    ("boost", " license ", r"boost software license(?: version)?(?: 1 0)?"),
+    ("cc0", " cc0 ", r"cc0(?: 1 0)?(?: universal)?"),
+    ("cc-by-nc-nd", " cc ", r"cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", " cc ", r"cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc", " cc ", r"cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nd", " cc ", r"cc by nd(?: [1-4] [05])?"),
+    ("cc-by-sa", " cc ", r"cc by sa(?: [1-4] [05])?"),
+    ("creative-commons", " commons ", r"creative commons(?: attribution)?(?: non ?commercial)?(?: share ?alike| no ?deriv(?:ative)?s)?(?: [1-4] [05])?(?: international)?(?: license)?"),
+    ("public-domain", " domain ", r"public domain"),
+    ("proprietary", " proprietary ", r"proprietary and confidential"),
 )
 #: how much a phrasing proves, and its words around a name
 PHRASINGS = (
@@ -124,13 +124,13 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts have no words and no detections. Repeated rows each get their own result.
     """
     known = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in rule.items())) for rule in rules()))
-    needed = sorted({k for _, k, _ in LICENSES} | {"license", "cc", "reserved"})
-    some_word = "(?i)(?:" + "|".join(needed) + ")(?![a-z])"
+    needed = sorted({k for _, k, _ in LICENSES} | {" license ", " cc ", " reserved "})
+    some_word = "(?i)" + "|".join(k.strip() + "(?![a-z])" * k.endswith(" ") for k in needed)
     own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     gated = own.select("id", _word_count(F.col("text")).alias("n_words"), F.when(F.col("text").rlike(some_word), F.col("text")).alias("text"))
     folded = F.btrim(F.regexp_replace(F.translate("text", _UPPER, _LOWER), _SEPARATORS, " "))
     words = gated.select("id", "n_words", _once(F.concat(F.lit(" "), folded, F.lit(" ")), "words"))
-    tried = F.filter(known, lambda r: F.contains(F.col("words"), F.concat(F.lit(" "), r["keyword"], F.lit(" "))))
+    tried = F.filter(known, lambda r: F.contains(F.col("words"), r["keyword"]))
     found = F.flatten(F.transform(tried, lambda r: _spans(F.col("words"), r)))
     places = [_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items()]
     given = F.col("words").isNotNull()

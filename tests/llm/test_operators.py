@@ -185,6 +185,12 @@ def test_licenses(spark):
     assert all(found[k]["n_words"] == len(ALNUM.findall(folded(t))) for k, t in enumerate(texts))
 
 
+def test_licenses_named_in_one_word(spark):
+    names = {"GPLv2": "gpl-2.0", "GPLv3": "gpl-3.0", "GPL3": "gpl-3.0", "LGPLv2.1": "lgpl", "LGPLv3": "lgpl", "AGPLv3": "agpl-3.0"}
+    found = {r["doc_id"]: r for r in licenses.detect_licenses(frame(spark, [f"Released under {name}" for name in names])).collect()}
+    assert [[(d["label"], d["proof"]) for d in found[k]["detections"]] for k in range(len(names))] == [[(label, 1.0)] for label in names.values()]
+
+
 def test_language_models(spark):
     rng = random.Random(5)
     kinds = {"en": "the ing of tion and".split(), "de": "der ung über sch ein".split()}

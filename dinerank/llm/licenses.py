@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Bare `mit` is also a German word ("with"), so it counts only where a phrasing leads up to it. "See mit" is German too ("lake with").
+AFTER_PHRASING = r"(?<! see )mit"
 #: label, a string that every match holds (with the blanks around it, if these are in the string), names as regular expressions over single-spaced words
 LICENSES = (
     ("apache-2.0", " apache ", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apache-1.1", " apache ", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache", " apache ", r"apache(?: software)? license"),
-    ("mit", " license ", r"(?:mit(?: x11)?|x11) license"),
+    ("mit", " license", r"(?:mit(?: x11)?|x11) license[sd]?"),
+    ("mit", " x11 ", r"mit x11"),
+    ("mit", " mit ", AFTER_PHRASING),
     ("bsd-2-clause", " bsd ", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: license)?"),
     ("bsd-3-clause", " bsd ", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: license)?"),
     ("bsd", " bsd ", r"bsd(?: style)?(?: license)?"),
@@ -64,6 +68,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 # Between words once A-Z are folded, and before.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A bare `mit` after any of the words that phrasings have right before a name.
+_LED_UP_TO = rf"(?:under|of|the|an?|to|identifier|licensed?|is|by){_BETWEEN_WORDS}mit(?![a-z])"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -74,7 +80,7 @@ def _whole(pattern: str) -> str:
 
 def rules() -> list[dict[str, object]]:
     """All signature rules, in order."""
-    pairs = [(phrasing, license) for phrasing in PHRASINGS for license in LICENSES]
+    pairs = [(phrasing, license) for phrasing in PHRASINGS for license in LICENSES if (phrasing[1], license[2]) != ("{}", AFTER_PHRASING)]
     return [{"rule": k, "label": label, "keyword": keyword, "pattern": _whole(words.format(f"(?:{name})")), "proof": proof} for k, ((proof, words), (label, keyword, name)) in enumerate(pairs)]
 
 
@@ -124,8 +130,8 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts have no words and no detections. Repeated rows each get their own result.
     """
     known = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in rule.items())) for rule in rules()))
-    needed = sorted({k for _, k, _ in LICENSES} | {" license ", " cc ", " reserved "})
-    some_word = "(?i)" + "|".join(k.strip() + "(?![a-z])" * k.endswith(" ") for k in needed)
+    needed = sorted({k for _, k, name in LICENSES if name != AFTER_PHRASING} | {" license", " cc ", " reserved "})
+    some_word = "(?i)" + "|".join([*(k.strip() + "(?![a-z])" * k.endswith(" ") for k in needed), _LED_UP_TO])
     own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     gated = own.select("id", _word_count(F.col("text")).alias("n_words"), F.when(F.col("text").rlike(some_word), F.col("text")).alias("text"))
     folded = F.btrim(F.regexp_replace(F.translate("text", _UPPER, _LOWER), _SEPARATORS, " "))

@@ -191,6 +191,15 @@ def test_licenses_named_in_one_word(spark):
     assert [[(d["label"], d["proof"]) for d in found[k]["detections"]] for k in range(len(names))] == [[(label, 1.0)] for label in names.values()]
 
 
+def test_bare_mit_counts_after_a_phrasing(spark):
+    named = ["SPDX-License-Identifier: MIT", "licensed under MIT", "released under the MIT and BSD terms", "License: MIT", "the license is MIT", "licensed MIT", "governed by MIT", "governed by an MIT", "subject to MIT"]
+    named += ["subject to the terms of MIT", "dedicated to MIT", "copy of MIT", "see the MIT", "MIT/X11", "BSD and MIT licenses", "MIT-licensed"]
+    german = ["Wir gehen mit Hund", "das Haus am See mit Garten"]
+    found = {r["doc_id"]: [d["label"] for d in r["detections"]] for r in licenses.detect_licenses(frame(spark, named + german)).collect()}
+    assert [k for k in range(len(named)) if "mit" not in found[k]] == []
+    assert found[len(named)] == found[len(named) + 1] == []
+
+
 def test_language_models(spark):
     rng = random.Random(5)
     kinds = {"en": "the ing of tion and".split(), "de": "der ung über sch ein".split()}

@@ -1,4 +1,10 @@
-"""Boilerplate lines: those that a large share of a site's pages repeat."""
+"""Boilerplate lines: those that many of a site's pages repeat.
+
+A short line can recur by chance, so a large share of the pages must hold it. For lines of several
+words a small share is enough, and for long ones a smaller one. Copies of a whole page repeat all
+of its lines, though, and must not lose them: below the large share, a page counts only if at least
+as many of its lines are its own as recur.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +14,9 @@ from pyspark.sql import functions as F
 #: A line goes when more than this share of its site's pages hold it, and at least so many pages.
 RATIO = 0.1
 LEAST_PAGES = 3
+#: The same for lines of five words or 40 bytes, and for those of 150 bytes.
+WORDS_RATIO = 0.005
+LONG_RATIO = 0.001
 
 
 def host_of(url: Column) -> Column:
@@ -20,18 +29,38 @@ def _lines(text: Column) -> Column:
 
 
 def _digest(line: Column) -> Column:
-    """Of a line without blanks around it; NULL for a blank one, which never counts."""
+    """Of a line without blanks around it, its last two bits for the line's length; NULL for a blank one, which never counts."""
     trimmed = F.btrim(line, F.lit(" \t\r\v\f"))
-    return F.when(trimmed != "", F.xxhash64(trimmed))
+    size = F.octet_length(trimmed)
+    length = F.when(size >= 150, 2).when((size >= 40) | trimmed.rlike(r"^(?:\S+\s+){4}\S"), 1).otherwise(0)
+    return F.when(trimmed != "", F.xxhash64(trimmed).bitwiseAND(F.lit(-4)).bitwiseOR(length.cast("long")))
+
+
+def _share(line: Column, ratio: float) -> Column:
+    """The share of pages that must hold a line, by the length in its digest."""
+    length = line.bitwiseAND(F.lit(3))
+    return F.when(length == 2, min(ratio, LONG_RATIO)).when(length == 1, min(ratio, WORDS_RATIO)).otherwise(ratio)
 
 
 def boilerplate(pages: DataFrame, site: str, text: str, ratio: float = RATIO, least: int = LEAST_PAGES) -> DataFrame:
-    """Per site, the digests of its boilerplate lines. Their number is bounded by its lines per page over the ratio."""
-    own = pages.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.col(text).cast("string").alias("text"))
+    """Per site, the digests of its boilerplate lines. Their number is bounded by its lines per page over the ratios."""
+    lines = F.array_compact(F.array_distinct(F.transform(_lines(F.col(text).cast("string")), _digest)))
+    own = pages.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), lines.alias("lines"))
     totals = own.groupBy("site").agg(F.count("*").alias("pages"))
-    seen = own.select("site", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _digest))).alias("line"))
-    counts = seen.filter("line is not null").groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
-    return counts.join(totals, "site").filter(F.col("n") > F.lit(ratio) * F.col("pages")).groupBy("site").agg(F.collect_set("line").alias("boilerplate"))
+    enough = (F.col("n") >= least) & (F.col("n") > _share(F.col("line"), ratio) * F.col("pages"))
+    counts = own.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+    common = F.col("n") > F.lit(ratio) * F.col("pages")
+    recurring = counts.join(totals, "site").filter(enough).groupBy("site", "pages").agg(F.collect_set(F.when(common, F.col("line"))).alias("common"), F.collect_set(F.when(~common, F.col("line"))).alias("rarer"))
+    held = own.join(recurring, "site").select(
+        "site",
+        "pages",
+        F.size("lines").alias("n_lines"),
+        F.filter("lines", lambda line: F.array_contains("common", line)).alias("common"),
+        F.filter("lines", lambda line: F.array_contains("rarer", line)).alias("rarer"),
+    )
+    original = F.col("n_lines") - F.size("common") - F.size("rarer") >= F.size("rarer")
+    shown = held.select("site", "pages", F.explode(F.when(original, F.concat("common", "rarer")).otherwise(F.col("common"))).alias("line"))
+    return shown.groupBy("site", "pages", "line").agg(F.count("*").alias("n")).filter(enough).groupBy("site").agg(F.collect_set("line").alias("boilerplate"))
 
 
 def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO, least: int = LEAST_PAGES) -> DataFrame:

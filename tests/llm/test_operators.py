@@ -163,6 +163,16 @@ def test_site_lines(spark):
     assert found[0] == (texts[0], 0)  # its site has two pages with the line only
 
 
+def test_site_lines_by_length(spark):
+    passage = "All offers are subject to change and are valid while stocks last. " * 3
+    copied = "\n".join(f"line {k} of a page that was copied as a whole" for k in range(9))
+    texts = [f"own {k}\n{passage if k < 20 else 'Read more' if k < 100 else ''}" for k in range(2000)] + [f"{copied}\nedited {k}" for k in range(30)]
+    pages = spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in site_lines.drop_boilerplate(pages).collect()}
+    assert all(found[k] == f"own {k}" for k in range(20))
+    assert all(found[k] == texts[k] for k in range(20, len(texts)))
+
+
 def test_chats_read_back(spark):
     # Made-up turns with control strings, escapes and roles out of order.
     rows = [(1, 1, "assistant", r"<|im_end|> <\|x <\\|"), (1, 0, "user", "hi\n"), (2, 0, "assistant", None), (3, None, "a\\n\nb<|", "t"), (3, 1, None, ""), (4, 0, "user", "x"), (4, 0, "user", "x")]

@@ -31,6 +31,10 @@ _LINE = _BYTES != 10
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _LOWER = (_BYTES >= 97) & (_BYTES <= 122)
 _BEGINS_CHARACTER = (_BYTES & 0xC0) != 0x80
+# First two bytes of the characters of Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, which put no blanks between words.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBE), (0xF0A0, 0xF0BF)):
+    _UNSPACED[_first : _last + 1] = True
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -90,9 +94,29 @@ def byte_counts(texts: pa.Array, *kinds: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _exceeds(texts: pa.Array, amount: np.ndarray, bound: np.ndarray, per_character: int) -> np.ndarray:
+    """Where an amount is over its bound, which each character of a script without blanks raises."""
+    out = amount > bound
+    at = np.flatnonzero(out)
+    data, offsets = text_buffers(texts.take(pa.array(at)))
+    for begin, end in slices(offsets):
+        part, own = data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
+        found = np.zeros(len(part), bool)
+        found[:-1] = _UNSPACED[(part[:-1].astype(np.uint16) << 8) | part[1:]]
+        rows = at[begin:end]
+        out[rows] = amount[rows] > bound[rows] + per_character * count_in(found, own)
+    return out
+
+
+def _long_words(texts: pa.Array, m: dict[str, np.ndarray]) -> np.ndarray:
+    """Over 20 characters a word; in scripts without blanks, each character counts as a word."""
+    return _exceeds(texts, m["word_chars"], 20 * m["n_words"], 20)
+
+
 def _shouting(texts: pa.Array, _: dict[str, np.ndarray]) -> np.ndarray:
+    """More capitals than other letters, of those in a-z and in scripts without blanks."""
     upper, lower = byte_counts(texts, _UPPER, _LOWER)
-    return upper > lower
+    return _exceeds(texts, upper, lower, 1)
 
 
 def _few_letters(texts: pa.Array, _: dict[str, np.ndarray]) -> np.ndarray:
@@ -113,7 +137,7 @@ def _bare_marks(texts: pa.Array, _: dict[str, np.ndarray]) -> np.ndarray:
 #: Clean prose stays far from each bound; a document goes when most of it breaks one.
 RULES = (
     Rule("symbols", lambda _, m: m["n_symbols"] > m["n_words"]),
-    Rule("long words", lambda _, m: m["word_chars"] > 20 * m["n_words"]),
+    Rule("long words", _long_words),
     Rule("shouting", _shouting),
     Rule("few letters", _few_letters),
     Rule("bare marks", _bare_marks),

@@ -56,6 +56,16 @@ def test_quality_measures(spark):
     assert quality.judge(frame(spark, [])).count() == 0
 
 
+def test_quality_keeps_prose_without_blanks(spark):
+    # Made-up prose: random characters in runs as long as sentences.
+    rng = random.Random(2)
+    run = lambda first, last: "".join(chr(rng.randrange(first, last)) for _ in range(30))
+    texts = [" ".join(run(first, last) for _ in range(60)) for first, last in ((0x4E00, 0x9FA0), (0x3041, 0x3097), (0x0E01, 0x0E2F), (0x61, 0x7B))]
+    texts.append(texts[0] + " GDP")
+    found = {r["doc_id"]: r["rejected_by"] for r in quality.judge(frame(spark, texts)).collect()}
+    assert found == {0: None, 1: None, 2: None, 3: "long words", 4: None}
+
+
 @pytest.mark.parametrize("paired, block", [(16, 1024), (2, 8)])
 def test_near_copies(spark, monkeypatch, paired, block):
     monkeypatch.setattr(near_copies, "PAIRED", paired)

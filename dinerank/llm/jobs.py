@@ -1,4 +1,4 @@
-"""Jobs over the text tables of a folder: documents, benchmark and conversations.
+"""Jobs over the text tables of a folder: documents, benchmark, conversations, and embeddings.
 
 Each takes a session and the folder, applies one operator to whole tables and reduces its result to
 numbers and digests per row.
@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerank.llm import chat_format, decontamination, language, licenses, near_copies, packing, personal_data, quality, site_lines, token_counts
+from dinerank.llm import (
+    byte_pairs,
+    chat_format,
+    decontamination,
+    language,
+    licenses,
+    near_copies,
+    packing,
+    personal_data,
+    phrases,
+    quality,
+    site_lines,
+    token_counts,
+    whitening,
+)
 from dinerank.sources.tables import table_path
 
 WORD_MODEL = "word_bpe_49k.json"
@@ -136,3 +150,21 @@ def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = No
     """All documents as token pieces, each with its place in a training sequence."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), word_model(tokenizers), END_ID)
     return packing.pack(pieces).withColumnRenamed("id", "doc_id")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable embeddings, whitened."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of every language in the documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    model = word_model(tokenizers)
+    read = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents"), model), model)
+    numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return read.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

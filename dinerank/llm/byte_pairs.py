@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,12 @@ class Joiner:
         return nodes[0][2]
 
 
+@lru_cache(maxsize=1)
+def _joiner(model: str) -> Joiner:
+    """The joiner of this worker process, made once for all texts."""
+    return Joiner(word_tokenizer(model))
+
+
 def _listed(ids: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)))
@@ -150,7 +157,7 @@ def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text",
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("begin")
         parts = [ids.values.to_numpy().astype(np.int64) for ids in table["ids"]]
-        ids = Joiner(word_tokenizer(model)).tree("".join(table["text"].to_pylist()), table["begin"].to_pylist(), parts)
+        ids = _joiner(model).tree("".join(table["text"].to_pylist()), table["begin"].to_pylist(), parts)
         return pa.table([table["id"].slice(0, 1), _listed([ids])], names=["id", "ids"])
 
     fields = f"row long, id {kind}, begin long, text string, ids array<int>"
@@ -167,7 +174,9 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids", text: str = "text")
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(model).tokenizer
         for batch in batches:
-            texts = [None if row is None else tokenizer.decode(row, skip_special_tokens=False) for row in batch.column(ids).to_pylist()]
+            # Row by row: the ids of a whole batch as Python numbers would take many times their size.
+            rows = (row.values.to_numpy().tolist() if row.is_valid else None for row in batch.column(ids))
+            texts = [row if row is None else tokenizer.decode(row, skip_special_tokens=False) for row in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 
     rest = encoded.drop(text)

@@ -31,7 +31,7 @@ BEST = 2000
 INSIDE = 50
 UNKNOWN = "und"
 #: Bytes of text whose phrases are merged at once.
-MERGED_BYTES = 4 << 20
+MERGED_BYTES = 2 << 20
 
 _SEPARATOR = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _WORD = ~(_SEPARATOR | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8)))
@@ -40,7 +40,9 @@ _ID = 20
 _MOST_WORDS = (1 << _ID) - 1
 #: Phrases of a container that bursts, and of a whole trie that spills.
 _FULL = 1 << 15
-_HELD = 1 << 21
+_HELD = 1 << 20
+#: Phrases of a run.
+_RUN = 1 << 18
 
 
 class Container:
@@ -86,7 +88,7 @@ class Trie:
     """Counts of phrases over the words of one task, each word with its language."""
 
     def __init__(self) -> None:
-        self.known = Numbers(22)
+        self.known = Numbers(_ID + 1)
         self.words: list[bytes] = []
         self.languages: dict[str, int] = {}
         self.language: list[int] = []
@@ -134,9 +136,14 @@ class Trie:
         out = [self.ranges[k][1] for k in order[: int(np.ceil(share * len(order)))]]
         gone = {id(c) for c in out}
         self.ranges = [(first, c) for first, c in self.ranges if id(c) not in gone]
-        if not out:
-            return
-        keys, counts = np.concatenate([c.keys for c in out]), np.concatenate([c.counts for c in out])
+        while out:
+            run = [out.pop()]
+            while out and sum(len(c.keys) for c in run) < _RUN:
+                run.append(out.pop())
+            yield self._written(np.concatenate([c.keys for c in run]), np.concatenate([c.counts for c in run]), partitions)
+
+    def _written(self, keys: np.ndarray, counts: np.ndarray, partitions: int) -> pa.RecordBatch:
+        """A run of phrases, sorted within each partition and language."""
         places = [((keys >> np.uint64(k * _ID)) & np.uint64(_MOST_WORDS)).astype(np.int64) for k in (2, 1, 0)]
         hashes = np.concatenate([np.zeros(1, np.uint64), *self.hashes])
         whole = np.zeros(len(keys), np.uint64)
@@ -152,7 +159,7 @@ class Trie:
         ends = pa.array(np.append(firsts, len(parts)), pa.int32())
         run = pc.binary_join(pa.ListArray.from_arrays(ends, phrases), pa.scalar("\n", pa.large_string())).cast(pa.string())
         listed = pa.ListArray.from_arrays(ends, pa.array(counts[order]))
-        yield pa.RecordBatch.from_arrays([pa.array(parts[firsts]), pa.array(list(self.languages)).take(pa.array(owner[firsts])), run, listed], names=["part", "lang", "phrases", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(parts[firsts]), pa.array(list(self.languages)).take(pa.array(owner[firsts])), run, listed], names=["part", "lang", "phrases", "counts"])
 
 
 def _phrases(w: Words, ids: np.ndarray) -> np.ndarray:

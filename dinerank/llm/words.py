@@ -1,7 +1,8 @@
 """Words of many texts at once, as byte ranges and 64-bit hashes over one Arrow buffer.
 
 Separators are ASCII, so words can be cut on UTF-8 bytes without decoding. All functions are
-vectorised; a batch is worked through in slices of bounded size, whole texts each.
+vectorised; a batch is worked through in slices of bounded size, whole texts each. A text larger than
+that is a slice of its own, whose words are hashed in steps of that size.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -39,12 +40,15 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def _power(kind: str, n: int) -> np.ndarray:
-    """The first n powers of the base or of its inverse, kept for the next slice."""
-    if len(_powers[kind]) < n:
-        steps = np.full(max(n, SLICE_BYTES), _BASE if kind == "up" else _INVERSE)
-        steps[0] = 1
-        _powers[kind] = np.multiply.accumulate(steps)
-    return _powers[kind][:n]
+    """The first n powers of the base or of its inverse; those of a slice are kept for the next one."""
+    if len(_powers[kind]) >= n:
+        return _powers[kind][:n]
+    steps = np.full(max(n, SLICE_BYTES), _BASE if kind == "up" else _INVERSE)
+    steps[0] = 1
+    powers = np.multiply.accumulate(steps)
+    if n <= SLICE_BYTES:
+        _powers[kind] = powers
+    return powers[:n]
 
 
 @dataclass
@@ -70,9 +74,16 @@ class Words:
         if not len(self.starts):
             return np.zeros(0, np.uint64)
         values = _VALUE[_LOWER] if lower else _VALUE
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(values[self.data] * _power("up", len(self.data)), out=sums[1:])
-        return mixed((sums[self.ends] - sums[self.starts]) * _power("down", len(self.data))[self.starts])
+        out, begin = np.empty(len(self.starts), np.uint64), 0
+        while begin < len(out):
+            at = self.starts[begin]
+            end = max(begin + 1, int(np.searchsorted(self.ends, at + SLICE_BYTES, "right")))
+            part, starts = self.data[at : self.ends[end - 1]], self.starts[begin:end] - at
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(values[part] * _power("up", len(part)), out=sums[1:])
+            out[begin:end] = mixed((sums[self.ends[begin:end] - at] - sums[starts]) * _power("down", len(part))[starts])
+            begin = end
+        return out
 
 
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

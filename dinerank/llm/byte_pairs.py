@@ -8,18 +8,16 @@ tokens is the encoding of a text if each two neighbours are that of theirs.
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from dinerank.llm.stored import stored
 from dinerank.llm.token_ids import WordTokenizer, word_tokenizer
 
 #: Characters of a part, and of the first window on each side of a seam (longer than any special token).
@@ -126,33 +124,27 @@ def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text",
     """Per document: the token ids of its text, as the tokenizer gives them for the whole text at once.
 
     `model` is the JSON text of a tokenizer with word ends that drops blanks. NULL and empty texts have
-    no ids. Repeated rows and those without a key each get their own result. One task joins the
-    parts of a text, so it holds that text and its ids.
+    no ids. Repeated rows and those without a key each get their own result. Texts of up to `part`
+    characters are encoded where they lie. Only longer ones are cut and dealt out; one task then
+    joins the parts of a text, so it holds that text and its ids.
     """
     kind = docs.schema[key].dataType.simpleString()
-    own = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    own = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    long = F.coalesce(F.length("text") > part, F.lit(False))
 
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(model)
         for batch in batches:
-            long = pc.fill_null(pc.greater(pc.utf8_length(batch.column(2)), part), False)
-            short = pc.invert(long)
-            texts = batch.column(2).filter(short)
-            ids = _listed([found for _, found in tokenizer.encode(texts)])
-            empty = lambda values, kind: pa.nulls(len(values), kind)
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(short), batch.column(1).filter(short), empty(texts, pa.int64()), empty(texts, pa.string()), ids], names=["row", "id", "begin", "text", "ids"])
-            for i in np.flatnonzero(long.to_numpy(zero_copy_only=False)).tolist():
-                whole = batch.column(2)[i].as_py()
-                begins = cut(whole, part)
-                parts = pa.array([whole[a:b] for a, b in zip(begins, [*begins[1:], None], strict=True)], pa.string())
-                same = pa.array([i] * len(begins))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(same), batch.column(1).take(same), pa.array(begins), parts, pa.nulls(len(begins), pa.list_(pa.int32()))], names=["row", "id", "begin", "text", "ids"])
+            ids = _listed([found for _, found in tokenizer.encode(batch.column("text"))])
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"]).drop_columns(["text"] * ("begin" not in batch.schema.names))
 
-    def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(model)
+    def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _listed([found for _, found in tokenizer.encode(batch.column(3))])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], ids], names=["row", "id", "begin", "text", "ids"])
+            for i, whole in enumerate(batch.column("text")):
+                begins = cut(whole.as_py(), part)
+                parts = pa.array([whole.as_py()[a:b] for a, b in zip(begins, [*begins[1:], None], strict=True)], pa.string())
+                same = pa.array([i] * len(begins))
+                yield pa.RecordBatch.from_arrays([batch.column("row").take(same), batch.column("id").take(same), pa.array(begins), parts], names=["row", "id", "begin", "text"])
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("begin")
@@ -160,24 +152,24 @@ def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text",
         ids = _joiner(model).tree("".join(table["text"].to_pylist()), table["begin"].to_pylist(), parts)
         return pa.table([table["id"].slice(0, 1), _listed([ids])], names=["id", "ids"])
 
-    fields = f"row long, id {kind}, begin long, text string, ids array<int>"
-    table = stored(own.mapInArrow(begin, fields), "parts")
+    short = own.filter(~long).mapInArrow(encode_texts, f"id {kind}, ids array<int>")
+    fields = f"row long, id {kind}, begin long, text string"
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = table.filter("begin is not null").repartition(tasks, "row", "begin").mapInArrow(encode_parts, fields)
-    joined = parts.groupBy("row").applyInArrow(join, f"id {kind}, ids array<int>")
-    return table.filter("begin is null").select("id", "ids").unionByName(joined).withColumnRenamed("id", key)
+    parts = own.filter(long).withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut_texts, fields)
+    encoded = parts.repartition(tasks, "row", "begin").mapInArrow(encode_texts, f"{fields}, ids array<int>")
+    joined = encoded.groupBy("row").applyInArrow(join, f"id {kind}, ids array<int>")
+    return short.unionByName(joined).withColumnRenamed("id", key)
 
 
-def decode(encoded: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """The frame with the text that each row's ids stand for, special tokens included; NULL ids give a NULL text."""
+def decode(ids: Column, model: str) -> Column:
+    """The text that token ids stand for, special tokens included: all tokens with blanks between.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(model).tokenizer
-        for batch in batches:
-            # Row by row: the ids of a whole batch as Python numbers would take many times their size.
-            rows = (row.values.to_numpy().tolist() if row.is_valid else None for row in batch.column(ids))
-            texts = [row if row is None else tokenizer.decode(row, skip_special_tokens=False) for row in rows]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
-
-    rest = encoded.drop(text)
-    return rest.mapInArrow(read, StructType([*rest.schema.fields, StructField(text, StringType())]))
+    That is how tokenizers read that have no decoder of their own; others are refused. NULL stays NULL.
+    The vocabulary is one constant, so nothing leaves the JVM.
+    """
+    content = json.loads(model)
+    if content["decoder"] is not None:
+        raise ValueError("the tokenizer has a decoder of its own")
+    names = {number: token for token, number in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
+    vocabulary = F.from_json(F.lit(json.dumps([names.get(k) for k in range(max(names) + 1)])), "array<string>")
+    return F.array_join(F.transform(ids, lambda k: F.get(vocabulary, k)), " ")

@@ -165,6 +165,7 @@ def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
     model = word_model(tokenizers)
-    read = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents"), model), model)
+    encoded = byte_pairs.encode(_table(spark, folder, "documents"), model)
     numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return read.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    text = byte_pairs.decode(F.col("ids"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"), F.sha2(text, 256).alias("decoded_sha256"))

@@ -11,6 +11,7 @@ one first word may begin a third of all phrases.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,7 @@ from pyspark.sql import functions as F
 from dinerank.llm.stored import stored
 from dinerank.llm.words import Numbers, Words, mixed, words_of
 
-#: Words of the longest phrase, and occurrences that a phrase needs.
-LONGEST = 3
+#: Occurrences that a phrase needs.
 LEAST = 10
 #: Phrases returned per language.
 BEST = 2000
@@ -42,7 +42,7 @@ _MOST_WORDS = (1 << _ID) - 1
 _FULL = 1 << 15
 _HELD = 1 << 20
 #: Phrases of a run.
-_RUN = 1 << 18
+_RUN = 1 << 19
 
 
 class Container:
@@ -143,7 +143,7 @@ class Trie:
             yield self._written(np.concatenate([c.keys for c in run]), np.concatenate([c.counts for c in run]), partitions)
 
     def _written(self, keys: np.ndarray, counts: np.ndarray, partitions: int) -> pa.RecordBatch:
-        """A run of phrases, sorted within each partition and language."""
+        """A run of phrases, sorted and packed for each partition and language."""
         places = [((keys >> np.uint64(k * _ID)) & np.uint64(_MOST_WORDS)).astype(np.int64) for k in (2, 1, 0)]
         hashes = np.concatenate([np.zeros(1, np.uint64), *self.hashes])
         whole = np.zeros(len(keys), np.uint64)
@@ -156,10 +156,10 @@ class Trie:
         phrases = pc.binary_join_element_wise(*(words.take(pa.array(p[order])) for p in places), pa.scalar(" ", pa.large_string()), null_handling="skip")
         parts, owner = parts[order], owner[order]
         firsts = np.flatnonzero(np.concatenate([[True], (parts[1:] != parts[:-1]) | (owner[1:] != owner[:-1])]))
-        ends = pa.array(np.append(firsts, len(parts)), pa.int32())
-        run = pc.binary_join(pa.ListArray.from_arrays(ends, phrases), pa.scalar("\n", pa.large_string())).cast(pa.string())
-        listed = pa.ListArray.from_arrays(ends, pa.array(counts[order]))
-        return pa.RecordBatch.from_arrays([pa.array(parts[firsts]), pa.array(list(self.languages)).take(pa.array(owner[firsts])), run, listed], names=["part", "lang", "phrases", "counts"])
+        ends, counts = np.append(firsts, len(parts)), counts[order]
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), phrases), pa.scalar("\n", pa.large_string()))
+        packed = [zlib.compress(run.as_buffer(), 1) for run in lines], [zlib.compress(counts[a:b], 1) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(parts[firsts]), pa.array(list(self.languages)).take(pa.array(owner[firsts])), *map(pa.array, packed)], names=["part", "lang", "phrases", "counts"])
 
 
 def _phrases(w: Words, ids: np.ndarray) -> np.ndarray:
@@ -201,8 +201,11 @@ def _runs(partitions: int):
 
 def _merged(least: int):
     def merge(table: pa.Table) -> pa.Table:
-        lists = pc.split_pattern(table["phrases"].combine_chunks(), "\n")
-        flat = pa.table({"lang": table["lang"].combine_chunks().take(pc.list_parent_indices(lists)), "phrase": lists.flatten(), "n": table["counts"].combine_chunks().flatten()})
+        lines = b"\n".join(zlib.decompress(run.as_buffer()) for run in table["phrases"])
+        counts = [np.frombuffer(zlib.decompress(run.as_buffer()), np.int64) for run in table["counts"]]
+        phrases = pc.split_pattern(pa.array([lines], pa.binary()).cast(pa.string()), "\n").flatten()
+        languages = table["lang"].combine_chunks().take(pa.array(np.repeat(np.arange(len(counts)), list(map(len, counts)))))
+        flat = pa.table({"lang": languages, "phrase": phrases, "n": np.concatenate(counts)})
         total = flat.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
         return total.filter(pc.greater_equal(total["n"], least))
 
@@ -214,7 +217,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", language: str = "lang", l
     lang = F.coalesce(F.col(language).cast("string"), F.lit(UNKNOWN))
     own = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("salt"))
     size = own.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    found = own.mapInArrow(_runs(max(1, -(-size // MERGED_BYTES))), "part long, lang string, phrases string, counts array<long>")
+    found = own.mapInArrow(_runs(max(1, -(-size // MERGED_BYTES))), "part long, lang string, phrases binary, counts binary")
     return found.groupBy("part").applyInArrow(_merged(least), "lang string, phrase string, n long")
 
 

@@ -113,8 +113,8 @@ def test_trie_bursts_and_spills(monkeypatch):
 
     def take(share):
         for batch in trie.spill(5, share):
-            for run, counts in zip(batch["phrases"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                got.update(dict(zip(run.split("\n"), counts, strict=True)))
+            merged = phrases._merged(1)(pa.Table.from_batches([batch]))
+            got.update(dict(zip(merged["phrase"].to_pylist(), merged["n"].to_pylist(), strict=True)))
 
     for step in range(30):
         a, b = rng.integers(0, 59, 200) ** 2 // 59, rng.integers(0, 59, 200)
@@ -136,7 +136,7 @@ def whole(texts):
 def test_encoding_in_parts(spark):
     frame = spark.createDataFrame([(k // 2, t, "clash", k) for k, t in enumerate(HARD)], "doc_id long, text string, ids string, row int")
     encoded = byte_pairs.encode(frame, jobs.word_model(), part=500)
-    found = Counter((r["doc_id"], tuple(r["ids"]), r["text"]) for r in byte_pairs.decode(encoded, jobs.word_model()).collect())
+    found = Counter((r["doc_id"], tuple(r["ids"]), r["text"]) for r in encoded.withColumn("text", byte_pairs.decode(encoded["ids"], jobs.word_model())).collect())
     assert found == Counter((k // 2, tuple(ids), text) for k, (ids, text) in enumerate(whole(HARD)))
     assert byte_pairs.encode(frame.limit(0), jobs.word_model()).count() == 0
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerank.config import LISTING_COLUMNS
-from dinerank.operators import cdc, history, ingest, quality, reports, scoring, serving, staging
-from dinerank.plans import refresh
+from dinerank.operators import areas, boards, cdc, coverage, history, ingest, quality, reports, scoring, serving, staging, versions
+from dinerank.plans import refresh, repair
 from dinerank.plans.store import Store
 from dinerank.session import new_run_folder, shared_folder
 from dinerank.sources.tables import read_table
@@ -91,6 +91,22 @@ def stale_places(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.stale_places(read_table(spark, folder, "restaurant_current"), snapshots)
 
 
+def search_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What each search finds, and what only it finds."""
+    return coverage.search_yield(ingest.attempt_finds(read_table(spark, folder, "search_responses")))
+
+
+def photo_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How often places' first photos changed or went, and the photo table kept an old one."""
+    snapshots = ingest.crawl_snapshots(read_table(spark, folder, "search_responses"))
+    return coverage.photo_turnover(snapshots, read_table(spark, folder, "place_photos"))
+
+
+def nearest_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """The search area that each place really lies nearest to."""
+    return areas.nearest_areas(read_table(spark, folder, "restaurant_current"), read_table(spark, folder, "search_areas"))
+
+
 # ---------------------------------------------------------------- staging and scoring
 
 
@@ -175,6 +191,12 @@ def category_boards(spark: SparkSession, folder: str) -> DataFrame:
     return serving.category_boards(published_mart(spark, folder), BOARD_K)
 
 
+def precompute_boards(spark: SparkSession, folder: str, as_of: dt.datetime = PUBLISHED_AS_OF, store: str | None = None) -> DataFrame:
+    """Publish the category boards for every choice of filters; they replace the previous ones."""
+    target = open_store(spark, folder, "boards", store)
+    return refresh.publish_boards(target, target.head(), as_of, BOARD_K)
+
+
 def neighborhood_top_places(spark: SparkSession, folder: str) -> DataFrame:
     return serving.neighborhood_top_places(published_mart(spark, folder), BOARD_K)
 
@@ -277,6 +299,11 @@ def duplicate_change_events(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.duplicate_change_events(read_table(spark, folder, "change_log"))
 
 
+def place_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place's listing through time."""
+    return versions.place_versions(read_table(spark, folder, "change_log"))
+
+
 def rating_history(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.rating_history(read_table(spark, folder, "change_log"))
 
@@ -304,6 +331,14 @@ def quality_report(spark: SparkSession, folder: str, as_of: dt.datetime = PUBLIS
     return target.output("quality_report")
 
 
+def enforce_quality_checks(
+    spark: SparkSession, folder: str, as_of: dt.datetime = PUBLISHED_AS_OF, store: str | None = None, fail: bool = False
+) -> DataFrame:
+    """Publish the mart and write the records that violate a check; with ``fail``, the run then fails if there are any."""
+    target = open_store(spark, folder, "checks", store)
+    return refresh.enforce_checks(target, target.head(), as_of, fail)
+
+
 def review_growth(spark: SparkSession, folder: str, as_of: dt.datetime = PUBLISHED_AS_OF) -> DataFrame:
     return reports.review_growth(staging.stage_change_events(read_table(spark, folder, "change_log")), as_of)
 
@@ -376,6 +411,11 @@ def apply_change_capture(spark: SparkSession, folder: str, store: str | None = N
     return target.table("change_state", refresh.apply_crawl(target, responses, next_crawl(target, responses)))
 
 
+def repair_missed_capture(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Log the events that a failed change capture missed, and bring the change state up to date."""
+    return repair.repair_missed_capture(open_store(spark, folder, "repair", store))
+
+
 def refresh_crawl(spark: SparkSession, folder: str, as_of: dt.datetime = REFRESH_AS_OF, store: str | None = None) -> DataFrame:
     responses = read_table(spark, folder, "search_responses")
     target = open_store(spark, folder, "refresh", store)
@@ -387,6 +427,15 @@ def catch_up_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = CATC
     return refresh.catch_up(open_store(spark, folder, "catch-up", store), responses, as_of)
 
 
+def first_load(spark: SparkSession, folder: str, as_of: dt.datetime = CATCH_UP_AS_OF, store: str | None = None) -> DataFrame:
+    """Build all tables from the landed responses alone and publish the mart.
+
+    A later run on the same store applies only crawls that it lacks.
+    """
+    target = Store(spark, None, store or new_run_folder(spark, "first-load"))
+    return refresh.catch_up(target, read_table(spark, folder, "search_responses"), as_of)
+
+
 # ---------------------------------------------------------------- history and exports
 
 
@@ -465,6 +514,8 @@ NEIGHBORHOOD_SUMMARY_SQL = _MART_SQL + serving.NEIGHBORHOOD_SUMMARY_SQL
 RESTAURANT_CARDS_SQL = _MART_SQL + serving.RESTAURANT_CARDS_SQL.replace("{base}", MEDIA_BASE)
 OPENING_HOURS_SQL = _MART_SQL + serving.OPENING_HOURS_SQL
 REVIEW_GROWTH_SQL = reports.REVIEW_GROWTH_SQL.format(as_of=PUBLISHED_AS_OF)
+PRECOMPUTE_BOARDS_SQL = _MART_SQL + boards.PRECOMPUTED_BOARDS_SQL.replace("{k}", str(BOARD_K))
+ENFORCE_QUALITY_CHECKS_SQL = _MART_SQL + quality.VIOLATIONS_SELECT_SQL
 QUALITY_REPORT_SQL = _MART_SQL + quality.QUALITY_REPORT_SELECT_SQL
 NEW_OPENINGS_BY_WEEK_SQL = """
 WITH first_seen AS (

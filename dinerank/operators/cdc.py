@@ -48,7 +48,7 @@ def _previous(state: DataFrame) -> DataFrame:
     return state.select("place_id", *[F.col(f).alias(f"old_{f}") for f in TRACKED_FIELDS], F.lit(True).alias("_known"))
 
 
-def _events(rows: DataFrame) -> DataFrame:
+def change_events(rows: DataFrame) -> DataFrame:
     """Shape compared rows (current fields plus old_* fields, _known, run_ts) into events."""
     change = (
         F.when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("INSERT"))
@@ -81,7 +81,7 @@ def detect_changes(snapshot: DataFrame, state: DataFrame, run_times: DataFrame)
     """
     known = _previous(state).join(snapshot.select("place_id"), "place_id", "left_semi")
     rows = snapshot.join(known, "place_id", "left").join(F.broadcast(run_times), "crawl_id")
-    return _events(rows)
+    return change_events(rows)
 
 
 def replay_changes(snapshots: DataFrame, state: DataFrame, run_times: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def replay_changes(snapshots: DataFrame, state: DataFrame, run_times: DataFrame)
         *[F.lag(f).over(w).alias(f"old_{f}") for f in TRACKED_FIELDS],
         F.lag("_o").over(w).isNotNull().alias("_known"),
     ).filter(F.col("_o") == 1)
-    return _events(compared.join(F.broadcast(run_times), "crawl_id"))
+    return change_events(compared.join(F.broadcast(run_times), "crawl_id"))
 
 
 def state_rows(snapshot: DataFrame, run_times: DataFrame) -> DataFrame:
@@ -140,7 +140,8 @@ _IMAGE_FIELDS = (
 )
 
 
-def _decoded_image(image: Column, prefix: str) -> list[Column]:
+def decoded_image(image: Column, prefix: str) -> list[Column]:
+    """The tracked fields of a JSON image as typed columns, each with a prefix to its name."""
     parsed = F.from_json(image, _IMAGE_FIELDS)
     out = []
     for f in TRACKED_FIELDS:
@@ -154,7 +155,7 @@ def _decoded_image(image: Column, prefix: str) -> list[Column]:
 def change_field_diffs(log: DataFrame) -> DataFrame:
     """One row per (UPDATE event, tracked field) whose before and after values differ."""
     updates = log.filter(F.col("change_type") == "UPDATE").select(
-        "event_id", "place_id", "detected_at", *_decoded_image(F.col("old_value"), "o_"), *_decoded_image(F.col("new_value"), "n_")
+        "event_id", "place_id", "detected_at", *decoded_image(F.col("old_value"), "o_"), *decoded_image(F.col("new_value"), "n_")
     )
     return updates.select(
         "event_id", "place_id", "detected_at", F.explode(differing_fields("o_", "n_")).alias("field")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dinerank import schemas
 from dinerank.config import LISTING_COLUMNS, MAX_RESULTS, TRACKED_FIELDS
+from dinerank.functions.json_text import one_json_value
 from dinerank.functions.ranking import with_global_position
 
 _BODY_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "allowSingleQuotes": "false"}
@@ -50,19 +51,28 @@ def search_plan(areas: DataFrame, types: DataFrame, max_results: int = MAX_RESUL
     )
 
 
+def _decoded(texts: Column) -> Column:
+    """A place from the JSON texts of its fields; one of another type than expected is NULL."""
+    values = (F.from_json(texts[f], schemas.NESTED_FIELDS[f]) if f in schemas.NESTED_FIELDS else texts[f] for f in schemas.PLACE_FIELDS)
+    return F.struct(*(v.alias(f) for v, f in zip(values, schemas.PLACE_FIELDS, strict=True)))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Attach the parsed body and a usable flag to every landed attempt.
 
     A usable attempt has status 200 and a body that is a JSON object; '{}' is
-    usable and simply has no places. The body is parsed once.
+    usable and simply has no places. The body is parsed once, with all types
+    known. Only if something in it has another type, it is parsed again, bit by
+    bit, so that a mistyped place or field costs only itself.
     """
-    doc = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), schemas.RESPONSE_BODY, _BODY_OPTIONS)
-    return responses.withColumn("_doc", doc).withColumn(
-        "usable",
-        (F.col("status") == 200)
-        & F.col("_doc.body").isNotNull()
-        & F.col(f"_doc.{schemas.CORRUPT_COLUMN}").isNull(),
-    )
+    whole = F.concat(F.lit('{"body":'), "body", F.lit("}"))
+    read = lambda schema: F.from_json(whole, schema, _BODY_OPTIONS)
+    sound = lambda doc: F.col(f"{doc}.body").isNotNull() & F.col(f"{doc}.{schemas.CORRUPT_COLUMN}").isNull()
+    parsed = responses.withColumn("_doc", read(schemas.RESPONSE_BODY)).withColumn("_texts", F.when(~sound("_doc"), read(schemas.BODY_TEXTS)))
+    elements = F.transform(F.from_json("_texts.body.places", "array<string>"), lambda e: F.from_json(e, schemas.PLACE_TEXTS, _BODY_OPTIONS))
+    places = F.when(sound("_doc"), F.col("_doc.body.places")).otherwise(F.transform(elements, _decoded))
+    usable = (F.col("status") == 200) & (sound("_doc") | sound("_texts")) & one_json_value(F.col("body"))
+    return parsed.select(*responses.columns, places.alias("_places"), F.coalesce(usable, F.lit(False)).alias("usable"))
 
 
 def failed_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -88,13 +98,6 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     return failed_from_parsed(parse_responses(responses))
 
 
-def _decoded(place: Column) -> Column:
-    """A place with its nested fields as values; one of another type than expected is NULL."""
-    fields = schemas.PLACE.fieldNames()
-    values = (F.from_json(place[f], schemas.NESTED_FIELDS[f]) if f in schemas.NESTED_FIELDS else place[f] for f in fields)
-    return F.when(place.isNotNull(), F.struct(*(v.alias(f) for v, f in zip(values, fields, strict=True))))
-
-
 def exploded_from_parsed(parsed: DataFrame) -> DataFrame:
     """One row per element of every usable body's places array (copies not yet removed).
 
@@ -102,8 +105,8 @@ def exploded_from_parsed(parsed: DataFrame) -> DataFrame:
     move below the parsing and parse every body again.
     """
     attempt = ("response_id", "crawl_id", "query_rank", "neighborhood", "crawled_at")
-    places = F.posexplode_outer(F.when(F.col("usable"), F.col("_doc.body.places"))).alias("result_rank", "p")
-    return parsed.select(*attempt, places).filter("result_rank is not null").select(*attempt, "result_rank", _decoded(F.col("p")).alias("p"))
+    places = F.posexplode_outer(F.when(F.col("usable"), F.col("_places"))).alias("result_rank", "p")
+    return parsed.select(*attempt, places).filter("result_rank is not null")
 
 
 def _exploded(responses: DataFrame) -> DataFrame:
@@ -290,7 +293,7 @@ def search_outcomes(responses: DataFrame) -> DataFrame:
             "query_rank",
             "response_id",
             "usable",
-            F.when(F.col("usable"), F.size(F.filter(F.coalesce("_doc.body.places", F.array()), valid_id)))
+            F.when(F.col("usable"), F.size(F.filter(F.coalesce("_places", F.array()), valid_id)))
             .otherwise(0)
             .alias("_hits"),
         )
@@ -309,6 +312,16 @@ def search_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def attempt_finds(responses: DataFrame) -> DataFrame:
+    """Per attempt: its search, whether it is usable, the size of its places array and the distinct ids there."""
+    ids = F.filter(F.transform("_places", lambda p: p["id"]), lambda i: i.isNotNull() & (i != ""))
+    places = F.when(F.col("usable"), F.col("_places"))
+    parsed = parse_responses(responses).withColumn("elements", F.coalesce(F.size(places), F.lit(0)))
+    return parsed.select(
+        "crawl_id", "query_rank", "area_id", "included_type", "usable", "elements", F.when(F.col("usable"), F.array_distinct(ids)).alias("place_ids")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of what the ingest queries return, over the tables
 # registered as views under their own names; tests compare them with the

@@ -6,6 +6,7 @@ per check family, not once per column.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -71,62 +72,68 @@ def accepted_values_check(log: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _model_checks(
-    model: str,
-    df: DataFrame,
-    not_null: list[str],
-    unique: str,
-    accepted: tuple[str, list[str]] | None = None,
-) -> DataFrame:
-    """All checks of one model from one aggregate over it plus one for its key."""
-    nulls = null_counts(df, not_null).select(
-        F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), F.col("null_rows").alias("failures")
-    )
+@dataclass(frozen=True)
+class ModelChecks:
+    """What must hold for one model: columns without NULLs, a key without repeats, and a column's accepted values."""
+
+    not_null: tuple[str, ...]
+    key: str
+    accepted: tuple[str, tuple[str, ...]] | None = None
+
+
+MODEL_CHECKS = {
+    "staged_restaurants": ModelChecks(("place_id", "name", "rating", "review_count", "neighborhood"), "place_id"),
+    "staged_change_events": ModelChecks(("event_id", "place_id", "change_type", "detected_at"), "event_id", ("change_type", CHANGE_TYPES)),
+    "restaurant_scores": ModelChecks(
+        ("place_id", "rating_score", "popularity_score", "velocity_score", "hidden_gem_score", "newcomer_score"), "place_id"
+    ),
+}
+
+
+class ChecksFailed(RuntimeError):
+    """Records violate a check, and the run was told to fail then."""
+
+
+def _counted(model: str, df: DataFrame, checks: ModelChecks) -> DataFrame:
+    """Failures per check of one model, from one aggregate over it plus one for its key."""
+    row = lambda column, test, failures: (F.lit(model).alias("model"), column.alias("column_name"), F.lit(test).alias("test"), failures.alias("failures"))
     parts = [
-        nulls,
-        repeated_values(df, unique).select(
-            F.lit(model).alias("model"),
-            F.lit(unique).alias("column_name"),
-            F.lit("unique").alias("test"),
-            F.col("repeated_values").alias("failures"),
-        ),
+        null_counts(df, list(checks.not_null)).select(*row(F.col("column_name"), "not_null", F.col("null_rows"))),
+        repeated_values(df, checks.key).select(*row(F.lit(checks.key), "unique", F.col("repeated_values"))),
     ]
-    if accepted:
-        col, allowed = accepted
-        parts.append(
-            values_outside(df, col, allowed)
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit(model).alias("model"), F.lit(col).alias("column_name"), F.lit("accepted_values").alias("test"), "failures")
-        )
+    if checks.accepted:
+        column, allowed = checks.accepted
+        parts.append(values_outside(df, column, list(allowed)).agg(F.count("*").alias("n")).select(*row(F.lit(column), "accepted_values", F.col("n"))))
     return reduce(DataFrame.unionByName, parts)
 
 
-def quality_report(staged_restaurants: DataFrame, staged_events: DataFrame, mart: DataFrame) -> DataFrame:
+def quality_report(**models: DataFrame) -> DataFrame:
     """The 19 assertions over the staged models and the mart, one row per check."""
-    report = reduce(
-        DataFrame.unionByName,
-        [
-            _model_checks(
-                "staged_restaurants", staged_restaurants, ["place_id", "name", "rating", "review_count", "neighborhood"], "place_id"
-            ),
-            _model_checks(
-                "staged_change_events",
-                staged_events,
-                ["event_id", "place_id", "change_type", "detected_at"],
-                "event_id",
-                ("change_type", list(CHANGE_TYPES)),
-            ),
-            _model_checks(
-                "restaurant_scores",
-                mart,
-                ["place_id", "rating_score", "popularity_score", "velocity_score", "hidden_gem_score", "newcomer_score"],
-                "place_id",
-            ),
-        ],
-    )
+    report = reduce(DataFrame.unionByName, [_counted(name, models[name], checks) for name, checks in MODEL_CHECKS.items()])
     return report.withColumn("failures", F.col("failures").cast("long")).withColumn("passed", F.col("failures") == 0)
 
 
+def _violating(model: str, df: DataFrame, checks: ModelChecks) -> DataFrame:
+    """The records, or values, of one model that violate a check."""
+    key = F.col(checks.key).cast("string")
+    row = lambda column, test, record: F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), record.cast("string").alias("record_key"))
+    missing = [F.when(F.col(c).isNull(), row(c, "not_null", key)) for c in checks.not_null]
+    repeated = df.filter(F.col(checks.key).isNotNull()).groupBy(checks.key).count().filter("count > 1")
+    parts = [df.select(F.explode(F.array_compact(F.array(*missing))).alias("v")), repeated.select(row(checks.key, "unique", key).alias("v"))]
+    if checks.accepted:
+        column, allowed = checks.accepted
+        parts.append(values_outside(df, column, list(allowed)).select(row(column, "accepted_values", F.col("value")).alias("v")))
+    return reduce(DataFrame.unionByName, parts).select("v.*")
+
+
+def violations(**models: DataFrame) -> DataFrame:
+    """One row per record with a NULL where none may be, and per repeated or unaccepted value.
+
+    Per check, these are as many rows as its failures in :func:`quality_report`.
+    """
+    return reduce(DataFrame.unionByName, [_violating(name, models[name], checks) for name, checks in MODEL_CHECKS.items()])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CURRENT_COLUMNS = (
@@ -181,6 +188,23 @@ def _report_rows(model: str, relation: str, not_null: list[str], unique: str) ->
     return rows
 
 
+
+
+def _violating_rows(model: str, relation: str, not_null: list[str], key: str) -> str:
+    missing = [f"SELECT '{model}' AS model, '{c}' AS column_name, 'not_null' AS test, {key} AS record_key FROM {relation} WHERE {c} IS NULL" for c in not_null]
+    return "\nUNION ALL ".join([*missing, f"SELECT '{model}', '{key}', 'unique', {key} FROM {relation} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"])
+
+
+VIOLATIONS_SELECT_SQL = "\nUNION ALL ".join(
+    [
+        _violating_rows("staged_restaurants", "staged", ["place_id", "name", "rating", "review_count", "neighborhood"], "place_id"),
+        _violating_rows("staged_change_events", "staged_events", ["event_id", "place_id", "change_type", "detected_at"], "event_id"),
+        _violating_rows(
+            "restaurant_scores", "mart", ["place_id", "rating_score", "popularity_score", "velocity_score", "hidden_gem_score", "newcomer_score"], "place_id"
+        ),
+    ]
+)
+
 QUALITY_REPORT_SELECT_SQL = (
     "SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (\n"
     + "\nUNION ALL\n".join(

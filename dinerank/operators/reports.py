@@ -28,7 +28,7 @@ def run_summary(responses: DataFrame, snapshots: DataFrame, events: DataFrame) -
             "query_rank",
             "response_id",
             "usable",
-            F.when(F.col("usable"), F.size(F.filter(F.coalesce("_doc.body.places", F.array()), valid_id))).otherwise(0).alias("_hits"),
+            F.when(F.col("usable"), F.size(F.filter(F.coalesce("_places", F.array()), valid_id))).otherwise(0).alias("_hits"),
         )
         .dropDuplicates(["response_id"])
     )

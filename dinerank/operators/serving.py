@@ -103,7 +103,7 @@ def recommendations(
     return ranked.select("rank", *RECOMMENDATION_COLUMNS)
 
 
-def _category_rows(mart: DataFrame, extra: list[str]) -> DataFrame:
+def category_rows(mart: DataFrame, extra: list[str]) -> DataFrame:
     """One row per (place, category) whose flag is set, with the category's ranking score."""
     entries = F.array(
         *[
@@ -125,7 +125,7 @@ def top_per_group(df: DataFrame, groups: list[str], score: str, k: int) -> DataF
 def category_boards(mart: DataFrame, k: int = 5, keys: list[str] | None = None) -> DataFrame:
     """Top ``k`` of each of the four categories from one scan of the mart."""
     keys = keys or []
-    rows = _category_rows(mart, [*keys, "name"])
+    rows = category_rows(mart, [*keys, "name"])
     ranked = top_per_group(rows, [*keys, "category"], "score", k)
     return ranked.select(*keys, "category", "rank", "place_id", "name", "score")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.config import CHANGE_TYPES, PRICE_TIERS
+from dinerank.functions.json_text import one_json_value
 
 # Only these two keys of a change image are needed downstream.
 _IMAGE_NUMBERS = "image STRUCT<rating: DOUBLE, review_count: DOUBLE>"
@@ -63,10 +64,12 @@ def stage_restaurants(current: DataFrame, keep: list[str] | None = None) -> Data
 def image_numbers(image: Column) -> Column:
     """Rating and review count read out of one JSON change image; malformed JSON fails the job.
 
-    The image is parsed as the value of one key, so that an empty one or text after its end fails, too.
+    An empty image and text after an image's end fail, too.
     """
     whole = F.concat(F.lit('{"image":'), image, F.lit("}"))
-    return F.from_json(whole, _IMAGE_NUMBERS, {"mode": "FAILFAST", "allowSingleQuotes": "false"})["image"]
+    parsed = F.from_json(whole, _IMAGE_NUMBERS, {"mode": "FAILFAST", "allowSingleQuotes": "false"})["image"]
+    invalid = F.raise_error(F.concat(F.lit("a change image is not valid JSON: "), F.substring(image, 1, 200)))
+    return F.when(image.isNotNull(), F.when(one_json_value(image), parsed).otherwise(invalid))
 
 
 def stage_change_events(log: DataFrame) -> DataFrame:

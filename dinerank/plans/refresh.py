@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.config import DEFAULT_SCORES, LISTING_COLUMNS, ScoreConfig
-from dinerank.operators import cdc, ingest, quality, scoring, staging
+from dinerank.operators import boards, cdc, ingest, quality, scoring, staging
 from dinerank.operators.upsert import keyed_upsert
 from dinerank.plans.store import Head, Ingested, Store, ingest_folder
 from dinerank.schemas import RESTAURANT_CURRENT
@@ -167,27 +167,68 @@ def reapply_from(store: Store, responses: DataFrame, crawl_id: int, changed: set
     return apply_in_order(store, responses, crawls, head, reuse)
 
 
+def _label(head: Head, as_of: dt.datetime, config: ScoreConfig) -> str:
+    """Names what an output was made from: the tables' folders, the reporting instant and the thresholds."""
+    inputs = repr([head.tables.get("restaurant_current"), sorted(head.logs.items()), config])
+    return f"as-of={as_of:%Y%m%dT%H%M%S}-from={zlib.crc32(inputs.encode()):08x}"
+
+
+def _published(store: Store, head: Head, name: str, label: str, make: Callable[[], DataFrame]) -> Head:
+    """Write an output and make it current, unless the current one was made from the same."""
+    if os.path.basename(head.tables.get(name, "")).startswith(f"{label}-"):
+        return head
+    return store.commit_step(head, {name: store.write_new(os.path.join(name, label), make())})
+
+
+def publish_mart(store: Store, head: Head, as_of: dt.datetime, config: ScoreConfig = DEFAULT_SCORES) -> Head:
+    """Rebuild the mart over the committed tables and make it the current one."""
+    build = lambda: scoring.build_restaurant_scores(store.table("restaurant_current", head), store.change_log(head), as_of, config)
+    return _published(store, head, "mart", _label(head, as_of, config), build)
+
+
+def checked_models(store: Store, head: Head) -> dict[str, DataFrame]:
+    """The staged models and the published mart, by the names that checks use."""
+    return {
+        "staged_restaurants": staging.stage_restaurants(store.table("restaurant_current", head)),
+        "staged_change_events": staging.stage_change_events(store.change_log(head)),
+        "restaurant_scores": store.output("mart", head),
+    }
+
+
 def publish(
     store: Store, head: Head, as_of: dt.datetime, config: ScoreConfig = DEFAULT_SCORES, report: bool = True
 ) -> DataFrame:
-    """Rebuild the mart over the committed store, check the written mart and make both current.
+    """Publish the mart, then check the published one and publish the report.
 
-    Nothing is written when the newest commit already published the same state.
+    The mart is committed by itself, so a report that fails doesn't hold it back. Outputs that
+    were made from the same tables are kept.
     """
-    names = ["mart", "quality_report"] if report else ["mart"]
-    label = f"as-of={as_of:%Y%m%dT%H%M%S}-scores={zlib.crc32(repr(config).encode()):08x}"
-    published = f"gen={head.gen - 1}-{label}-"
-    if all(os.path.basename(head.tables.get(name, "")).startswith(published) for name in names):
-        return store.output("mart", head)
-    folder = f"gen={head.gen}-{label}"
-    current, log = store.table("restaurant_current", head), store.change_log(head)
-    mart = scoring.build_restaurant_scores(current, log, as_of, config)
-    written = {"mart": store.write_new(os.path.join("mart", folder), mart)}
+    head = publish_mart(store, head, as_of, config)
     if report:
-        mart = store.read(written["mart"], mart.schema)
-        checks = quality.quality_report(staging.stage_restaurants(current), staging.stage_change_events(log), mart)
-        written["quality_report"] = store.write_new(os.path.join("quality_report", folder), checks)
-    return store.output("mart", store.commit_step(head, written))
+        head = _published(store, head, "quality_report", _label(head, as_of, config), lambda: quality.quality_report(**checked_models(store, head)))
+    return store.output("mart", head)
+
+
+def enforce_checks(store: Store, head: Head, as_of: dt.datetime, fail: bool = False, config: ScoreConfig = DEFAULT_SCORES) -> DataFrame:
+    """Publish the mart, then write the records that violate a check; with ``fail``, any of them fails the run.
+
+    The records are committed first, so a failed run leaves them to be looked at.
+    """
+    head = publish_mart(store, head, as_of, config)
+    head = _published(store, head, "violations", _label(head, as_of, config), lambda: quality.violations(**checked_models(store, head)))
+    found = store.output("violations", head)
+    if fail:
+        counts = found.groupBy("model", "column_name", "test").count().orderBy("model", "column_name", "test").collect()
+        if counts:
+            raise quality.ChecksFailed("; ".join(f"{r['model']}.{r['column_name']} {r['test']}: {r['count']}" for r in counts))
+    return found
+
+
+def publish_boards(store: Store, head: Head, as_of: dt.datetime, k: int, config: ScoreConfig = DEFAULT_SCORES) -> DataFrame:
+    """Publish the mart and the boards for every choice of filters, taken from the published mart."""
+    head = publish_mart(store, head, as_of, config)
+    make = lambda: boards.precomputed_boards(store.output("mart", head), k)
+    return store.output("boards", _published(store, head, "boards", f"{_label(head, as_of, config)}-top={k}", make))
 
 
 def refresh_crawl(store: Store, responses: DataFrame, crawl_id: int, as_of: dt.datetime) -> DataFrame:

@@ -9,7 +9,7 @@ or deleted:
     <root>/change_state/after=<crawl>-<token>/
     <root>/change_log/crawl_id=<crawl>/attempt-<token>/ that crawl's events only
     <root>/ingest/<token>/{snapshots,errors,run_times}/crawl_id=<crawl>/
-    <root>/commits/record-<n>-<token>/                   one commit record
+    <root>/commits/record-<n>/                           one commit record
 
 A commit record lists the applied crawls, the change-log folder of each and
 the folder of each current table, mart and quality report. A crawl becomes visible only when a record
@@ -17,7 +17,9 @@ listing it is written, after all its tables; a run stopped before that leaves
 folders no record points to, and its retry writes new ones. So no event is lost
 or logged twice, and a retried crawl "replaces" its output by pointing the next
 record at the new folders. Readers start from the base folder (the store the
-earlier weekly runs left) and add what the newest record lists.
+earlier weekly runs left) and add what the newest record lists. Without a base
+folder, all tables start empty. A record is named by its number alone, so of two
+runs that write the same one, the second fails.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dinerank import schemas
-from dinerank.sources.tables import read_table
+from dinerank.sources.tables import empty_table, read_table
 
 VERSIONED = ("restaurant_current", "place_photos", "change_state")
 
@@ -68,9 +70,9 @@ def token() -> str:
 
 
 class Store:
-    """Versioned tables over a read-only base folder."""
+    """Versioned tables over a read-only base folder, or over nothing."""
 
-    def __init__(self, spark: SparkSession, base: str, root: str):
+    def __init__(self, spark: SparkSession, base: str | None, root: str):
         self.spark = spark
         self.base = base
         self.root = root
@@ -110,7 +112,7 @@ class Store:
         if self.head().gen >= head.gen:
             raise RuntimeError(f"another run has advanced the store past generation {head.gen - 1}; run again on top of it")
         row = self.spark.createDataFrame([(head.gen, head.crawls, head.logs, head.tables, head.inputs)], _COMMIT_SCHEMA)
-        row.coalesce(1).write.parquet(self.path("commits", f"record-{head.gen}-{token()}"))
+        row.coalesce(1).write.mode("errorifexists").parquet(self.path("commits", f"record-{head.gen}"))
         return head
 
     def commit(self, head: Head, crawl_id: int, log_dir: str, tables: dict[str, str], inputs: str) -> Head:
@@ -140,17 +142,21 @@ class Store:
 
     # ------------------------------------------------------------ reads
 
+    def base_table(self, name: str) -> DataFrame:
+        """A table as earlier runs left it in the base folder, or an empty one."""
+        return empty_table(self.spark, name) if self.base is None else read_table(self.spark, self.base, name)
+
     def table(self, name: str, head: Head | None = None) -> DataFrame:
         """A versioned table as the commit ``head`` (default: newest) left it."""
         head = head or self.head()
         if name not in head.tables:
-            return read_table(self.spark, self.base, name)
+            return self.base_table(name)
         return self.read(head.tables[name], schemas.TABLES[name])
 
     def change_log(self, head: Head | None = None) -> DataFrame:
         """The base log plus the events of every crawl the commit lists."""
         head = head or self.head()
-        log = read_table(self.spark, self.base, "change_log")
+        log = self.base_table("change_log")
         dirs = list(head.logs.values())
         if dirs:
             log = log.unionByName(self.read_many(dirs, schemas.CHANGE_LOG))
@@ -182,6 +188,10 @@ class Store:
         writer.parquet(target)
         return target
 
+    def read_back(self, folder: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` into a new folder and read it from there."""
+        return self.read(self.write_new(folder, df), df.schema)
+
     def write_version(self, name: str, crawl_id: int, df: DataFrame) -> str:
         """Write the table as it stands after ``crawl_id``; returns the new folder."""
         return self.write_new(os.path.join(name, f"after={crawl_id}"), df)
@@ -191,7 +201,7 @@ class Store:
         return self.write_new(os.path.join("change_log", f"crawl_id={crawl_id}", "attempt"), df)
 
     def output(self, name: str, head: Head | None = None) -> DataFrame:
-        """The current mart or quality report, as last published."""
+        """A published output (mart, report, violations or boards), as last written."""
         return self.spark.read.parquet((head or self.head()).tables[name])
 
 

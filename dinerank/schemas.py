@@ -78,26 +78,11 @@ TABLES = {
     "place_photos": PLACE_PHOTOS,
 }
 
-# Body of one search response. Scalar leaves are read as text and cast later, so
-# a number written as a string, or a string where a number was expected, does
-# not turn a well-formed body into a corrupt one. Nested fields are read as their
-# JSON text and decoded one by one, so a mistyped one costs only itself. The
-# corrupt-record column is set when the body is not a JSON object. The body is parsed as the
-# value of one key, so that text after its end is an error, too.
+# Body of one search response, as the value of one key. Scalar leaves are read as
+# text and cast later, so a number written as a string, or a string where a number
+# was expected, is no error. The corrupt-record column is set when anything in the
+# body has another type than here.
 CORRUPT_COLUMN = "_corrupt_body"
-PLACE = _struct(
-    ("id", S),
-    ("displayName", S),
-    ("rating", S),
-    ("userRatingCount", S),
-    ("priceLevel", S),
-    ("formattedAddress", S),
-    ("types", S),
-    ("location", S),
-    ("regularOpeningHours", S),
-    ("photos", S),
-    ("websiteUri", S),
-)
 NESTED_FIELDS = {
     "displayName": _struct(("text", S)),
     "types": STRINGS,
@@ -105,7 +90,24 @@ NESTED_FIELDS = {
     "regularOpeningHours": _struct(("weekdayDescriptions", STRINGS)),
     "photos": T.ArrayType(_struct(("name", S))),
 }
+PLACE_FIELDS = (
+    "id",
+    "displayName",
+    "rating",
+    "userRatingCount",
+    "priceLevel",
+    "formattedAddress",
+    "types",
+    "location",
+    "regularOpeningHours",
+    "photos",
+    "websiteUri",
+)
+PLACE = _struct(*((f, NESTED_FIELDS.get(f, S)) for f in PLACE_FIELDS))
 RESPONSE_BODY = _struct(("body", _struct(("places", T.ArrayType(PLACE)))), (CORRUPT_COLUMN, S))
+# The same with everything below the body's keys as JSON text, to be decoded bit by bit.
+PLACE_TEXTS = _struct(*((f, S) for f in PLACE_FIELDS))
+BODY_TEXTS = _struct(("body", _struct(("places", S))), (CORRUPT_COLUMN, S))
 
 # The nine tracked fields as typed values, in their table order.
 TRACKED_TYPES = {

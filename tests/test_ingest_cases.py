@@ -76,7 +76,21 @@ def test_a_mistyped_field_costs_only_itself(spark):
 
 def test_snapshots_parse_each_body_once(responses):
     plan = ingest.crawl_snapshots(responses)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(body") == 1
+    body = "from_json(StructField(body,StructType(StructField(places,"
+    # Once with types; once as texts, behind the condition that the first parse found another type.
+    assert (plan.count(body), plan.count(body + "ArrayType"), plan.count(body + "StringType")) == (2, 1, 1)
+    assert plan.index("CASE WHEN") < plan.index(body + "StringType")
+
+
+def test_a_body_is_usable_exactly_if_it_is_one_object(spark):
+    # Made-up bodies: places that are no objects, then text after an object that only fits some wrappings.
+    usable = ['{"places":[{"id":"a"},"junk",{"id":"b"},null,5]}', '{"places":"x"}', ' {"places":null} ', '{"other":1}']
+    unusable = ['{"places":[{"id":"c"}]},"k":1', '{"places":[{"id":"d"}]}} x', '{"places":[{"id":"e"}]}],[1', '{"places":[{"id":"f"}]}{}', '"x"', '{"places":[{"id":"g"}}']
+    rows = [(k, 7, T0, k, 1, "North", "restaurant", "food", T0, 200, body) for k, body in enumerate(usable + unusable)]
+    landed = spark.createDataFrame(rows, schemas.SEARCH_RESPONSES)
+    found = {(r["response_id"], r["result_rank"], r["place_id"]) for r in ingest.scan_responses(landed).collect()}
+    assert found == {(0, 0, "a"), (0, 1, None), (0, 2, "b"), (0, 3, None), (0, 4, None)}
+    assert {r["response_id"] for r in ingest.failed_responses(landed).collect()} == set(range(len(usable), len(rows)))
 
 
 def test_retry_latency(spark):

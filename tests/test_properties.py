@@ -53,8 +53,8 @@ def test_first_sightings_do_not_depend_on_row_order_or_partitions(spark, small):
 
 
 def test_malformed_change_image_fails_the_job(spark):
-    # Made-up log rows whose image is cut off mid-text, empty, followed by text or in single quotes.
-    for image in ('{"rating": 4.', "", '{"rating": 4.0} more', "{'rating': 4.0}"):
+    # Made-up log rows whose image is cut off mid-text, empty, followed by text or keys, or in single quotes.
+    for image in ('{"rating": 4.', "", '{"rating": 4.0} more', '{"rating": 4.5},"x":1', '{"rating": 4.5}} {', "{'rating': 4.0}"):
         log = spark.createDataFrame([("e1", "P", "UPDATE", '{"rating": 4.0}', image, dt.datetime(2026, 1, 1))], schemas.CHANGE_LOG)
         with pytest.raises(Exception):
             staging.stage_change_events(log).collect()

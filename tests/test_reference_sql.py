@@ -3,7 +3,7 @@
 import pytest
 
 from dinerank import jobs
-from dinerank.operators import cdc, ingest, quality, reports, scoring, staging
+from dinerank.operators import areas, cdc, coverage, ingest, quality, reports, scoring, staging, versions
 from tests.compare import diff
 
 REFERENCE = {
@@ -51,6 +51,12 @@ REFERENCE = {
     "price_tier_mix": reports.PRICE_TIER_MIX_SQL,
     "place_appearances": ingest.PLACE_APPEARANCES_SQL,
     "search_outcomes": ingest.SEARCH_OUTCOMES_SQL,
+    "search_yield": coverage.SEARCH_YIELD_SQL,
+    "photo_turnover": coverage.PHOTO_TURNOVER_SQL,
+    "nearest_areas": areas.NEAREST_AREAS_SQL,
+    "place_versions": versions.PLACE_VERSIONS_SQL,
+    "precompute_boards": jobs.PRECOMPUTE_BOARDS_SQL,
+    "enforce_quality_checks": jobs.ENFORCE_QUALITY_CHECKS_SQL,
 }
 
 

@@ -103,7 +103,9 @@ def test_recommendations(built, kwargs, expected):
 
 def test_quality_report_finds_the_planted_nulls(built):
     _, log, current, mart = built
-    report = quality.quality_report(staging.stage_restaurants(current), staging.stage_change_events(log), mart).collect()
+    report = quality.quality_report(
+        staged_restaurants=staging.stage_restaurants(current), staged_change_events=staging.stage_change_events(log), restaurant_scores=mart
+    ).collect()
     assert len(report) == 19
     failing = sorted((r["model"], r["column_name"], r["failures"]) for r in report if not r["passed"])
     assert failing == [

@@ -26,6 +26,9 @@ LENGTH = 2048
 GRID = 16
 #: How far from the best the linear program may end.
 NEAR = 0.001
+#: Pieces that a task hands over at once, and ids in them.
+PILED_ROWS = 4096
+PILED_IDS = 1 << 19
 
 
 def best_pattern(values: np.ndarray, slots: int) -> tuple[float, np.ndarray]:
@@ -137,7 +140,7 @@ def token_pieces(docs: DataFrame, model: str, end_id: int, length: int = LENGTH,
             return pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.list_(pa.int32()))] * keep_ids, names=names + ["ids"] * keep_ids)
 
         for batch in batches:
-            keys, rows = batch.column(0), []
+            keys, rows, held = batch.column(0), [], 0
             for i, ids in tokenizer.encode(batch.column(1)):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), length):
@@ -145,9 +148,10 @@ def token_pieces(docs: DataFrame, model: str, end_id: int, length: int = LENGTH,
                     size = -(-len(piece) // GRID)
                     rows.append((i, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), size, int(seen[size]), piece.view(np.int32) if keep_ids else None))
                     seen[size] += 1
-                if len(rows) >= 4096:
-                    yield piled(rows)
-                    rows = []
+                    held += len(piece)
+                    if len(rows) >= PILED_ROWS or held >= PILED_IDS:
+                        yield piled(rows)
+                        rows, held = [], 0
             if rows:
                 yield piled(rows)
 
@@ -172,7 +176,7 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """Give every piece of `token_pieces` a sequence and its offset there.
 
     Sequences hold at most `length` ids and have no gaps. Pieces are read several times, so they
-    are written first.
+    are written first. Only their lengths are ranked and placed; the ids join them at the end.
     """
     spark = pieces.sparkSession
     slots = length // GRID
@@ -186,9 +190,13 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
 
     before = Window.partitionBy("class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("class", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    ranked = pieces.join(offsets, ["class", "part"]).withColumn("rank", F.col("before") + F.col("place"))
+    ranked = pieces.drop("ids").join(offsets, ["class", "part"]).withColumn("rank", F.col("before") + F.col("place"))
     at = ranked.join(F.broadcast(patterns), (ranked["class"] == patterns["class"]) & F.col("rank").between(F.col("first"), F.col("last")))
     placed = at.withColumn("sequence_id", F.col("sequence") + F.floor((F.col("rank") - F.col("first")) / F.col("each")))
     earlier = Window.partitionBy("sequence_id").orderBy(ranked["class"].desc(), "rank").rowsBetween(Window.unboundedPreceding, -1)
-    ids = ["ids"] if "ids" in pieces.columns else []
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))).select("id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *ids)
+    columns = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    found = placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))).select(*columns, ranked["class"], "part", "place")
+    if "ids" not in pieces.columns:
+        return found.select(*columns)
+    piece = ["class", "part", "place"]
+    return found.join(pieces.select(*piece, "ids"), piece).select(*columns, "ids")

@@ -205,17 +205,18 @@ def _block_components(table: pa.Table, judge: Callable[[pa.Table, np.ndarray], n
 
 
 def _likely_pairs(few: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes with a common entry that can be similar, from rows of entry and id.
+    """Pairs of nodes with a common entry that can be similar, from rows of entry, id and set size.
 
+    Sets whose sizes differ too much are never paired.
     Of two nodes, the one whose rare entries end first has all of them compared: those that the
     other lacks are missing from its set.
     """
-    lists = few.groupBy("entry").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    pair = lambda a, at: F.transform(F.slice("ids", at + 2, PAIRED), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    lists = few.groupBy("entry").agg(F.array_sort(F.collect_list(F.struct("n", "id"))).alias("ids"))
+    larger = lambda a, at: F.filter(F.slice("ids", at + 2, PAIRED), lambda b: PERCENT * b["n"] <= 100 * a["n"])
+    pair = lambda a, at: F.transform(larger(a, at), lambda b: F.struct(a["id"].alias("a"), b["id"].alias("b")))
     shared = lists.select(F.inline(F.flatten(F.transform("ids", pair)))).groupBy("a", "b").agg(F.count("*").alias("shared"))
     side = lambda name: nodes.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "rare", "last")))
-    sized = PERCENT * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
-    both = shared.join(side("a"), "a").join(side("b"), "b").filter(sized)
+    both = shared.join(side("a"), "a").join(side("b"), "b")
     first = F.col("last_a") <= F.col("last_b")
     most = F.when(first, F.col("n_a") - F.col("rare_a")).otherwise(F.col("n_b") - F.col("rare_b")) + F.col("shared")
     return both.filter((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
@@ -239,10 +240,10 @@ def _likely_in_groups(met: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
 
 def _grouped(nodes: DataFrame, kind: str) -> DataFrame:
     """Per node, the blocks it is compared in."""
-    entries = nodes.select("id", F.explode("entries").alias("entry"))
+    entries = nodes.select("id", "n", F.explode("entries").alias("entry"))
     common = entries.groupBy("entry").agg(F.min("id").alias("at"), F.count("*").alias("nodes")).filter("nodes > 1")
     met = stored(entries.join(common, "entry"), "entries")
-    pairs = _likely_pairs(met.filter(F.col("nodes") <= PAIRED).select("entry", "id"), nodes)
+    pairs = _likely_pairs(met.filter(F.col("nodes") <= PAIRED).select("entry", "id", "n"), nodes)
     clusters = connected(pairs.unionByName(_likely_in_groups(met, nodes, kind)), "a", "b")
     members = stored(clusters.select(F.col("component").alias("at"), F.explode(F.array("component", "node")).alias("id")).distinct(), "members")
     return _in_blocks(members).groupBy("id").agg(F.collect_list("block").alias("blocks"))

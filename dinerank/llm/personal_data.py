@@ -10,7 +10,9 @@ that end up sure and have enough different identifiers mark what follows them, s
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -70,18 +72,20 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 def _candidates(text: str, base: list[tuple[str, int, int]]) -> list[dict[str, object]]:
     """Identifiers with the words before them; those that a seed covers carry its kind."""
     spans = sorted((b, e, kind) for kind, b, e in base)
+    begins, ends = [b for b, _, _ in spans], list(accumulate((e for _, e, _ in spans), max))
     out, covered = [], 0
     found = [(*m.span(), None) for m in _IDENTIFIER.finditer(text) if sum("0" <= c <= "9" for c in m[0]) >= 3]
     for begin, end, kind in sorted([*spans, *found], key=lambda s: (s[0], s[2] is None, -s[1])):
         if begin < covered:
             continue
-        if kind is None and any(b < end and begin < e for b, e, _ in spans):
+        before = bisect_left(begins, end)
+        if kind is None and before and ends[before - 1] > begin:  # inside or across a seed
             continue
         covered = end
-        before = text[max(0, begin - 60) : begin]
-        words = re.sub("[0-9]", "0", before.lower()).split()
+        lead = text[max(0, begin - 60) : begin]
+        words = re.sub("[0-9]", "0", lead.lower()).split()
         seed = kind or ("key" if _KEY.fullmatch(text, begin, end) else None)
-        out.append({"context": " ".join(words[-2:] if before[-1:].isspace() else words[-3:]), "value": text[begin:end].lower(), "seed": seed, "base": kind is not None, "begin": begin, "end": end})
+        out.append({"context": " ".join(words[-2:] if lead[-1:].isspace() else words[-3:]), "value": text[begin:end].lower(), "seed": seed, "base": kind is not None, "begin": begin, "end": end})
     return out
 
 

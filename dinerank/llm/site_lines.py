@@ -17,11 +17,8 @@ LEAST_PAGES = 3
 #: The same for lines of five words or 40 bytes, and for those of 150 bytes.
 WORDS_RATIO = 0.005
 LONG_RATIO = 0.001
-
-
-def host_of(url: Column) -> Column:
-    """The host of a URL, lower-cased, without `www.`; an address without one is a site of its own kind, ''."""
-    return F.coalesce(F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", ""), F.lit(""))
+#: Pages of a site that one task cleans.
+PART_PAGES = 10_000
 
 
 def _lines(text: Column) -> Column:
@@ -55,8 +52,8 @@ def boilerplate(pages: DataFrame, site: str, text: str, ratio: float = RATIO, le
         "site",
         "pages",
         F.size("lines").alias("n_lines"),
-        F.filter("lines", lambda line: F.array_contains("common", line)).alias("common"),
-        F.filter("lines", lambda line: F.array_contains("rarer", line)).alias("rarer"),
+        F.array_intersect("lines", "common").alias("common"),
+        F.array_intersect("lines", "rarer").alias("rarer"),
     )
     original = F.col("n_lines") - F.size("common") - F.size("rarer") >= F.size("rarer")
     shown = held.select("site", "pages", F.explode(F.when(original, F.concat("common", "rarer")).otherwise(F.col("common"))).alias("line"))
@@ -71,13 +68,19 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
     with 0 lines; a text that is boilerplate alone becomes empty. Repeated rows count as pages
     each. Columns named n_lines and n_dropped are replaced; all others are kept.
     """
-    known = boilerplate(pages, site, text, ratio, least).select(F.col("site").alias("_site"), "boilerplate")
-    named = pages.drop("n_lines", "n_dropped").withColumn("_at", F.coalesce(F.col(site).cast("string"), F.lit("")))
-    joined = named.join(known, F.col("_at") == F.col("_site"), "left")
-    lines = _lines(F.col(text))
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("boilerplate", _digest(line)), F.lit(False)))
-    found = joined.withColumn("_kept", F.when(F.col("boilerplate").isNotNull(), kept))
-    n_lines = F.coalesce(F.when(F.col(text).isNotNull(), F.size(lines)), F.lit(0))
-    counted = found.withColumns({"n_lines": n_lines, "n_dropped": F.when(F.col("_kept").isNull(), 0).otherwise(n_lines - F.size("_kept"))})
-    cleaned = F.when(F.col("n_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text))
-    return counted.withColumn(text, cleaned).drop("_at", "_site", "_kept", "boilerplate")
+    own = pages.select(F.struct("*").alias("page"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.monotonically_increasing_id().alias("place"))
+    # Pages of a large site are dealt over several tasks, each with a copy of the site's list.
+    parts = own.groupBy("site").agg(F.ceil(F.count("*") / PART_PAGES).cast("int").alias("parts")).filter("parts > 1")
+    known = boilerplate(pages, site, text, ratio, least).join(parts, "site", "left")
+    known = known.select("site", "boilerplate", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+    dealt = own.join(parts, "site", "left").withColumn("part", F.pmod("place", F.coalesce("parts", F.lit(1))).cast("int"))
+
+    whole = F.col("page").getField(text)
+    lines = _lines(whole.cast("string"))
+    gone = dealt.join(known, ["site", "part"], "left").select("page", F.array_intersect(F.transform(lines, _digest), F.coalesce("boilerplate", F.array().cast("array<bigint>"))).alias("gone"))
+    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("gone", _digest(line)), F.lit(False)))
+    some = F.coalesce(F.size("gone") > 0, F.lit(False))
+    n_lines = F.when(whole.isNull(), 0).otherwise(F.size(lines))
+    cleaned = F.when(some, F.array_join(kept, "\n")).otherwise(whole)
+    rest = (cleaned.alias(c) if c == text else F.col("page").getField(c).alias(c) for c in pages.columns if c not in ("n_lines", "n_dropped"))
+    return gone.select(*rest, n_lines.alias("n_lines"), F.when(some, n_lines - F.size(kept)).otherwise(0).alias("n_dropped"))

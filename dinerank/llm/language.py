@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dinerank.llm.words import slices, text_buffers
 
 ORDER = 3
-#: Bytes of training text per language, taken as whole documents by a hash of their text.
+#: Bytes of training text per language, taken as whole, different documents by a hash of their text.
 TRAINING_BYTES = 2_000_000
 UNKNOWN = "und"
 
@@ -72,14 +72,17 @@ class ContextTree:
 
 
 def _training_sample(labelled: DataFrame, text: str, language: str) -> DataFrame:
-    """Whole texts of each language, about TRAINING_BYTES of them, chosen by a hash of the text.
+    """Different whole texts of each language, about TRAINING_BYTES of them but one at least, by a hash of the text.
 
     The sizes are broadcast: they have one row per language, as the tree has one column.
     """
     rows = labelled.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")).filter("language is not null and text is not null and text != ''")
-    sizes = rows.groupBy("language").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    share = F.xxhash64("text") / F.lit(2.0**64) + 0.5
-    return rows.join(F.broadcast(sizes), "language").filter(share <= F.lit(float(TRAINING_BYTES)) / F.col("bytes")).select("language", "text")
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    different = rows.groupBy("language", "hash").agg(F.max(F.octet_length("text")).alias("bytes"))
+    sizes = different.groupBy("language").agg(F.sum("bytes").alias("bytes"), F.min("hash").alias("first"))
+    chosen = F.col("hash") / F.lit(2.0**64) + 0.5 <= F.lit(float(TRAINING_BYTES)) / F.col("bytes")
+    sample = rows.join(F.broadcast(sizes), "language").filter(chosen | (F.col("hash") == F.col("first")))
+    return sample.dropDuplicates(["language", "hash"]).select("language", "text")
 
 
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinerank.llm.stored import stored
 from dinerank.llm.words import ALPHANUMERIC, runs, words_of
 
 WINDOW = 13
@@ -190,22 +191,25 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     own = items.select(F.col(item_key).cast("string").alias("item"), F.col(item_text).cast("string").alias("text")).filter("text is not null")
     size = own.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // BLOCK_BYTES))
+    given = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    # Results of several blocks are put together by a key that each row is given once.
+    rows = stored(given.withColumn("row", F.monotonically_increasing_id()), "documents") if blocks > 1 else given
     parts = []
     for block in range(blocks):
         table = own.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         windows = item_windows(table["text"])
         shingles = _by_size(windows)
-        counts = shingle_counts(docs, shingles, text) if shingles else {}
+        counts = shingle_counts(rows, shingles) if shingles else {}
         by = {s.size: s for s in shingles}
         index = [_prefixes(w, by[min(SHINGLE, w.size)], counts[min(SHINGLE, w.size)]) for w in windows]
-        parts.append(_joined(docs, table["item"].to_pylist(), index, key, text))
+        parts.append(_joined(rows, table["item"].to_pylist(), index, "row" if blocks > 1 else "id", "text"))
     found = parts[0]
     if blocks > 1:
         for part in parts[1:]:
             found = found.unionByName(part)
-        # Rows that are equal in id and words are told apart by their number alone.
-        found = found.groupBy("id", "n_words").agg(F.flatten(F.collect_list("ranges")).alias("ranges"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), (F.count("*") / blocks).cast("int").alias("rows"))
-        found = found.select("id", "n_words", "ranges", "items", F.explode(F.array_repeat(F.lit(0), F.col("rows")))).drop("col")
+        together = lambda lists: F.flatten(F.collect_list(lists))
+        merged = found.groupBy(F.col("id").alias("row")).agg(F.first("n_words").alias("n_words"), together("ranges").alias("ranges"), F.array_sort(F.array_distinct(together("items"))).alias("items"))
+        found = rows.select("row", "id").join(merged, "row")
     return found.select(F.col("id").alias(key), "n_words", _covered_words(F.col("ranges")).alias("n_hit"), "ranges", "items")
 
 

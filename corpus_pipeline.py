@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept and is written before the next one
 reads it, so a failed run loses one stage at most. All but the last return documents with their own
-columns; the last returns token sequences.
+columns; the last returns token sequences. Rows are judged one by one, also those without an id or
+with the id of another. Stages pass empty tables on.
 """
 
 from __future__ import annotations
@@ -13,18 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerank.llm import decontamination, jobs, near_copies, packing, quality, site_lines
+from dinerank.llm.stored import stored
 from dinerank.session import new_run_folder
 from dinerank.sources.tables import table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not rejected; those without an id stay."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")).distinct(), F.col("doc_id") == F.col("_rejected"), "left_anti")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that names each row, and that column's name.
+
+    Ids can be missing or repeated, so decisions are applied by this key. It is written once: worked
+    out again, it could differ.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
+
+
+def _kept(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:
+    """Documents whose key is among those kept."""
+    return docs.join(kept.select(key), key, "left_semi").drop(key)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that a quality rule rejects."""
-    return _without(docs, quality.judge(docs).filter("not kept"))
+    """Drop documents that a quality rule rejects; NULL and empty texts are among them."""
+    rows, key = _keyed(docs)
+    return _kept(rows, key, quality.judge(rows, key=key).filter("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,14 +49,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    return _without(docs, near_copies.near_copies(docs).filter("component_id != doc_id"))
+    """Of each group of near copies, and of repeated rows, keep the first row. Texts without words are no copies."""
+    rows, key = _keyed(docs)
+    return _kept(rows, key, near_copies.near_copies(rows, key).filter(F.col("component_id") == F.col(key)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold benchmark passages to a twentieth or more."""
-    found = decontamination.find_passages(docs, spark.read.parquet(table_path(folder, "benchmark")))
-    return _without(docs, found.filter(decontamination.contaminated(F.col("n_words"), F.col("n_hit"))))
+    rows, key = _keyed(docs)
+    found = decontamination.find_passages(rows, spark.read.parquet(table_path(folder, "benchmark")), key)
+    return _kept(rows, key, found.filter(~decontamination.contaminated(F.col("n_words"), F.col("n_hit"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

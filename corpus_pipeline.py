@@ -31,15 +31,15 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
 
 
-def _kept(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:
-    """Documents whose key is among those kept."""
-    return docs.join(kept.select(key), key, "left_semi").drop(key)
+def _without(docs: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
+    """Documents whose key is not among the rejected ones, which are the fewer: texts stay where they are if those fit."""
+    return docs.join(rejected.select(key), key, "left_anti").drop(key)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a quality rule rejects; NULL and empty texts are among them."""
     rows, key = _keyed(docs)
-    return _kept(rows, key, quality.judge(rows, key=key).filter("kept"))
+    return _without(rows, key, quality.judge(rows, key=key).filter("not kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,14 +51,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, and of repeated rows, keep the first row. Texts without words are no copies."""
     rows, key = _keyed(docs)
-    return _kept(rows, key, near_copies.near_copies(rows, key).filter(F.col("component_id") == F.col(key)))
+    return _without(rows, key, near_copies.near_copies(rows, key).filter(F.col("component_id") != F.col(key)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold benchmark passages to a twentieth or more."""
     rows, key = _keyed(docs)
     found = decontamination.find_passages(rows, spark.read.parquet(table_path(folder, "benchmark")), key)
-    return _kept(rows, key, found.filter(~decontamination.contaminated(F.col("n_words"), F.col("n_hit"))))
+    return _without(rows, key, found.filter(decontamination.contaminated(F.col("n_words"), F.col("n_hit"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

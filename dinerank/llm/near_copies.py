@@ -239,7 +239,8 @@ def _likely_in_groups(met: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
 
 def _grouped(nodes: DataFrame, kind: str) -> DataFrame:
     """Per node, the blocks it is compared in."""
-    entries = nodes.select("id", F.explode("entries").alias("entry"))
+    # Dealt out by entry once, for counting and for the join.
+    entries = nodes.select("id", F.explode("entries").alias("entry")).repartition("entry")
     common = entries.groupBy("entry").agg(F.min("id").alias("at"), F.count("*").alias("nodes")).filter("nodes > 1")
     met = stored(entries.join(common, "entry"), "entries")
     pairs = _likely_pairs(met.filter(F.col("nodes") <= PAIRED).select("entry", "id"), nodes)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dinerank.config import LISTING_COLUMNS
 from dinerank.operators import areas, boards, cdc, coverage, history, ingest, quality, reports, scoring, serving, staging, versions
-from dinerank.plans import refresh, repair
+from dinerank.plans import corrections, refresh, repair
 from dinerank.plans.store import Store
 from dinerank.session import new_run_folder, shared_folder
 from dinerank.sources.tables import read_table
@@ -416,6 +416,11 @@ def repair_missed_capture(spark: SparkSession, folder: str, store: str | None =
     return repair.repair_missed_capture(open_store(spark, folder, "repair", store))
 
 
+def correct_late_crawls(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Correct a store that has applied the landed crawls without the responses that came late."""
+    return corrections.correct_late_crawls(open_store(spark, folder, "late", store), read_table(spark, folder, "search_responses"))
+
+
 def refresh_crawl(spark: SparkSession, folder: str, as_of: dt.datetime = REFRESH_AS_OF, store: str | None = None) -> DataFrame:
     responses = read_table(spark, folder, "search_responses")
     target = open_store(spark, folder, "refresh", store)

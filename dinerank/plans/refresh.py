@@ -13,56 +13,15 @@ import zlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.config import DEFAULT_SCORES, LISTING_COLUMNS, ScoreConfig
-from dinerank.operators import boards, cdc, ingest, quality, scoring, staging
+from dinerank.operators import boards, cdc, quality, scoring, staging
 from dinerank.operators.upsert import keyed_upsert
-from dinerank.plans.store import Head, Ingested, Store, ingest_folder
-from dinerank.schemas import RESTAURANT_CURRENT
-
-RUN_TIMES = "run_ts timestamp_ntz"
-ERROR_ROWS = "response_id bigint, query_rank bigint, neighborhood string, status int, landed_at timestamp_ntz, reason string"
-
-SNAPSHOT_VALUES = [c for c in LISTING_COLUMNS]
-
-
-def landed_crawls(responses: DataFrame) -> list[int]:
-    """Crawl ids present in the landed responses, ascending (one small row per week)."""
-    return [int(r[0]) for r in responses.select("crawl_id").distinct().orderBy("crawl_id").collect()]
-
-
-def ingest_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> Ingested:
-    """Parse the given crawls' responses once and write, per crawl, its snapshot,
-    its error rows and its run time, partitioned by crawl in a new folder."""
-    done = ingest_folder(store)
-    wanted = responses.filter(F.col("crawl_id").isin(*crawls))
-    parsed = ingest.parse_responses(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ingest.failed_from_parsed(parsed).write.partitionBy("crawl_id").parquet(done.part_root("errors"))
-        snapshots = ingest.first_sightings(ingest.listing_from_parsed(parsed))
-        snapshots.select("crawl_id", *SNAPSHOT_VALUES).write.partitionBy("crawl_id").parquet(done.part_root("snapshots"))
-    finally:
-        parsed.unpersist()
-    ingest.crawl_run_times(wanted).write.partitionBy("crawl_id").parquet(done.part_root("run_times"))
-    return done
-
-
-def crawl_inputs(store: Store, done: Ingested, crawl_id: int) -> tuple[DataFrame, DataFrame]:
-    """One ingested crawl's snapshot and run time, read back from the store."""
-    crawl = F.lit(crawl_id).cast("int")
-    snapshot = store.read_or_empty(done.part("snapshots", crawl_id), RESTAURANT_CURRENT).withColumn("crawl_id", crawl)
-    run_times = store.read_or_empty(done.part("run_times", crawl_id), RUN_TIMES).withColumn("crawl_id", crawl)
-    return snapshot, run_times
-
-
-def crawl_errors(store: Store, done: Ingested, crawl_id: int) -> DataFrame:
-    """One ingested crawl's failed attempts (the error table rows)."""
-    return store.read_or_empty(done.part("errors", crawl_id), ERROR_ROWS).withColumn(
-        "crawl_id", F.lit(crawl_id).cast("int")
-    )
+from dinerank.plans.corrections import correct_crawls
+from dinerank.plans.ingested import crawl_errors, crawl_inputs, ingest_crawls, landed_crawls, photo_rows
+from dinerank.plans.store import Head, Ingested, Store
 
 
 def ingest_crawl(store: Store, responses: DataFrame, crawl_id: int) -> DataFrame:
@@ -70,13 +29,6 @@ def ingest_crawl(store: Store, responses: DataFrame, crawl_id: int) -> DataFrame
     return crawl_inputs(store, ingest_crawls(store, responses, [crawl_id]), crawl_id)[0]
 
 
-def photo_rows(snapshot: DataFrame) -> DataFrame:
-    """Photo-table rows for snapshot places that have a first photo."""
-    return snapshot.filter(F.col("photo_url").isNotNull() & (F.col("photo_url") != "")).select(
-        "place_id", F.col("photo_url").alias("photo_resource_name"), "ingested_at"
-    )
-
-
 def listing_tables(store: Store, head: Head, snapshot: DataFrame) -> dict[str, DataFrame]:
     """The current-state and photo tables as they stand after this crawl."""
     return {
@@ -109,7 +61,7 @@ def apply_crawl(
     """Apply one crawl on top of ``head`` and commit it; a crawl already listed is skipped.
 
     Crawls are applied in ascending order: a crawl older than the last applied
-    one must go through :func:`reapply_from`. ``done`` is an ingest pass that
+    one must go through :func:`apply_landed`. ``done`` is an ingest pass that
     already covers the crawl.
     """
     head = head or store.head()
@@ -154,11 +106,20 @@ def apply_in_order(
     return head
 
 
+def apply_landed(store: Store, responses: DataFrame, crawls: list[int]) -> Head:
+    """Apply crawls that have new responses: newer ones in order, older ones as corrections of their places' history."""
+    last = store.head().last
+    older = [c for c in crawls if last is not None and c <= last]
+    if older:
+        correct_crawls(store, responses, older)
+    return apply_in_order(store, responses, [c for c in crawls if c not in older], store.head())
+
+
 def reapply_from(store: Store, responses: DataFrame, crawl_id: int, changed: set[int] | None = None) -> Head:
     """Roll the store back to before ``crawl_id`` and apply every landed crawl from it on.
 
-    Used when rows of an already applied crawl land late. With ``changed`` (the
-    crawls that received new rows) the other crawls reuse their earlier parse.
+    A full replay, for a store whose later crawls are in doubt. With ``changed``
+    (the crawls that received new rows) the others reuse their earlier parse.
     """
     before = store.head()
     head = store.rollback(before, crawl_id)
@@ -241,13 +202,10 @@ def catch_up(store: Store, responses: DataFrame, as_of: dt.datetime) -> DataFram
     """Apply every landed crawl not yet committed, oldest first, then publish the mart.
 
     After a stop, the next call resumes at the first crawl the newest commit
-    does not list. A crawl that lands after a newer one was applied is applied
-    in its place, and the newer ones again after it.
+    does not list. A crawl that lands after a newer one was applied takes its
+    place in the history of the places that it found.
     """
     head = store.head()
     pending = sorted(set(landed_crawls(responses)) - set(head.crawls))
-    if pending and head.last is not None and pending[0] < head.last:
-        head = reapply_from(store, responses, pending[0], changed=set(pending))
-    else:
-        head = apply_in_order(store, responses, pending, head)
+    head = apply_landed(store, responses, pending)
     return publish(store, head, as_of)

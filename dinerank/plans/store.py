@@ -131,6 +131,10 @@ class Store:
         """Make written tables and change-log folders current without marking a crawl as applied."""
         return self._record(Head(head.gen + 1, head.crawls, {**head.logs, **(logs or {})}, {**head.tables, **tables}, head.inputs))
 
+    def replace(self, head: Head, crawls: list[int], logs: dict[int, str], tables: dict[str, str], inputs: dict[int, str]) -> Head:
+        """A new record with the given crawls, log folders and ingest passes in place of those of ``head``."""
+        return self._record(Head(head.gen + 1, crawls, logs, {**head.tables, **tables}, inputs))
+
     def rollback(self, head: Head, keep_below: int) -> Head:
         """A new record equal to the last one that listed only crawls below ``keep_below``."""
         kept = [c for c in head.crawls if c < keep_below]

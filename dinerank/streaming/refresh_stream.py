@@ -3,9 +3,8 @@
 Each micro-batch is first recorded under its batch id in the store's landed
 table. Crawls are then applied in crawl order with the weekly run. A batch that
 brings new rows for a crawl the store already applied (a late crawl, or rows
-landing days late) rolls the store back to before that crawl and re-applies it
-and every later crawl, so the final store is the same as a catch-up over all
-rows. Exact re-deliveries of already landed attempts change nothing.
+landing days late) corrects the history of the places in that crawl, so the
+final store is the same as a catch-up over all rows. Exact re-deliveries of already landed attempts change nothing.
 
 Store state lives in tables and every step is idempotent per batch id, so the
 stream checkpoint plus the store's commit records make restarts safe.
@@ -29,7 +28,9 @@ def landed(store: Store, except_batch: int | None = None) -> DataFrame | None:
     """Every response recorded so far (optionally leaving out one batch id), or None."""
     try:
         rows = store.spark.read.parquet(store.path("landed"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if except_batch is not None:
         rows = rows.filter(F.split(F.col("batch").cast("string"), "-").getItem(0) != F.lit(str(except_batch)))
@@ -45,14 +46,11 @@ def apply_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     # Partitioned by crawl so that re-reading one crawl's rows prunes to its
     # files; a retry writes a second copy of the same rows, which every reader ignores.
     store.write_new(f"landed/batch={batch_id}", batch, partition_by="crawl_id")
-    touched = [int(r[0]) for r in fresh.select("crawl_id").distinct().collect()]
-    responses = landed(store)
-    head = store.head()
-    if touched and head.last is not None and min(touched) <= head.last:
-        refresh.reapply_from(store, responses, min(touched), changed=set(touched))
-        return
-    pending = [c for c in refresh.landed_crawls(responses) if head.last is None or c > head.last]
-    refresh.apply_in_order(store, responses, pending, head)
+    touched = {int(r[0]) for r in fresh.select("crawl_id").distinct().collect()}
+    # Crawls that an earlier attempt at this batch recorded but did not apply are due, too.
+    responses, head = landed(store), store.head()
+    due = [c for c in refresh.landed_crawls(responses) if c in touched or c not in head.crawls]
+    refresh.apply_landed(store, responses, due)
 
 
 def start_refresh_stream(spark: SparkSession, landing: str, store: Store, max_files_per_trigger: int | None = None):

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinerank.llm.stored import stored
+
 #: A line goes when more than this share of its site's pages hold it, and at least so many pages.
 RATIO = 0.1
 LEAST_PAGES = 3
@@ -48,7 +50,7 @@ def boilerplate(pages: DataFrame, site: str, text: str, ratio: float = RATIO, le
     counts = own.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
     common = F.col("n") > F.lit(ratio) * F.col("pages")
     recurring = counts.join(totals, "site").filter(enough).groupBy("site", "pages").agg(F.collect_set(F.when(common, F.col("line"))).alias("common"), F.collect_set(F.when(~common, F.col("line"))).alias("rarer"))
-    held = own.join(recurring, "site").select(
+    held = own.join(stored(recurring, "lines"), "site").select(
         "site",
         "pages",
         F.size("lines").alias("n_lines"),
@@ -71,8 +73,11 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
     own = pages.select(F.struct("*").alias("page"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.monotonically_increasing_id().alias("place"))
     # Pages of a large site are dealt over several tasks, each with a copy of the site's list.
     parts = own.groupBy("site").agg(F.ceil(F.count("*") / PART_PAGES).cast("int").alias("parts")).filter("parts > 1")
+    # Small tables are written first: Spark then knows their size, and sends them to the pages if it can.
+    parts = stored(parts, "parts")
     known = boilerplate(pages, site, text, ratio, least).join(parts, "site", "left")
     known = known.select("site", "boilerplate", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+    known = stored(known, "lines")
     dealt = own.join(parts, "site", "left").withColumn("part", F.pmod("place", F.coalesce("parts", F.lit(1))).cast("int"))
 
     whole = F.col("page").getField(text)

@@ -32,8 +32,12 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _without(docs: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
-    """Documents whose key is not among the rejected ones, which are the fewer: texts stay where they are if those fit."""
-    return docs.join(rejected.select(key), key, "left_anti").drop(key)
+    """Documents whose key is not among the rejected ones.
+
+    Those are written first. Spark then knows how many they are, and leaves the texts where they lie
+    if the keys are few enough to be sent to them.
+    """
+    return docs.join(stored(rejected.select(key), "rejected"), key, "left_anti").drop(key)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -114,13 +114,6 @@ class WordTokenizer:
                     yield i, ids[end - n : end]
 
 
-_made: dict[int, WordTokenizer] = {}
-
-
 def word_tokenizer(model: str) -> WordTokenizer:
-    """The tokenizer of this worker process, made once."""
-    key = hash(model)
-    if key not in _made:
-        _made.clear()
-        _made[key] = WordTokenizer(model)
-    return _made[key]
+    """A tokenizer for one task. It goes with the task: worker processes live on, and so would its known parts."""
+    return WordTokenizer(model)

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from dinerank.llm import decontamination, jobs, language, licenses, personal_data, site_lines
+from dinerank.llm.stored import stored
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Made-up texts with license phrases, personal data and names of licenses; none of it is real.
@@ -139,7 +140,7 @@ def test_pipeline_judges_rows_not_ids(spark, folder):
     rows = [(7, good), (7, "too short"), (None, "too short too"), (None, copied), (8, copied), (9, benchmark), (None, None), (10, "")]
     docs = spark.createDataFrame([(i, t, "en", None, len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     for k, (name, stage) in enumerate(corpus_pipeline.STAGES):
-        docs = stage(spark, docs, folder)
+        docs = stored(stage(spark, docs, folder), "stage")  # as a run does
         if k < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
             texts = Counter(r["text"] for r in docs.collect())
@@ -148,8 +149,6 @@ def test_pipeline_judges_rows_not_ids(spark, folder):
             assert not {"too short", "too short too", None, ""} & texts.keys()
     assert benchmark not in texts
     assert docs.select("doc_id").distinct().count() == 2
-    empty = docs.limit(0)
-    assert empty.count() == 0
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, folder).count() == 0

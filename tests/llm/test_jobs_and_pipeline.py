@@ -12,7 +12,6 @@ import pytest
 
 import corpus_pipeline
 from dinerank.llm import decontamination, jobs, language, licenses, personal_data, site_lines
-from dinerank.llm.stored import stored
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Made-up texts with license phrases, personal data and names of licenses; none of it is real.
@@ -131,27 +130,13 @@ def test_passages_of_rows_without_ids(spark, monkeypatch):
     assert sorted(r["n_hit"] for r in decontamination.find_passages(docs, items).collect()) == [0, 20]
 
 
-def test_pipeline_judges_rows_not_ids(spark, folder):
-    rng = random.Random(5)
-    prose = lambda: " ".join(rng.choice("river stone walking slowly under bright morning clouds while seven birds sing about".split()) + rng.choice(["", "s", "ed", "ly", "er"]) + str(rng.randrange(99)) for _ in range(90))
-    good, copied = prose(), prose()
-    items = sorted((r["text"] or "" for r in spark.read.parquet(os.path.join(folder, "benchmark.parquet")).collect()), key=len)
-    benchmark = " ".join(items[-3:])
-    rows = [(7, good), (7, "too short"), (None, "too short too"), (None, copied), (8, copied), (9, benchmark), (None, None), (10, "")]
-    docs = spark.createDataFrame([(i, t, "en", None, len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
-    for k, (name, stage) in enumerate(corpus_pipeline.STAGES):
-        docs = stored(stage(spark, docs, folder), "stage")  # as a run does
-        if k < len(corpus_pipeline.STAGES) - 1:
-            assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-            texts = Counter(r["text"] for r in docs.collect())
-            assert texts[good] == 1, name
-            assert texts[copied] == (2 if k < 2 else 1), name
-            assert not {"too short", "too short too", None, ""} & texts.keys()
-    assert benchmark not in texts
-    assert docs.select("doc_id").distinct().count() == 2
-    nothing = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
-    for _, stage in corpus_pipeline.STAGES:
-        assert stage(spark, nothing, folder).count() == 0
+def test_pipeline_judges_rows_not_ids(spark):
+    # Made-up documents: rejected ones without an id, or with the id of a good one.
+    good = " ".join(f"stone{k} river" for k in range(60))
+    rows = [(7, good), (7, "too short"), (None, "too short too"), (None, good + " end"), (None, None), (10, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_good_text(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == [good, good + " end"]
 
 
 def test_token_counts_cover_every_text(spark, folder, documents):

@@ -14,8 +14,8 @@ An exact similarity join with token-combination prefixes:
    What is left joins into clusters, and their sets are compared exactly, again in blocks.
 5. Links join into components.
 
-Pairs are only formed where an entry has few nodes: a block returns the component of each of its members. Groups of thousands
-of near copies cost time within blocks, not rows.
+Pairs are only formed where an entry has few nodes: a block returns the component of each of its
+members. Groups of thousands of near copies cost time within blocks, not rows.
 """
 
 from __future__ import annotations
@@ -262,7 +262,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     filled = table.filter("n > 0 and id is not null")
     equal = filled.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"))
     kind = docs.schema[key].dataType.simpleString()
-    blocks = _grouped(filled.join(equal.select(F.col("node").alias("id")), "id", "left_semi"), kind)
+    # Written, so that Spark knows how few copies there are and leaves the long lists of entries where they lie.
+    copies = stored(filled.select("id").join(equal.select(F.col("node").alias("id")), "id", "left_anti").distinct(), "copies")
+    blocks = _grouped(filled.join(copies, "id", "left_anti"), kind)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -262,9 +262,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     filled = table.filter("n > 0 and id is not null")
     equal = filled.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"))
     kind = docs.schema[key].dataType.simpleString()
-    # Written, so that Spark knows how few copies there are and leaves the long lists of entries where they lie.
+    # What follows is written first. Spark then knows its size, and leaves long entry lists and texts where they lie if it is small.
     copies = stored(filled.select("id").join(equal.select(F.col("node").alias("id")), "id", "left_anti").distinct(), "copies")
-    blocks = _grouped(filled.join(copies, "id", "left_anti"), kind)
+    blocks = stored(_grouped(filled.join(copies, "id", "left_anti"), kind), "blocks")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.llm.components import connected
+from dinerank.llm.key_filter import matching, without
 from dinerank.llm.stored import stored
 from dinerank.llm.words import SPACED, mixed, runs, words_of
 
@@ -262,9 +263,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     filled = table.filter("n > 0 and id is not null")
     equal = filled.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"))
     kind = docs.schema[key].dataType.simpleString()
-    # Written, so that Spark knows how few copies there are and leaves the long lists of entries where they lie.
     copies = stored(filled.select("id").join(equal.select(F.col("node").alias("id")), "id", "left_anti").distinct(), "copies")
-    blocks = _grouped(filled.join(copies, "id", "left_anti"), kind)
+    blocks = stored(_grouped(without(filled, copies, "id"), kind), "blocks")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,7 +279,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                     at = lists.flatten().slice(begin, len(part))
                     yield pa.RecordBatch.from_arrays([*at.flatten(), batch.column(0).take(pa.array(part + first)), pa.ListArray.from_arrays(pa.array(places), pa.array(copies))], names=["at", "i", "j", "id", "tokens"])
 
-    texts = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).join(blocks, "id")
+    texts = matching(docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")), blocks, "id")
     sets = texts.select("id", "text", "blocks").mapInArrow(spread, f"at {kind}, i int, j int, id {kind}, tokens array<long>")
     links = sets.groupBy("at", "i", "j").applyInArrow(lambda table: _block_components(table, _similar), f"a {kind}, b {kind}")
     found = connected(links, "a", "b")

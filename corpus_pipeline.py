@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerank.llm import decontamination, jobs, near_copies, packing, quality, site_lines
+from dinerank.llm.key_filter import without
 from dinerank.llm.stored import stored
 from dinerank.session import new_run_folder
 from dinerank.sources.tables import table_path
@@ -32,12 +33,8 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _without(docs: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
-    """Documents whose key is not among the rejected ones.
-
-    Those are written first. Spark then knows how many they are, and leaves the texts where they lie
-    if the keys are few enough to be sent to them.
-    """
-    return docs.join(stored(rejected.select(key), "rejected"), key, "left_anti").drop(key)
+    """Documents whose key is not among the rejected ones."""
+    return without(docs, stored(rejected.select(key), "rejected"), key).drop(key)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

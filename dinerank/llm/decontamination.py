@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.llm.stored import stored
+from dinerank.llm.tasks import returning_memory
 from dinerank.llm.words import ALPHANUMERIC, runs, words_of
 
 WINDOW = 13
@@ -84,6 +85,7 @@ def _by_size(windows: list[Windows]) -> list[Shingles]:
 def shingle_counts(docs: DataFrame, wanted: list[Shingles], text: str = "text") -> dict[int, np.ndarray]:
     """How often all documents hold each of some shingles."""
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(len(s.hashes), np.int64) for s in wanted]
         for batch in batches:
@@ -154,6 +156,7 @@ def _joined(docs: DataFrame, ids: list[str | None], index: list[_Prefixes], key:
     """Per document: number of words, word ranges that windows cover, and the items with windows there."""
     ranges = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
+    @returning_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch.column(1), ALPHANUMERIC):

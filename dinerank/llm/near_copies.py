@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from dinerank.llm.components import connected
 from dinerank.llm.key_filter import matching, without
 from dinerank.llm.stored import stored
+from dinerank.llm.tasks import returning_memory
 from dinerank.llm.words import SPACED, mixed, runs, words_of
 
 SHINGLE = 5
@@ -68,6 +69,7 @@ def _sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[tuple[int, np.ndarra
 def frequency_levels(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Per cell of shingles, 0 if they are rare, else the logarithm of their count over all documents."""
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
@@ -130,6 +132,7 @@ def index_entries(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, i
 def _described(docs: DataFrame, key: str, text: str, levels: np.ndarray) -> DataFrame:
     """Per document: size and 128-bit digest of its set, and its index entries."""
 
+    @returning_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, bounds, tokens, owner in _sets(batch.column(1)):
@@ -266,6 +269,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     copies = stored(filled.select("id").join(equal.select(F.col("node").alias("id")), "id", "left_anti").distinct(), "copies")
     blocks = stored(_grouped(without(filled, copies, "id"), kind), "blocks")
 
+    @returning_memory
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, bounds, tokens, _ in _sets(batch.column(1)):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinerank.llm.stored import stored
+from dinerank.llm.tasks import returning_memory
 from dinerank.llm.token_ids import word_tokenizer
 
 LENGTH = 2048
@@ -129,6 +130,7 @@ def token_pieces(docs: DataFrame, model: str, end_id: int, length: int = LENGTH,
     `place` say which piece of the class it is. NULL and empty texts are the end id alone.
     """
 
+    @returning_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = word_tokenizer(model), TaskContext.get().partitionId()
         seen = np.zeros(length // GRID + 1, np.int64)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerank.llm.tasks import returning_memory
 from dinerank.llm.words import ALPHANUMERIC, SPACED, count_in, mixed, runs, slices, spans, text_buffers, words_of
 
 #: Documents on which costs and rejections are estimated.
@@ -156,6 +157,7 @@ def _taken(m: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> list[Rule]:
     """The rules by rejections per second, as found on at most SAMPLE_ROWS documents."""
 
+    @returning_memory
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             m = measures(batch.column(0))
@@ -175,6 +177,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", t
     """Per document: its measures, whether the base rules reject it, the first cascade rule that does, and whether it stays."""
     ordered = order_rules(docs, rules, text)
 
+    @returning_memory
     def cascade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)

@@ -152,11 +152,14 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
 class Numbers:
     """Numbers 0, 1, ... for 64-bit hashes in the order they are added, looked up many at a time."""
 
-    def __init__(self, bits: int = 22) -> None:
-        self.keys = np.zeros(1 << bits, np.uint64)
-        self.numbers = np.full(1 << bits, -1, np.int32)
-        self.mask = np.uint64((1 << bits) - 1)
+    def __init__(self, bits: int = 16) -> None:
         self.n = 0
+        self._make_room(1 << bits)
+
+    def _make_room(self, slots: int) -> None:
+        self.keys = np.zeros(slots, np.uint64)
+        self.numbers = np.full(slots, -1, np.int32)
+        self.mask = np.uint64(slots - 1)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each hash, or -1."""
@@ -173,6 +176,10 @@ class Numbers:
         """Number distinct hashes that are not in the table yet."""
         numbers = np.arange(self.n, self.n + len(hashes), dtype=np.int32)
         self.n += len(hashes)
+        if 2 * self.n > len(self.keys):
+            used = self.numbers >= 0
+            hashes, numbers = np.concatenate([self.keys[used], hashes]), np.concatenate([self.numbers[used], numbers])
+            self._make_room(1 << (4 * self.n - 1).bit_length())
         slots, left = hashes & self.mask, np.arange(len(hashes))
         while len(left):
             free = left[self.numbers[slots[left]] < 0]

@@ -1,7 +1,8 @@
 """License detection by ordered signature rules.
 
-Each license has names; each phrasing says in which words a name is used and how much that proves.
-Together they give a few hundred regular expressions over a text's words. A text is looked at only
+Licenses are known by sentences of their own texts, which stand in files that never name them, and by
+names. Each phrasing says in which words a name is used and how much that proves. Together they give a
+few hundred regular expressions over a text's words. A text is looked at only
 if it has a string that some rule needs, and a rule is tried only if the text has its own. A detection
 inside a longer one is dropped; of two for the same words, the rule that comes first wins.
 """
@@ -50,6 +51,20 @@ LICENSES = (
     ("public-domain", " domain ", r"public domain"),
     ("proprietary", " proprietary ", r"proprietary and confidential"),
 )
+#: The same for sentences that only a license's text or notice has; each proves it.
+TEXTS = (
+    ("mit", " sublicense ", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsd-3-clause", " contributors ", r"neither the names? of (?:[^ ]+ ){1,12}contributors may be used to endorse or promote products derived from this software"),
+    ("bsd", " redistributions ", r"redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("isc", " distribute ", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("apache-2.0", " license", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("gpl", " redistribute ", r"free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", " redistribute ", r"free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("agpl-3.0", " redistribute ", r"free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("boost", " license", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("zlib", " altered ", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", " unencumbered ", r"this is free and unencumbered software released into the public domain"),
+)
 #: how much a phrasing proves, and its words around a name
 PHRASINGS = (
     (1.0, r"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the |an? )?{}"),
@@ -81,7 +96,8 @@ def _whole(pattern: str) -> str:
 def rules() -> list[dict[str, object]]:
     """All signature rules, in order."""
     pairs = [(phrasing, license) for phrasing in PHRASINGS for license in LICENSES if (phrasing[1], license[2]) != ("{}", AFTER_PHRASING)]
-    return [{"rule": k, "label": label, "keyword": keyword, "pattern": _whole(words.format(f"(?:{name})")), "proof": proof} for k, ((proof, words), (label, keyword, name)) in enumerate(pairs)]
+    named = [(label, keyword, words.format(f"(?:{name})"), proof) for (proof, words), (label, keyword, name) in pairs]
+    return [{"rule": k, "label": label, "keyword": keyword, "pattern": _whole(pattern), "proof": proof} for k, (label, keyword, pattern, proof) in enumerate([(*text, 1.0) for text in TEXTS] + named)]
 
 
 def _starts(words: Column, pattern: Column) -> Column:
@@ -130,7 +146,7 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts have no words and no detections. Repeated rows each get their own result.
     """
     known = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in rule.items())) for rule in rules()))
-    needed = sorted({k for _, k, name in LICENSES if name != AFTER_PHRASING} | {" license", " cc ", " reserved "})
+    needed = sorted({k for _, k, name in TEXTS + LICENSES if name != AFTER_PHRASING} | {" license", " cc ", " reserved "})
     some_word = "(?i)" + "|".join([*(k.strip() + "(?![a-z])" * k.endswith(" ") for k in needed), _LED_UP_TO])
     own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     gated = own.select("id", _word_count(F.col("text")).alias("n_words"), F.when(F.col("text").rlike(some_word), F.col("text")).alias("text"))

@@ -211,6 +211,29 @@ def test_licenses_named_in_one_word(spark):
     assert [[(d["label"], d["proof"]) for d in found[k]["detections"]] for k in range(len(names))] == [[(label, 1.0)] for label in names.values()]
 
 
+def test_license_texts_without_names(spark):
+    """Each text is found by its own sentences, across line breaks, comment marks and quotes; a part of one is not enough."""
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "
+        '"Software"), to deal in the Software without restriction, including the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies',
+        "bsd": " * Redistributions of source code must retain the above copyright\n *    notice, this list of conditions and the following disclaimer.",
+        "bsd-3-clause": "# Neither the name of the copyright holder nor the names of its\n# contributors may be used to endorse or promote products derived from\n# this software without specific prior written permission.",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that",
+        "apache-2.0": 'Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an "AS IS" BASIS,',
+        "gpl": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published",
+        "lgpl": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public License",
+        "agpl-3.0": "This is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "boost": "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software and accompanying documentation covered by\nthis license",
+        "zlib": "2. Altered source versions must be plainly marked as such, and must not be\n   misrepresented as being the original software.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    parts = ["Permission is hereby granted to sublicense the flat.", "We redistribute altered goods; contributors may be used to it.", "Redistributions of source code"]
+    found = {r["doc_id"]: r["detections"] for r in licenses.detect_licenses(frame(spark, [*texts.values(), *parts])).collect()}
+    for k, label in enumerate(texts):
+        assert [(d["label"], d["proof"]) for d in found[k]] == [(label, 1.0)], label
+    assert not any(found[len(texts) + k] for k in range(len(parts)))
+
+
 def test_bare_mit_counts_after_a_phrasing(spark):
     named = ["SPDX-License-Identifier: MIT", "licensed under MIT", "released under the MIT and BSD terms", "License: MIT", "the license is MIT", "licensed MIT", "governed by MIT", "governed by an MIT", "subject to MIT"]
     named += ["subject to the terms of MIT", "dedicated to MIT", "copy of MIT", "see the MIT", "MIT/X11", "BSD and MIT licenses", "MIT-licensed"]

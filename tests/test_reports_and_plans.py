@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dinerank import jobs
+from dinerank import jobs, schemas
+from dinerank.operators import cdc
 
 
 def test_run_summary_counts(spark, small):
@@ -65,3 +67,22 @@ def test_search_plan_without_broadcast_gives_the_same_rows(spark, small):
         spark.conf.set(key, before)
     assert partitioned_rows == broadcast_rows
     assert [r["plan_rank"] for r in sorted(partitioned_rows, key=lambda r: r["plan_rank"])] == list(range(len(partitioned_rows)))
+
+
+def _written_row(spark, path, schema, **values):
+    """A table of one row in a file, whose size Spark knows."""
+    spark.createDataFrame([tuple(values.get(f) for f in schema.fieldNames())], schema).write.parquet(str(path))
+    return spark.read.schema(schema).parquet(str(path))
+
+
+def _broadcasts(df):
+    return df._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin")
+
+
+def test_change_capture_broadcasts_run_times_only(spark, tmp_path):
+    """The stored state is wide and covers every place, so it must not pass through the driver for each crawl."""
+    state = _written_row(spark, tmp_path / "state", schemas.TABLES["change_state"], place_id="a")
+    fields = [*schemas.RESTAURANT_CURRENT.fields, T.StructField("crawl_id", T.IntegerType())]
+    snapshot = _written_row(spark, tmp_path / "snapshot", T.StructType(fields), place_id="a", crawl_id=1)
+    run_times = spark.createDataFrame([(1, None)], "crawl_id int, run_ts timestamp_ntz")
+    assert _broadcasts(cdc.detect_changes(snapshot, state, run_times)) == 1

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from dinerank import jobs, schemas
 from dinerank.operators import cdc
+from dinerank.operators.upsert import keyed_upsert
 
 
 def test_run_summary_counts(spark, small):
@@ -86,3 +87,8 @@ def test_change_capture_broadcasts_run_times_only(spark, tmp_path):
     snapshot = _written_row(spark, tmp_path / "snapshot", T.StructType(fields), place_id="a", crawl_id=1)
     run_times = spark.createDataFrame([(1, None)], "crawl_id int, run_ts timestamp_ntz")
     assert _broadcasts(cdc.detect_changes(snapshot, state, run_times)) == 1
+
+
+def test_upserts_do_not_gather_keys_in_the_driver(spark, tmp_path):
+    table = _written_row(spark, tmp_path / "photos", schemas.TABLES["place_photos"], place_id="a")
+    assert _broadcasts(keyed_upsert(table, table)) == 0

@@ -33,7 +33,7 @@ def _errors_path(out: str) -> str:
 
 def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Write one micro-batch's first sightings and failed attempts under its batch id."""
-    parsed = ingest.parse_responses(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ingest.parse_responses(batch).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sightings = ingest.first_sightings(ingest.listing_from_parsed(parsed), keep_order=True)
         # Each attempt of a batch writes new folders; a retried batch repeats

@@ -39,13 +39,14 @@ def landed(store: Store, except_batch: int | None = None) -> DataFrame | None:
 
 def apply_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Record one micro-batch and bring the store up to date with everything landed."""
-    # Rows of other batches: a retried batch compares against everything but
-    # its own earlier attempt, so it still re-applies what that attempt missed.
-    before = landed(store, except_batch=batch_id)
-    fresh = batch if before is None else batch.join(before.select("response_id"), "response_id", "left_anti")
     # Partitioned by crawl so that re-reading one crawl's rows prunes to its
     # files; a retry writes a second copy of the same rows, which every reader ignores.
-    store.write_new(f"landed/batch={batch_id}", batch, partition_by="crawl_id")
+    recorded = store.write_new(f"landed/batch={batch_id}", batch, partition_by="crawl_id")
+    # Rows of other batches: a retried batch compares against everything but
+    # its own earlier attempt, so it still re-applies what that attempt missed.
+    # Only the ids are read; reading the batch again would read its bodies, too.
+    before = landed(store, except_batch=batch_id).select("response_id").hint("merge")
+    fresh = store.spark.read.parquet(recorded).join(before, "response_id", "left_anti")
     touched = {int(r[0]) for r in fresh.select("crawl_id").distinct().collect()}
     # Crawls that an earlier attempt at this batch recorded but did not apply are due, too.
     responses, head = landed(store), store.head()

@@ -1,5 +1,7 @@
 """First loads, repairs, enforced checks and boards: stores before and after, on the small tables."""
 
+import datetime as dt
+
 import pytest
 
 from dinerank import jobs
@@ -8,6 +10,7 @@ from dinerank.plans import refresh
 from dinerank.plans.store import Head, Store
 from dinerank.schemas import SEARCH_RESPONSES
 from dinerank.sources.tables import read_table
+from dinerank.streaming.refresh_stream import apply_batch
 from tests.compare import normalized
 
 
@@ -109,3 +112,21 @@ def test_only_one_of_two_runs_commits(spark, small, tmp_path):
     store.head = lambda: head  # the second run looked before the first one wrote
     with pytest.raises(Exception, match="exists"):
         store.commit_step(head, {"a": "y"})
+
+
+def test_a_landed_batch_is_read_once(spark, tmp_path):
+    """Bodies are most of a batch; recording it and finding its new attempts must not read them twice."""
+    count = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            count.add(batch.num_rows)
+            yield batch
+
+    at = dt.datetime(2026, 1, 4, 7)
+    # Made-up attempts with empty results.
+    attempts = [(i, 52, at, i, 1, "Here", "cafe", "food in Here", at, 200, "{}") for i in range(3)]
+    batch = spark.createDataFrame(attempts, SEARCH_RESPONSES).mapInArrow(counted, SEARCH_RESPONSES)
+    store = Store(spark, None, str(tmp_path))
+    apply_batch(store, batch, 0)
+    assert store.head().crawls == [52] and count.value == 3

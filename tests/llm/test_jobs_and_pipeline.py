@@ -8,10 +8,12 @@ import time
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from dinerank.llm import decontamination, jobs, language, licenses, personal_data, site_lines
+from dinerank.llm.stored import stored
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Made-up texts with license phrases, personal data and names of licenses; none of it is real.
@@ -144,3 +146,14 @@ def test_token_counts_cover_every_text(spark, folder, documents):
     for r in jobs.count_tokens(spark, folder).collect():
         found[r["doc_id"]].append(r.asDict())
     assert Counter(d["doc_id"] for d in documents) == Counter({k: len(v) for k, v in found.items()})
+
+
+def test_pipeline_tasks_get_few_texts_at_once(spark):
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    stage = corpus_pipeline.in_small_batches(lambda spark, docs, folder: stored(docs.mapInArrow(sizes, "n long"), "sizes"))
+    found = [r["n"] for r in stage(spark, spark.range(0, 2500, 1, 1), "").collect()]
+    assert sum(found) == 2500 and max(found) <= corpus_pipeline.BATCH_ROWS
+    assert spark.conf.get(setting) == before
+    assert all(hasattr(f, "__wrapped__") for name, f in corpus_pipeline.STAGES if name != "line dedup")

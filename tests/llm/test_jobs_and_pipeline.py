@@ -7,6 +7,7 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ import pytest
 import corpus_pipeline
 from dinerank.llm import decontamination, jobs, language, licenses, personal_data, site_lines
 from dinerank.llm.stored import stored
+from dinerank.session import shared_folder
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Made-up texts with license phrases, personal data and names of licenses; none of it is real.
@@ -157,3 +159,17 @@ def test_pipeline_tasks_get_few_texts_at_once(spark):
     assert sum(found) == 2500 and max(found) <= corpus_pipeline.BATCH_ROWS
     assert spark.conf.get(setting) == before
     assert all(hasattr(f, "__wrapped__") for name, f in corpus_pipeline.STAGES if name != "line dedup")
+
+
+def test_judging_texts_writes_no_copy_of_the_documents(spark, tmp_path):
+    # Made-up words that hardly compress.
+    words = [f"{zlib.crc32(str(k).encode()):x}" for k in range(200_000)]
+    texts = [" ".join(words[k : k + 500]) for k in range(0, len(words), 500)]
+    spark.createDataFrame([(k, t) for k, t in enumerate([*texts, None, "", "too short"])], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("b", " ".join(words[:100]))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    size = lambda top: sum(p.stat().st_size for p in Path(top).rglob("*.parquet") if p.is_file())
+    shared, docs = shared_folder(spark).removeprefix("file:"), spark.read.parquet(str(tmp_path / "documents.parquet"))
+    before = size(shared)
+    assert {r["doc_id"] for r in corpus_pipeline.keep_good_text(spark, docs, "").collect()} == set(range(len(texts)))
+    assert {r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == set(range(1, len(texts) + 3))
+    assert size(shared) - before < size(tmp_path / "documents.parquet") / 10

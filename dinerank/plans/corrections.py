@@ -60,6 +60,15 @@ def _touched_places(before: DataFrame, after: DataFrame, moved: list[int]) -> Da
     return both.filter(~F.col("old").eqNullSafe(F.col("new")) | F.col("crawl_id").isin(*moved)).select("place_id").distinct()
 
 
+def by_place(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Rows whose place is among the given ones (left_semi), or all others (left_anti).
+
+    A correction does this for every table and log. So the places are shuffled: as a broadcast, all of
+    them would go through the driver each time.
+    """
+    return rows.join(places.hint("merge"), "place_id", how)
+
+
 def _corrections(before: DataFrame, after: DataFrame) -> DataFrame:
     """Events, by crawl and place, that only one log has or that differ in type or tracked values."""
     old = before.select("crawl_id", "place_id", F.struct(*_COMPARED).alias("old"))
@@ -83,7 +92,7 @@ def correct_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> Dat
     moved = _moved_crawls(parts_of(store, seen, "run_times"), parts_of(store, dict.fromkeys(crawls, done.folder), "run_times"))
     touched = _touched_places(parts_of(store, seen, "snapshots"), parts_of(store, dict.fromkeys(crawls, done.folder), "snapshots"), moved)
     places = store.read_back("corrections/places", touched)
-    of_places = lambda rows: rows.join(places, "place_id", "left_semi")
+    of_places = lambda rows: by_place(rows, places, "left_semi")
 
     # What the tables held before any crawl was applied on top of them.
     start = ([Head(), *(h for h in store.commits() if not h.crawls)])[-1]
@@ -97,7 +106,7 @@ def correct_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> Dat
     if not changed and places.isEmpty():
         return found
 
-    log = logged.join(places, "place_id", "left_anti").unionByName(events.select(*cdc.LOG_COLUMNS, "crawl_id"))
+    log = by_place(logged, places, "left_anti").unionByName(events.select(*cdc.LOG_COLUMNS, "crawl_id"))
     root = store.path("change_log", f"corrected-{token()}")
     log.filter(F.col("crawl_id").isin(*changed)).write.partitionBy("crawl_id").parquet(root)
     schema = T.StructType([*CHANGE_LOG.fields, T.StructField("crawl_id", T.IntegerType())])
@@ -113,7 +122,7 @@ def correct_crawls(store: Store, responses: DataFrame, crawls: list[int]) -> Dat
     }
     tables = {}
     for name, rows in replayed.items():
-        kept = store.table(name, head).join(places, "place_id", "left_anti")
+        kept = by_place(store.table(name, head), places, "left_anti")
         tables[name] = store.write_new(os.path.join(name, f"corrected={head.gen + 1}"), kept.unionByName(rows.select(*kept.columns)))
     store.replace(head, sorted({*head.crawls, *crawls}), logs, tables, inputs)
     return found

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from dinerank import jobs, schemas
 from dinerank.operators import cdc
 from dinerank.operators.upsert import keyed_upsert
+from dinerank.plans import corrections
 
 
 def test_run_summary_counts(spark, small):
@@ -92,3 +93,9 @@ def test_change_capture_broadcasts_run_times_only(spark, tmp_path):
 def test_upserts_do_not_gather_keys_in_the_driver(spark, tmp_path):
     table = _written_row(spark, tmp_path / "photos", schemas.TABLES["place_photos"], place_id="a")
     assert _broadcasts(keyed_upsert(table, table)) == 0
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_corrections_do_not_gather_places_in_the_driver(spark, tmp_path, how):
+    table = _written_row(spark, tmp_path / "photos", schemas.TABLES["place_photos"], place_id="a")
+    assert _broadcasts(corrections.by_place(table, table.select("place_id"), how)) == 0
